@@ -89,7 +89,8 @@ def reconcile_flat_table(values: DataFrame, stored: DataFrame) -> DataFrame:
         WHEN n_equal + n_different + n_extra = 0 THEN 'not_flattened'
         WHEN n_different + n_missing + n_extra = 0 THEN 'in_step'
         ELSE 'stale' END AS status"""
-    return tallies.selectExpr("row_key", status, "n_equal", "n_different", "n_missing", "n_extra")
+    with_cells = tallies.where("n_equal + n_different + n_missing + n_extra > 0")
+    return with_cells.selectExpr("row_key", status, "n_equal", "n_different", "n_missing", "n_extra")
 
 
 def audit_routed_tables(info: DataFrame, link: DataFrame, link_field: str = LINK) -> DataFrame:

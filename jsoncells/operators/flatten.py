@@ -32,7 +32,7 @@ def route_cells(cells: DataFrame, routes: Mapping[str, str], default: str = INFO
     route = F.lit(default)
     for qualifier, name in routes.items():
         route = F.when(F.col("qualifier") == qualifier, name).otherwise(route)
-    return cells.withColumn("route", route)
+    return cells.select(route.alias("route"), "*")
 
 
 def route_by_rules(cells: DataFrame, rules: DataFrame, default: str = INFO) -> DataFrame:

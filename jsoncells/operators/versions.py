@@ -89,16 +89,16 @@ def cell_history(writes: DataFrame, stretch: int = HISTORY_STRETCH) -> DataFrame
 
 
 def _join_equal_neighbours(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Merge consecutive pieces of equal value and number the merged ones as ``period``."""
+    """Merge each piece that is still open with the next if their values are equal; number them ``period``."""
     in_order = Window.partitionBy(*within).orderBy("from_version")
     neighbours = pieces.withColumns(
         {
             "previous": F.lag("value").over(in_order),
+            "follows_open": F.expr("lag(to_version IS NULL, 1, false)").over(in_order),
             "to_version": F.coalesce("to_version", F.lead("from_version").over(in_order)),
-            "place": F.row_number().over(in_order),
         }
     )
-    period = F.expr("count_if(place = 1 OR previous IS DISTINCT FROM value)").over(in_order)
+    period = F.expr("count_if(NOT (follows_open AND previous <=> value))").over(in_order)
     return (
         neighbours.withColumn("period", period)
         .groupBy(*within, "period", "value")

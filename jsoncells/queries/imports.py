@@ -19,8 +19,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the raw feed files that are no JSON object, by file and line number."""
     located = text_files.read_located_lines(spark, _unpacked_files(Workspace(spark), data_dir))
-    # The name was encoded once when the file was written, and once more as part of a URI.
-    file_name = "url_decode(url_decode(substring_index(file_path, '/', -1))) AS file_name"
+    file_name = f"{text_files.original_name('file_path')} AS file_name"
     return deliveries.faulty_lines(located).selectExpr(file_name, "line_no", "line", "error")
 
 

@@ -110,19 +110,21 @@ class CellTable(KeyedTable):
 
 
 class RoutedTables(KeyedTable):
-    """Any number of cell tables under one folder, one per ``route``, all fed by a single write."""
+    """Any number of cell tables under one folder, all fed by a single write.
+
+    Each lies in a subfolder ``route=NAME.cells``. The suffix keeps Spark from taking a name for null.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"route string, {CELL_SCHEMA}"
         super().__init__(spark, path, schema, ("route", *versions.CELL), present="value IS NOT NULL")
 
     def writes(self, missing_ok: bool = False) -> DataFrame:
-        # Spark reads the folder of an empty partition value back as null.
-        stored = super().writes(missing_ok)
-        return stored.selectExpr("coalesce(route, '') AS route", *versions.CELL, "value", "version")
+        route = "left(route, length(route) - length('.cells')) AS route"
+        return super().writes(missing_ok).selectExpr(route, *versions.CELL, "value", "version")
 
     def append(self, rows: DataFrame) -> None:
-        typed = rows.to(StructType.fromDDL(self.schema))
+        typed = rows.withColumn("route", F.expr("concat(route, '.cells')")).to(StructType.fromDDL(self.schema))
         typed.write.mode("append").partitionBy("route").parquet(self.path)
 
     def compact(self) -> list[str]:

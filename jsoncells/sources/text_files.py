@@ -65,7 +65,8 @@ def write_report(counts: DataFrame, folder: str, single_file: bool = True) -> No
 def unpack_files(archive: DataFrame, folder: str) -> int:
     """Write each ``file_name, body`` row as a file of a new folder; returns how many.
 
-    Names are percent-encoded, so that none can leave the folder or upset the file system.
+    Names are percent-encoded, so that none can leave the folder or upset the file system, and all
+    but ``.gz`` files get the ending ``.txt``, so that Spark reads nothing else into a name.
     """
     spark = archive.sparkSession
     refuse_existing(spark, folder)
@@ -75,6 +76,12 @@ def unpack_files(archive: DataFrame, folder: str) -> int:
     return written.selectExpr("coalesce(sum(n), 0)").first()[0]
 
 
+def original_name(file_path: str) -> str:
+    """The name that a file had before ``unpack_files``, from its URI, which encodes it once more."""
+    encoded = rf"regexp_replace(substring_index({file_path}, '/', -1), r'\.txt\z', '')"
+    return f"url_decode(url_decode({encoded}))"
+
+
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
     for batch in batches:
@@ -83,5 +90,5 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
             draft = f"{folder}/.{uuid.uuid4().hex}"
             with store.open_output_stream(draft, compression=None) as stream:
                 stream.write(body.as_buffer())
-            store.move(draft, f"{folder}/{quote(name, safe='')}")
+            store.move(draft, f"{folder}/{quote(name, safe='')}{'' if name.endswith('.gz') else '.txt'}")
         yield pa.record_batch({"n": [batch.num_rows]})

@@ -1,0 +1,27 @@
+"""All ready-made queries by name."""
+
+import inspect
+
+from jsoncells.queries import (
+    audits,
+    counting,
+    estimates,
+    flattening,
+    graph,
+    imports,
+    jobs,
+    models,
+    profiles,
+    recovery,
+    streams,
+    tables,
+)
+
+_MODULES = (audits, counting, estimates, flattening, graph, imports, jobs, models, profiles, recovery, streams, tables)
+
+QUERIES = {
+    name: function
+    for module in _MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
