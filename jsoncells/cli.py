@@ -11,8 +11,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from jsoncells.plans import counting, exporting, flattening, importing
+from jsoncells.queries import catalog
 from jsoncells.sources.tables import CellTable
-from jsoncells.sources.text_files import read_lines
+from jsoncells.sources.text_files import read_lines, refuse_existing
 
 log = logging.getLogger("jsoncells")
 
@@ -90,6 +91,12 @@ def _compact(spark: SparkSession, options: argparse.Namespace):
     return {"superseded": CellTable(spark, options.table).compact()}
 
 
+def _query(spark: SparkSession, options: argparse.Namespace):
+    refuse_existing(spark, options.output)
+    catalog()[options.name](spark, options.data).write.parquet(options.output)
+    return {"n_written": spark.read.parquet(options.output).count()}
+
+
 def _column(text: str) -> tuple[str, str]:
     family, _, qualifier = text.partition(":")
     if not family or not qualifier:
@@ -140,4 +147,11 @@ def _parser() -> argparse.ArgumentParser:
 
     job = add_job("compact", _compact, "rewrite a table without its old versions", column=False, rejects=False)
     job.add_argument("-t", "--table", required=True, help="table to rewrite")
+
+    job = add_job("query", _query, "run a ready-made query on a data set", column=False, rejects=False)
+    job.add_argument("name", choices=catalog(), metavar="NAME", help="one of the queries below")
+    job.add_argument("--data", required=True, help="folder with the data set's tables")
+    job.add_argument("-o", "--output", required=True, help="new folder for the result")
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name:28}{query.__doc__.splitlines()[0]}" for name, query in catalog().items())
     return parser

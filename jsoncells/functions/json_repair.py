@@ -3,7 +3,12 @@
 import re
 
 _TOKEN = re.compile(
-    r"""  "(?:[^"\\]|\\.)*"  |  '(?:[^'\\]|\\.)*'  |  ["'].*  |  [{}\[\],:]  |  [^\s{}\[\],:"']+  """,
+    r"""
+      (?P<string> "(?:[^"\\]|\\.)*+" | '(?:[^'\\]|\\.)*+' )
+    | (?P<unclosed> ["'].* )
+    | (?P<punctuation> [{}\[\],:] )
+    | (?P<word> [^\s{}\[\],:"']+ )
+    """,
     re.DOTALL | re.VERBOSE,
 )
 _NOT_FINITE = ("NaN", "Infinity", "-Infinity")
@@ -31,7 +36,7 @@ def mend(text: str) -> tuple[str, str] | None:
             kept.pop()
         kept.append(token)
         depth += (token in ("{", "[")) - (token in ("}", "]"))
-        if depth == 1 and token in (",", "}", "]"):
+        if depth == 1 and (token in (",", "}", "]") or match["string"] and kept[-2] == ":"):
             complete = len(kept) - (token == ",")
         if depth == 0:
             if text[match.end() :].strip(" \t\r\n"):

@@ -3,47 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jsoncells.functions.keys import content_key
-from jsoncells.operators.joins import Salting, shuffle_partitions
+from jsoncells.operators.joins import Salting, salted_join, shuffle_partitions
 from jsoncells.workspace import cached, checkpoint
 
 ITERATIONS_PER_CHECKPOINT = 5
 
 
 def rank_authors_and_links(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``kind, name, degree, score`` of every node, from distinct ``author, link`` pairs.
+    """``kind, name, degree, score`` of every author and link, from their distinct pairs.
 
-    The arcs are partitioned and sorted once, with those of a hub dealt over many partitions. An
-    iteration then shuffles only scores, summed within each task first.
+    Most links have a single author, and all such links of an author always score alike. They take
+    part as one node, under the author's number inverted, which spares each iteration most edges.
     """
     edges = checkpoint(edges)
     nodes = checkpoint(
         edges.selectExpr("stack(2, 'author', author, 'link', link) AS (kind, name)")
         .groupBy("kind", "name")
         .agg(F.expr("count(*) AS degree"))
-        .selectExpr("*", f"{_node('kind', 'name')} AS node")
+        .selectExpr("*", "monotonically_increasing_id() AS node")
+    )
+    authors, links = (
+        nodes.where(f"kind = '{kind}'").drop("kind").toDF(kind, f"{kind}_degree", f"{kind}_node")
+        for kind in ("author", "link")
+    )
+    numbered = checkpoint(
+        Salting(edges, ["link"])
+        .join(salted_join(edges, authors, ["author"]).drop("author"), links)
+        .withColumn("link_node", F.expr("if(link_degree = 1, ~author_node, link_node)"))
     )
-    share = 1 / max(1, nodes.count())
-    scores = nodes.selectExpr("node", "degree", f"{share!r}D AS score")
+    ties = numbered.groupBy("author_node", "link_node").agg(
+        F.expr("1 / max(author_degree) AS to_link"), F.expr("count(*) / max(link_degree) AS to_author")
+    )
+    arcs = checkpoint(ties).selectExpr(
+        "stack(2, author_node, link_node, to_link, link_node, author_node, to_author) AS (node, neighbour, weight)"
+    )
+    scores = _iterate(arcs, 1 / max(1, nodes.count()), iterations, damping)
+
+    leaves = numbered.where("link_degree = 1").selectExpr("'link'", "link", "link_degree", "link_node")
+    named = nodes.where("kind = 'author' OR degree > 1").union(leaves)
+    return salted_join(named, scores, ["node"]).drop("node")
 
-    ends = edges.selectExpr(_node("'author'", "author") + " AS author", _node("'link'", "link") + " AS link")
-    arcs = ends.selectExpr("stack(2, author, link, link, author) AS (node, neighbour)")
+
+def _iterate(arcs: DataFrame, initial: float, iterations: int, damping: float) -> DataFrame:
+    """``node, score`` after passing scores along the weighted arcs again and again.
+
+    The arcs are partitioned and sorted once, with those of a hub dealt over many partitions. An
+    iteration then shuffles only scores, summed within each task first.
+    """
     hubs = Salting(arcs, ["node"])
-    placed = hubs.split(arcs).repartition(shuffle_partitions(edges.sparkSession), *hubs.keys)
-    new_score = F.expr(f"{(1 - damping) * share!r}D + {damping!r}D * sum(score / degree) AS score")
-    with cached(placed.sortWithinPartitions(*hubs.keys)) as arcs:
+    placed = hubs.split(arcs).repartition(shuffle_partitions(arcs.sparkSession), *hubs.keys)
+    scores = arcs.selectExpr("node", f"{initial!r}D AS score").distinct()
+    new_score = F.expr(f"{(1 - damping) * initial!r}D + {damping!r}D * sum(score * weight) AS score")
+    with cached(placed.sortWithinPartitions(*hubs.keys)) as sorted_arcs:
         for done in range(1, iterations + 1):
-            # A node hears once from each neighbour, so counting its messages gives its degree.
-            scores = (
-                arcs.join(hubs.copy(scores).hint("merge"), hubs.keys)
-                .groupBy("neighbour")
-                .agg(F.expr("count(*) AS degree"), new_score)
-                .withColumnRenamed("neighbour", "node")
-            )
+            messages = sorted_arcs.join(hubs.copy(scores).hint("merge"), hubs.keys)
+            scores = messages.groupBy("neighbour").agg(new_score).toDF("node", "score")
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = checkpoint(scores)
-    return nodes.join(scores.drop("degree"), "node").drop("node")
-
-
-def _node(kind: str, name: str) -> str:
-    return content_key(f"concat({kind}, ':', {name})")
+    return scores

@@ -59,6 +59,10 @@ class Salting:
         """Repeat each row once per shard of its key."""
         return self._with_shard(rows, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
 
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+        """An inner, left, semi or anti join of the split ``rows`` with the copied ``other``."""
+        return self.split(rows).join(self.copy(other), [*self.keys, *also_on], how).drop("_shard")
+
     def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
         if self._shards is None:
             return rows
@@ -74,8 +78,7 @@ def salted_join(
     Adaptive execution cannot split a join whose other side is an aggregate on the join key, which
     is the usual case here. ``rows`` is read twice, so it should be cheap or checkpointed.
     """
-    salting = Salting(rows, on, pairwise)
-    return salting.split(rows).join(salting.copy(other), salting.keys, how).drop("_shard")
+    return Salting(rows, on, pairwise).join(rows, other, how)
 
 
 def join_small_or_salted(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jsoncells.operators.counts import count_by_key
 from jsoncells.operators.flatten import LINK
-from jsoncells.operators.joins import salted_join
+from jsoncells.operators.joins import Salting
 from jsoncells.operators.versions import current_cells, latest
 
 
@@ -46,7 +45,7 @@ def select_rows(writes: DataFrame, conditions: Sequence[Has]) -> DataFrame:
         keys, how = decided.where("NOT meets"), "left_anti"
     else:
         keys, how = decided.where("meets"), "left_semi"
-    return salted_join(current_cells(writes), keys, ["row_key"], how)
+    return Salting(writes, ["row_key"]).join(current_cells(writes), keys, how)
 
 
 def rejoin_info_link(
@@ -71,27 +70,29 @@ def rejoin_info_link(
     )
 
 
-def pivot_wide(cells: DataFrame, min_share: float = 0.02, max_columns: int = 64) -> DataFrame:
-    """One row per key with a column per common field, and all other cells in the map ``rare_fields``.
+def pivot_wide(writes: DataFrame, min_share: float = 0.02, max_columns: int = 64) -> DataFrame:
+    """One family's rows with a column per common field, and all other cells in the map ``rare_fields``.
 
-    A field is common if it has at least ``min_share`` of the cells of the most frequent one. Column
+    A field is common if it is in at least ``min_share`` as many rows as the most frequent one. Column
     names are made safe and distinct; each column's metadata holds its exact ``qualifier``.
     """
-    frequent = count_by_key(cells, "qualifier").orderBy(F.desc("n"), "qualifier").take(max_columns)
+    reach = writes.groupBy("qualifier").agg(F.expr("approx_count_distinct(row_key) AS n"))
+    frequent = reach.orderBy(F.desc("n"), "qualifier").take(max_columns)
     common = [name for name, n in frequent if n >= min_share * frequent[0].n]
     qualifier = F.col("qualifier")
     columns = [
         _value_where(qualifier == name).alias(column, metadata={"qualifier": name})
         for name, column in zip(common, _column_names(common, taken={"row_key", "rare_fields"}))
     ]
-    return cells.groupBy("row_key").agg(*columns, _as_map(~qualifier.isin(common)).alias("rare_fields"))
+    rare = _as_map(~qualifier.isin(common)).alias("rare_fields")
+    return current_cells(writes).groupBy("row_key").agg(*columns, rare)
 
 
 def to_json_lines(cells: DataFrame) -> DataFrame:
     """``row_key, n_fields, line``: one family's cells of each row as a JSON object of strings."""
     line = F.to_json(_as_map(F.lit(True)))
     # JSON allows these raw, but some tools end a line at them.
-    for separator in "\u0085  ":
+    for separator in "\u0085\u2028\u2029":
         line = F.replace(line, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
     return cells.groupBy("row_key").agg(F.expr("count(*) AS n_fields"), line.alias("line"))
 

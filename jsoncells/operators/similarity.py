@@ -29,11 +29,11 @@ def similar_authors(edges: DataFrame, min_similarity: float = 0.25, min_common:
 
     by_author = Salting(shared, ["author"])
     tiers = _useful_tiers(shared, sizes, min_similarity, min_common)
-    prefixes = by_author.split(shared).join(by_author.copy(tiers), [*by_author.keys, "popularity"])
+    prefixes = by_author.join(shared, tiers, also_on=["popularity"])
     candidates = _candidates(checkpoint(prefixes.selectExpr("author", "link", "size", "largest_partner")))
 
     # A pair is verified by looking up the smaller author's links among those of the larger.
-    probes = by_author.split(shared).join(by_author.copy(candidates), by_author.keys)
+    probes = by_author.join(shared, candidates)
     common = probes.join(shared.selectExpr("author AS partner", "link"), ["partner", "link"], "left_semi")
     return (
         count_by_key(common, "author", "partner", "sizes")

@@ -3,3 +3,35 @@
 ``jsoncells.sources.datasets`` lists the tables of a data set. They are only ever read: a query that
 writes does so in a new workspace, on copies where it changes a table. Row keys come back as hex.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = (
+    "imports",
+    "counting",
+    "flattening",
+    "jobs",
+    "tables",
+    "recovery",
+    "audits",
+    "profiles",
+    "graph",
+    "streams",
+    "estimates",
+    "models",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All the queries by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

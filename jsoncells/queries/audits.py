@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.operators import audits, deliveries, nested
 from jsoncells.operators.versions import in_family
-from jsoncells.queries.common import FAMILY, current_records, flat_fields, readable, record_writes
+from jsoncells.queries.common import (
+    FAMILY,
+    current_records,
+    flat_fields,
+    lines_to_parse,
+    readable,
+    record_writes,
+    records_to_parse,
+)
 from jsoncells.sources.datasets import read_table
 
 
@@ -38,7 +46,7 @@ def diff_cell_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equivalent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that hold the same record in different spellings, and which one to keep."""
-    return readable(nested.equivalent_records(record_writes(spark, data_dir)))
+    return readable(nested.equivalent_records(records_to_parse(spark, data_dir)))
 
 
 def file_import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +66,4 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats and bad records by feed and day, with subtotals."""
-    return deliveries.quality_rollup(read_table(spark, data_dir, "feed_lines"))
+    return deliveries.quality_rollup(lines_to_parse(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql.types import BinaryType
 from jsoncells.functions.keys import hex_key
 from jsoncells.operators import versions
 from jsoncells.sources.datasets import read_table
-from jsoncells.sources.tables import CellTable
+from jsoncells.sources.tables import CellTable, spread
 from jsoncells.workspace import Workspace
 
 FAMILY = "data"
@@ -30,6 +30,16 @@ def record_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.column_writes(read_table(spark, data_dir, "json_cells"), *RECORD_COLUMN)
 
 
+def records_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``record_writes`` for a query that parses them before its first shuffle."""
+    return spread(record_writes(spark, data_dir))
+
+
+def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incoming lines, for a query that parses them before its first shuffle."""
+    return spread(read_table(spark, data_dir, "feed_lines"))
+
+
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cells of the record column of the import table."""
     return versions.current_values(record_writes(spark, data_dir))

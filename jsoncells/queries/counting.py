@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.operators import authors, counts, deliveries, records
+from jsoncells.operators.ranking import with_position
 from jsoncells.plans import counting, incremental
-from jsoncells.queries.common import RECORD_COLUMN, START_OF_FEBRUARY, current_records, readable, record_writes
+from jsoncells.queries.common import (
+    RECORD_COLUMN,
+    START_OF_FEBRUARY,
+    current_records,
+    lines_to_parse,
+    readable,
+    records_to_parse,
+)
 from jsoncells.sources import text_files
-from jsoncells.operators.ranking import with_position
-from jsoncells.sources.datasets import read_table, table_path
+from jsoncells.sources.datasets import table_path
 from jsoncells.workspace import Workspace
 
 
@@ -24,7 +31,7 @@ def job_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored records of each author, in no order."""
-    return authors.author_counts(record_writes(spark, data_dir)).toDF("key", "n")
+    return authors.author_counts(records_to_parse(spark, data_dir)).toDF("key", "n")
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +58,7 @@ def sharded_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_lines_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's distinct incoming lines, beside the raw count that repeats inflate."""
-    return deliveries.count_lines_by_author(read_table(spark, data_dir, "feed_lines"))
+    return deliveries.count_lines_by_author(lines_to_parse(spark, data_dir))
 
 
 def refresh_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.operators import authors, sketches
 from jsoncells.plans import summaries
-from jsoncells.queries.common import RECORD_COLUMN, flat_fields, readable, record_writes
+from jsoncells.queries.common import RECORD_COLUMN, flat_fields, lines_to_parse, readable, records_to_parse
 from jsoncells.sources.datasets import read_table, table_path
 from jsoncells.workspace import Workspace
 
@@ -16,7 +16,7 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors with half a percent of the incoming lines or more."""
-    return sketches.heavy_authors(read_table(spark, data_dir, "feed_lines"))
+    return sketches.heavy_authors(lines_to_parse(spark, data_dir))
 
 
 def approx_value_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def approx_value_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_balanced_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine split keys that would load a table keyed by author evenly."""
-    return authors.balanced_splits(authors.author_counts(record_writes(spark, data_dir)))
+    return authors.balanced_splits(authors.author_counts(records_to_parse(spark, data_dir)))
 
 
 def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's authors; returns distinct authors per day, week and to date."""
-    daily = summaries.add_daily_authors(read_table(spark, data_dir, "feed_lines"), Workspace(spark).path("days"))
+    daily = summaries.add_daily_authors(lines_to_parse(spark, data_dir), Workspace(spark).path("days"))
     return sketches.rolling_authors(daily)
 
 

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.operators import centrality, components, similarity
 from jsoncells.operators.links import posted_links
-from jsoncells.queries.common import record_writes
+from jsoncells.queries.common import records_to_parse
 
 
 def similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of authors with two or more common links that make up a quarter of their links."""
-    return similarity.similar_authors(posted_links(record_writes(spark, data_dir)))
+    return similarity.similar_authors(posted_links(records_to_parse(spark, data_dir)))
 
 
 def author_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of authors that shared links connect, over chains of any length."""
-    return components.author_link_components(posted_links(record_writes(spark, data_dir)))
+    return components.author_link_components(posted_links(records_to_parse(spark, data_dir)))
 
 
 def rank_authors_and_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each author and link is, by twenty iterations of PageRank."""
-    return centrality.rank_authors_and_links(posted_links(record_writes(spark, data_dir)))
+    return centrality.rank_authors_and_links(posted_links(records_to_parse(spark, data_dir)))

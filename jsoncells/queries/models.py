@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.learning import attribution, families, recommendation, unusual_files
 from jsoncells.operators.schemas import current_shapes
-from jsoncells.queries.common import readable, record_writes
-from jsoncells.sources.datasets import read_table
+from jsoncells.queries.common import lines_to_parse, readable, records_to_parse
 
 log = logging.getLogger(__name__)
 
 
 def infer_missing_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed author for each stored record that lacks one, and for the held-out records."""
-    predictions, accuracy = attribution.infer_missing_author(record_writes(spark, data_dir))
+    predictions, accuracy = attribution.infer_missing_author(records_to_parse(spark, data_dir))
     log.info("held-out authors named correctly: %s", accuracy)
     return readable(predictions)
 
 
 def recommend_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten further links for each author, best first."""
-    suggestions, recall = recommendation.recommend_links(record_writes(spark, data_dir))
+    suggestions, recall = recommendation.recommend_links(records_to_parse(spark, data_dir))
     log.info("held-out links suggested: %s", recall)
     return suggestions
 
 
 def cluster_record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored record's family, out of eight with similar fields."""
-    labelled, clusters = families.cluster_shapes(current_shapes(record_writes(spark, data_dir)))
+    labelled, clusters = families.cluster_shapes(current_shapes(records_to_parse(spark, data_dir)))
     for cluster in sorted(clusters.collect()):
         log.info("family %d: %d records, usually with %s", *cluster)
     return readable(labelled)
@@ -36,4 +35,4 @@ def cluster_record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming file, scored by how far it departs from the habits of its feed."""
-    return unusual_files.flag_unusual_files(read_table(spark, data_dir, "feed_lines"))
+    return unusual_files.flag_unusual_files(lines_to_parse(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.operators import authors, links, nested, schemas
 from jsoncells.operators.versions import scan_column
-from jsoncells.queries.common import FAMILY, current_records, flat_fields, readable, record_writes
+from jsoncells.queries.common import FAMILY, current_records, flat_fields, readable, records_to_parse
 from jsoncells.sources.datasets import read_table
 
 
@@ -15,7 +15,7 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records counted by their set of keys."""
-    return readable(schemas.record_shapes(record_writes(spark, data_dir)))
+    return readable(schemas.record_shapes(records_to_parse(spark, data_dir)))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def top_values_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred authors with most stored records, and how much of the table they account for."""
-    return authors.top_authors(authors.author_counts(record_writes(spark, data_dir)))
+    return authors.top_authors(authors.author_counts(records_to_parse(spark, data_dir)))
 
 
 def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author names that an exact count keeps apart although they read alike."""
-    return authors.name_variants(authors.author_counts(record_writes(spark, data_dir)))
+    return authors.name_variants(authors.author_counts(records_to_parse(spark, data_dir)))
 
 
 def author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def count_by_link_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_array_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records and their authors per tag."""
-    return nested.count_by_array_field(record_writes(spark, data_dir), "tags")
+    return nested.count_by_array_field(records_to_parse(spark, data_dir), "tags")
 
 
 def top_links_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the ten links that the most authors posted."""
-    return links.top_links_per_day(record_writes(spark, data_dir))
+    return links.top_links_per_day(records_to_parse(spark, data_dir))

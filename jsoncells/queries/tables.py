@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jsoncells.operators import keys, rows, versions
 from jsoncells.plans import exporting
-from jsoncells.queries.common import FAMILY, RECORD_COLUMN, START_OF_FEBRUARY, flat_fields, readable, stored_copy
+from jsoncells.queries.common import FAMILY, RECORD_COLUMN, START_OF_FEBRUARY, readable, stored_copy
 from jsoncells.sources.datasets import read_table, table_path
 from jsoncells.sources.tables import CellTable
 from jsoncells.workspace import Workspace
@@ -74,5 +74,5 @@ def rejoin_info_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_cells_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened table with a column per common field and the rare ones as one JSON object."""
-    wide = rows.pivot_wide(flat_fields(spark, data_dir))
+    wide = rows.pivot_wide(versions.in_family(read_table(spark, data_dir, "flat_cells"), FAMILY))
     return readable(wide.withColumn("rare_fields", F.to_json("rare_fields")))

@@ -7,6 +7,7 @@ the table. A table has one writer at a time.
 
 import time
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a file scan with few splits over all cores, ahead of parsing. A large scan is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 class KeyedTable:
     """A table in which, for each ``key``, the row with the highest ``order`` counts.
 
@@ -137,13 +144,12 @@ class RoutedTables(KeyedTable):
 
 def next_version(*tables: KeyedTable) -> int:
     """The present time in microseconds, or more if one of the tables already holds such a version."""
-    version = time.time_ns() // 1000
-    for table in tables:
-        if table.exists():
-            # Parquet statistics answer this from the file footers unless a clock ran ahead.
-            ahead = table.writes().where(f"version >= {version}").selectExpr("max(version)").first()[0]
-            if ahead is not None:
-                version = ahead + 1
-    if version >= 2**63:
+    now = time.time_ns() // 1000
+    stored = [table.writes().selectExpr("version") for table in tables if table.exists()]
+    if not stored:
+        return now
+    # Parquet statistics answer this from the file footers unless a clock ran ahead.
+    ahead = reduce(DataFrame.union, stored).where(f"version >= {now}").orderBy(F.desc("version")).first()
+    if ahead and ahead.version == 2**63 - 1:
         raise OverflowError("a stored version leaves no room for a newer one")
-    return version
+    return ahead.version + 1 if ahead else now

@@ -8,6 +8,7 @@ from jsoncells.sources.tables import KeyedTable
 from jsoncells.streaming.runtime import first_arrivals, start
 
 _AUTHOR_WRITE = ["row_key", "info_version"]
+_LINK_WRITE = ["row_key", "link_version"]
 
 
 def stream_pairs(
@@ -27,12 +28,10 @@ def stream_pairs(
     """
     authors = column_writes(info, family, "author").toDF("row_key", "author", "info_version")
     links = column_writes(link, family, "link").toDF("row_key", "link", "link_version")
-    waiting = first_arrivals(authors, _AUTHOR_WRITE).selectExpr(
-        "*", f"explode(array(info_version div {within:d}, info_version div {within:d} + 1)) AS slot"
-    )
-    following = first_arrivals(links, ["row_key", "link_version"]).selectExpr(
-        "*", f"link_version div {within:d} AS slot"
-    )
+    width = 4 * within
+    slots = f"array(info_version div {width:d}, try_add(info_version, {within:d}) div {width:d})"
+    waiting = first_arrivals(authors, _AUTHOR_WRITE).selectExpr("*", f"explode(array_distinct({slots})) AS slot")
+    following = first_arrivals(links, _LINK_WRITE).selectExpr("*", f"link_version div {width:d} AS slot")
     pairs = waiting.join(following, ["row_key", "slot"]).where(
         f"try_subtract(link_version, info_version) BETWEEN 0 AND {within:d}"
     )

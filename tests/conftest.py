@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with a clock change in March exposes any time that passes through the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -45,6 +47,12 @@ def sample():
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(params=["odd", "empty", "sample"])
+def data(request):
+    """Each of the data sets in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: many partitions, hot keys and no broadcasts."""

@@ -8,6 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from jsoncells.queries import catalog
+
+QUERIES = catalog()
+
 _CELLS = {
     "row_key": pa.binary(),
     "family": pa.string(),

@@ -3,14 +3,11 @@
 import pytest
 
 from tests.support.brute_force import EXPECTED
-from tests.support.catalog import QUERIES
-from tests.support.data import assert_same_rows, result
+from tests.support.data import QUERIES, assert_same_rows, result
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
-@pytest.mark.parametrize("dataset", ["odd", "empty", "sample"])
-def test_equals_brute_force(spark, request, dataset, name):
-    data = request.getfixturevalue(dataset)
+def test_equals_brute_force(spark, data, name):
     assert_same_rows(result(QUERIES[name], spark, data), EXPECTED[name](data))
 
 
