@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from jsoncells.plans import counting, exporting, flattening, importing
 from jsoncells.queries import catalog
-from jsoncells.sources.tables import CellTable
+from jsoncells.sources.tables import CATALOG_PREFIX, BucketedCellTable, cell_table
 from jsoncells.sources.text_files import read_lines, refuse_existing
 
 log = logging.getLogger("jsoncells")
@@ -57,6 +57,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _create(spark: SparkSession, options: argparse.Namespace):
+    table = BucketedCellTable.create(spark, options.table.removeprefix(CATALOG_PREFIX), options.buckets)
+    return {"table": CATALOG_PREFIX + table.name, "location": table.path}
+
+
 def _import(spark: SparkSession, options: argparse.Namespace):
     if options.format == "parquet":
         lines = spark.read.parquet(options.input).selectExpr("line").dropna()
@@ -88,7 +93,7 @@ def _split(spark: SparkSession, options: argparse.Namespace):
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace):
-    return {"superseded": CellTable(spark, options.table).compact()}
+    return {"superseded": cell_table(spark, options.table).compact()}
 
 
 def _query(spark: SparkSession, options: argparse.Namespace):
@@ -118,6 +123,10 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("-r", "--rejects", help="folder for the rejected rows")
         return job
 
+    job = add_job("create", _create, "add a bucketed table to the catalog", column=False, rejects=False)
+    job.add_argument("-t", "--table", required=True, help="its name; other jobs take it as table:NAME")
+    job.add_argument("--buckets", required=True, type=int, help="how many parts to split it into by row key")
+
     job = add_job("import", _import, "store lines under the hash of their text", rejects=False)
     job.add_argument("-i", "--input", required=True, help="file or folder to read")
     job.add_argument("-t", "--table", required=True, help="table to write")

@@ -36,7 +36,8 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[0-9.]++(?:E-?[0-9]++)?|[^"0-9.]++'
 
 def mark_strings(text: str) -> str:
     """The text with every key and string marked. It is valid JSON exactly if the original is."""
-    return rf"""replace(replace({text}, '"', '"{MARK}'), r'\"{MARK}', r'\"')"""
+    everywhere = f"""replace({text}, '"', '"{MARK}')"""
+    return rf"""if(contains({text}, r'\"'), replace({everywhere}, r'\"{MARK}', r'\"'), {everywhere})"""
 
 
 def some_fields(names: Iterable[str]) -> StructType:

@@ -8,8 +8,8 @@ or in the file's sampling noise where that is larger, so that short files are no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jsoncells.operators.deliveries import ROW_KEY
 from jsoncells.operators.joins import salted_join
+from jsoncells.operators.keys import LINE_KEY
 from jsoncells.operators.records import parse_records
 from jsoncells.workspace import checkpoint
 
@@ -24,12 +24,12 @@ def flag_unusual_files(deliveries: DataFrame, threshold: float = 4.0) -> DataFra
     """One row per file with its measures, its ``score``, and the ``reasons`` if it is ``unusual``.
 
     ``odd_field`` names the field that is most out of line, where fields are among the reasons.
-    Files of unknown source are compared with each other.
+    Files of unknown source are compared with each other, and not by their fields.
     """
     lines = checkpoint(
         parse_records(deliveries, "line")
         .selectExpr(
-            "file_name", "byte_offset", "source", ROW_KEY, "octet_length(line) AS size", "map_keys(fields) AS keys"
+            "file_name", "byte_offset", "source", LINE_KEY, "octet_length(line) AS size", "map_keys(fields) AS keys"
         )
         .distinct()
     )
@@ -66,8 +66,11 @@ def _summarize(lines: DataFrame) -> DataFrame:
 
 
 def _angle(share: str) -> str:
-    """On this scale a share of ``n`` lines has a variance near ``1 / n``, whatever its size."""
-    return f"2 * asin(sqrt({share}))"
+    """A scale on which a share of ``n`` lines has a variance near ``1 / n``.
+
+    The outer five percent are levelled, as a few stray lines say nothing about a file.
+    """
+    return f"2 * asin(sqrt(least(greatest({share}, 0.05D), 0.95D)))"
 
 
 def _volume_measures(files: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def _field_measures(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     A field is usual if a quarter of the feed's files have it, so zeros at most quadruple the rows.
     """
-    readable = files.where("n_records > 0").selectExpr("file_name", "feed", "n_records")
+    readable = files.where("n_records > 0 AND source IS NOT NULL").selectExpr("file_name", "feed", "n_records")
     counts = checkpoint(
         lines.selectExpr("file_name", "explode(keys) AS key")
         .groupBy("file_name", "key")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jsoncells.operators.joins import Salting, salted_join, shuffle_partitions
+from jsoncells.operators.joins import Salting, salted_join
 from jsoncells.workspace import cached, checkpoint
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -51,12 +51,16 @@ def _iterate(arcs: DataFrame, initial: float, iterations: int, damping: float) -
     iteration then shuffles only scores, summed within each task first.
     """
     hubs = Salting(arcs, ["node"])
-    placed = hubs.split(arcs).repartition(shuffle_partitions(arcs.sparkSession), *hubs.keys)
+    cores = arcs.sparkSession.sparkContext.defaultParallelism
+    partitioning = (max(cores, arcs.rdd.getNumPartitions()), *hubs.keys)
+    placed = hubs.split(arcs).repartition(*partitioning)
     scores = arcs.selectExpr("node", f"{initial!r}D AS score").distinct()
     new_score = F.expr(f"{(1 - damping) * initial!r}D + {damping!r}D * sum(score * weight) AS score")
     with cached(placed.sortWithinPartitions(*hubs.keys)) as sorted_arcs:
+        # The planner relies on the layout of a cache only once the cache is filled.
+        sorted_arcs.count()
         for done in range(1, iterations + 1):
-            messages = sorted_arcs.join(hubs.copy(scores).hint("merge"), hubs.keys)
+            messages = sorted_arcs.join(hubs.copy(scores).repartition(*partitioning).hint("merge"), hubs.keys)
             scores = messages.groupBy("neighbour").agg(new_score).toDF("node", "score")
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = checkpoint(scores)

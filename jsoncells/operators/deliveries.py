@@ -8,13 +8,11 @@ replaced by its 16-byte content key before the first shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jsoncells.functions.keys import content_key
 from jsoncells.operators import records
 from jsoncells.operators.joins import salted_join
+from jsoncells.operators.keys import LINE_KEY, dedup_by_content
 from jsoncells.workspace import checkpoint
 
-ROW_KEY = f"{content_key('line')} AS row_key"
-
 
 def faulty_lines(located: DataFrame) -> DataFrame:
     """``file_path, line_no, line, error`` of the lines of ``read_located_lines`` that are no record.
@@ -44,7 +42,7 @@ def faulty_lines(located: DataFrame) -> DataFrame:
 def file_import_audit(deliveries: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Per file, how many lines are already stored, new, or repeats of an earlier delivery."""
     holdings = checkpoint(
-        deliveries.selectExpr(ROW_KEY, "file_name", "byte_offset", "fetched_at")
+        deliveries.selectExpr(LINE_KEY, "file_name", "byte_offset", "fetched_at")
         .groupBy("row_key", "file_name")
         .agg(F.expr("count(DISTINCT byte_offset) AS n"), F.expr("min(fetched_at) AS fetched_at"))
     )
@@ -67,7 +65,7 @@ def file_import_audit(deliveries: DataFrame, stored_keys: DataFrame) -> DataFram
 
 def repeated_lines(deliveries: DataFrame) -> DataFrame:
     """The lines delivered more than once: how often, in how many files and sources, and when."""
-    sightings = deliveries.selectExpr(ROW_KEY, "file_name", "byte_offset", "source", "fetched_at").distinct()
+    sightings = deliveries.selectExpr(LINE_KEY, "file_name", "byte_offset", "source", "fetched_at").distinct()
     repeats = (
         sightings.groupBy("row_key")
         .agg(
@@ -79,8 +77,7 @@ def repeated_lines(deliveries: DataFrame) -> DataFrame:
         )
         .where("n_deliveries > 1")
     )
-    texts = deliveries.groupBy(F.expr(ROW_KEY)).agg(F.expr("min(line) AS line"))
-    return texts.join(repeats, "row_key")
+    return dedup_by_content(deliveries).selectExpr("row_key", "value AS line").join(repeats, "row_key")
 
 
 def source_overlap(deliveries: DataFrame) -> DataFrame:
@@ -91,7 +88,7 @@ def source_overlap(deliveries: DataFrame) -> DataFrame:
     """
     combinations = checkpoint(
         deliveries.where("source IS NOT NULL")
-        .groupBy(F.expr(ROW_KEY))
+        .groupBy(F.expr(LINE_KEY))
         .agg(F.expr("sort_array(collect_set(source)) AS sources"))
         .groupBy("sources")
         .agg(F.expr("count(*) AS n"))
@@ -119,7 +116,7 @@ def quality_rollup(deliveries: DataFrame, field: str = "author") -> DataFrame:
         "byte_offset",
         "source",
         "date(fetched_at) AS day",
-        ROW_KEY,
+        LINE_KEY,
         "broken",
         "key IS NOT NULL AS countable",
         "flattenable",
@@ -143,7 +140,7 @@ def count_lines_by_author(lines: DataFrame) -> DataFrame:
     """Each author's distinct lines ``n`` beside ``n_lines``, in which repeated rows count too."""
     authored = records.string_fields(lines.selectExpr("line"), ["author"], "line")
     return (
-        authored.selectExpr("author", ROW_KEY)
+        authored.selectExpr("author", LINE_KEY)
         .groupBy("author")
         .agg(F.expr("count(DISTINCT row_key) AS n"), F.expr("count(*) AS n_lines"))
     )

@@ -4,52 +4,49 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 # The most that is ever sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def heavy_keys(rows: DataFrame, on: Sequence[str], pairwise: bool = False) -> dict[int, int]:
+    """The ``xxhash64`` of each key that is too heavy for one task, with how many tasks it deserves.
+
+    With P shuffle partitions only the P heaviest keys are fetched: any other holds less than one
+    partition's fair share. With ``pairwise`` a key weighs the square of its rows, as in a self-join.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heaviest = (
+        rows.groupBy(F.expr(_key_hash(on)))
+        .agg(F.expr(f"pow(count(*), {2 if pairwise else 1}) AS weight"))
+        .where(f"weight > {HOT_KEY_ROWS}")
+        .orderBy(F.desc("weight"))
+        .take(partitions)
+    )
+    return {key_hash: min(4 * partitions, math.ceil(weight / HOT_KEY_ROWS)) for key_hash, weight in heaviest}
 
 
 class Salting:
-    """A measured plan for spreading the heavy keys of ``rows`` over several tasks of a join.
+    """A plan for spreading the ``heavy_keys`` of ``rows`` over several tasks of a join.
 
     ``split`` deals the rows of a heavy key into shards, ``copy`` repeats the other side's rows for
     each shard, and the two are joined on ``keys``. Without heavy keys both change nothing.
-
-    With P shuffle partitions only the P heaviest keys are fetched, as hashes: any other key holds
-    less than one partition's fair share. With ``pairwise``, a key weighs the square of its rows, as
-    it does in a self-join.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], pairwise: bool = False):
-        spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
-        self._hash = f"xxhash64({', '.join(on)}) AS _key_hash"
-        heaviest = (
-            rows.groupBy(F.expr(self._hash))
-            .agg(F.expr(f"pow(count(*), {2 if pairwise else 1}) AS weight"))
-            .where(f"weight > {HOT_KEY_ROWS}")
-            .orderBy(F.desc("weight"))
-            .take(partitions)
-        )
-        self.keys = [*on, "_shard"] if heaviest else list(on)
+        shards = heavy_keys(rows, on, pairwise)
+        self.keys = [*on, "_shard"] if shards else list(on)
+        self._hash = _key_hash(on)
         self._shards = None
-        if heaviest:
-            shards = {
-                "_key_hash": [key_hash for key_hash, _ in heaviest],
-                "_shards": [min(4 * partitions, math.ceil(n / HOT_KEY_ROWS)) for _, n in heaviest],
-            }
-            self._shards = F.broadcast(spark.createDataFrame(pa.table(shards)))
+        if shards:
+            table = pa.table({"_key_hash": list(shards), "_shards": list(shards.values())})
+            self._shards = F.broadcast(rows.sparkSession.createDataFrame(table))
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Deal distinct rows into shards by their content, so that a retried task deals them alike."""
@@ -98,6 +95,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     """
     if wanted.count() * _ROW_OVERHEAD_BYTES > BROADCAST_BYTES:
         return rows
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
-    hashes = F.broadcast(wanted.selectExpr(key_hash))
-    return rows.selectExpr("*", key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+    hashes = F.broadcast(wanted.selectExpr(_key_hash(on)))
+    return rows.selectExpr("*", _key_hash(on)).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)}) AS _key_hash"

@@ -6,17 +6,24 @@ from pyspark.sql import functions as F
 from jsoncells.functions.keys import content_key
 from jsoncells.operators.versions import check_column
 
+LINE_KEY = f"{content_key('line')} AS row_key"
+
+
+def key_by_content(lines: DataFrame) -> DataFrame:
+    """``row_key, value``: each ``line``, unparsed, under the hash of its exact text."""
+    return lines.selectExpr(LINE_KEY, "line AS value")
+
 
 def dedup_by_content(lines: DataFrame) -> DataFrame:
-    """Each distinct ``line`` once, with ``n_lines``, how often it came."""
-    return lines.groupBy("line").agg(F.expr("count(*) AS n_lines"))
+    """As ``key_by_content``, each distinct line once, with ``n_lines``, how often it came."""
+    keyed = key_by_content(lines).groupBy("row_key")
+    return keyed.agg(F.expr("max(value) AS value"), F.expr("count(*) AS n_lines"))
 
 
-def key_by_content(lines: DataFrame, family: str, qualifier: str) -> DataFrame:
-    """One cell per line: the line itself, unparsed, under the hash of its exact text."""
+def into_column(values: DataFrame, family: str, qualifier: str) -> DataFrame:
+    """Make ``row_key, value`` the cells of one column."""
     check_column(family, qualifier)
-    addressed = lines.withColumns({"family": F.lit(family), "qualifier": F.lit(qualifier)})
-    return addressed.selectExpr(f"{content_key('line')} AS row_key", "family", "qualifier", "line AS value")
+    return values.select("row_key", F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), "value")
 
 
 def assign_key_ranges(rows: DataFrame, key: str, lo: int, hi: int, cuts: int) -> DataFrame:

@@ -6,7 +6,7 @@ fails a job: its row gets a cause in the ``error`` column, which is null for goo
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -65,26 +65,15 @@ def extract_field(rows: DataFrame, field: str = "author", text: str = "value") -
     Beyond the causes of ``parse_records`` there are ``missing_field``, ``null_value`` and
     ``wrong_type``.
     """
-    return mark_uncountable(parse_records(rows, text), field).drop("fields")
+    # Only the few records without a value are read again, to tell a missing field from a null one.
+    present = F.array_contains(F.json_object_keys(text), field)
+    return _judge_key(parse_fields(rows, {"key": field}, text), present)
 
 
 def mark_uncountable(parsed: DataFrame, field: str = "author") -> DataFrame:
-    """``extract_field`` for records that are already parsed."""
-    return (
-        parsed.withColumn("_wanted", F.lit(json_text.MARK + field))
-        .withColumns(
-            {
-                "key": F.expr(json_text.as_string("fields[_wanted]")),
-                "error": F.expr(f"""CASE
-                    WHEN error IS NOT NULL THEN error
-                    WHEN {json_text.is_string("fields[_wanted]")} THEN NULL
-                    WHEN NOT map_contains_key(fields, _wanted) THEN 'missing_field'
-                    WHEN fields[_wanted] IS NULL THEN 'null_value'
-                    ELSE 'wrong_type' END"""),
-            }
-        )
-        .drop("_wanted")
-    )
+    """``extract_field`` for records that ``parse_records`` has already parsed."""
+    name = json_text.MARK + field
+    return _judge_key(parsed.withColumn("key", F.col("fields")[name]), F.map_contains_key("fields", name))
 
 
 def mark_unflattenable(parsed: DataFrame) -> DataFrame:
@@ -116,6 +105,16 @@ def keep_text_of_rejects(judged: DataFrame) -> DataFrame:
     return judged.withColumn("value", F.expr("CASE WHEN error IS NOT NULL THEN value END"))
 
 
+def _judge_key(rows: DataFrame, present: Column) -> DataFrame:
+    cause = (
+        F.when(F.expr(f"error IS NOT NULL OR {json_text.is_string('key')}"), F.col("error"))
+        .when(F.expr("key IS NOT NULL"), "wrong_type")
+        .when(present, "null_value")
+        .otherwise("missing_field")
+    )
+    return rows.withColumns({"key": F.expr(json_text.as_string("key")), "error": cause})
+
+
 def _parse(rows: DataFrame, text: str, layout: DataType, fields: str) -> DataFrame:
     parsed = rows.withColumns(
         {"_object": json_text.parse_object(text, layout), "_other": json_text.parse_other(text)}

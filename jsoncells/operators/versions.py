@@ -1,15 +1,12 @@
-"""From all the writes of a table to its state: now, at an instant, or over time."""
+"""From all the writes of a table to its state, now or at an earlier instant."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CELL = ("row_key", "family", "qualifier")
 
-# Versions are microseconds, so a cell has at most this many of them in one stretch.
-HISTORY_STRETCH = 10_000_000
-
 
 def check_column(family: str, qualifier: str) -> None:
     """Refuse a column address with a missing part."""
@@ -64,47 +61,3 @@ def current_values(column: DataFrame) -> DataFrame:
 def scan_column(writes: DataFrame, family: str, qualifier: str) -> DataFrame:
     """``row_key, value, version`` of one column's current cells; rows without it are absent."""
     return current_values(column_writes(writes, family, qualifier))
-
-
-def cell_history(writes: DataFrame, stretch: int = HISTORY_STRETCH) -> DataFrame:
-    """The periods in which each cell held one value, with ``from_version, to_version, n_writes``.
-
-    A cell's writes never meet in one task. Periods are found within each ``stretch`` of versions
-    first, and only the first and last period of a stretch, which may go on in a neighbouring one,
-    are brought together per cell.
-    """
-    pieces = writes.distinct().selectExpr(
-        *CELL,
-        f"version div {stretch:d} AS stretch",
-        "value",
-        "version AS from_version",
-        "bigint(NULL) AS to_version",
-        "1L AS n_writes",
-    )
-    local = _join_equal_neighbours(pieces, [*CELL, "stretch"]).drop("stretch")
-    at_edge = "period = 1 OR to_version IS NULL"
-    stitched = _join_equal_neighbours(local.where(at_edge).drop("period"), CELL)
-    periods = local.where(f"NOT ({at_edge})").unionByName(stitched)
-    return periods.where("value IS NOT NULL").drop("period")
-
-
-def _join_equal_neighbours(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Merge each piece that is still open with the next if their values are equal; number them ``period``."""
-    in_order = Window.partitionBy(*within).orderBy("from_version")
-    neighbours = pieces.withColumns(
-        {
-            "previous": F.lag("value").over(in_order),
-            "follows_open": F.expr("lag(to_version IS NULL, 1, false)").over(in_order),
-            "to_version": F.coalesce("to_version", F.lead("from_version").over(in_order)),
-        }
-    )
-    period = F.expr("count_if(NOT (follows_open AND previous <=> value))").over(in_order)
-    return (
-        neighbours.withColumn("period", period)
-        .groupBy(*within, "period", "value")
-        .agg(
-            F.expr("min(from_version) AS from_version"),
-            F.expr("max_by(to_version, from_version) AS to_version"),
-            F.expr("sum(n_writes) AS n_writes"),
-        )
-    )

@@ -1 +1,4 @@
-"""Batch jobs: each reads its input, applies operators, writes its outputs and reports counters."""
+"""Batch jobs: each reads its input, applies operators, writes its outputs and reports counters.
+
+A cell table is given as a folder, or as ``table:NAME`` for a bucketed table in the catalog.
+"""

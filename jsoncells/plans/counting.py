@@ -8,7 +8,7 @@ from jsoncells.operators.counts import count_by_key
 from jsoncells.operators.records import extract_field, keep_text_of_rejects, valid_rows
 from jsoncells.operators.versions import latest
 from jsoncells.plans.outcome import RecordCounters, account_for
-from jsoncells.sources.tables import CellTable, spread
+from jsoncells.sources.tables import cell_table, spread
 from jsoncells.sources.text_files import refuse_existing, write_report
 from jsoncells.workspace import cached, checkpoint
 
@@ -35,7 +35,7 @@ def count_by_field(
 
     Rows without that string are rejected and form no group.
     """
-    column = CellTable(spark, table).column(family, qualifier)
+    column = cell_table(spark, table).column(family, qualifier)
     refuse_existing(spark, report)
     # Judged before versions are resolved: the shuffle then carries keys and rejects, not records.
     newest = latest(keep_text_of_rejects(extract_field(spread(column), field)), ["row_key"])

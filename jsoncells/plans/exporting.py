@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.functions.keys import key_position
 from jsoncells.operators import authors, keys, rows, versions
-from jsoncells.sources.tables import CellTable
+from jsoncells.sources.tables import cell_table
 from jsoncells.sources.text_files import refuse_existing
 from jsoncells.workspace import checkpoint
 
@@ -16,7 +16,7 @@ LAST_KEY_POSITION = 2**32 - 1
 
 def snapshot_as_of(spark: SparkSession, table: str, instant: int, folder: str) -> DataFrame:
     """Write the cell table as it stood at ``instant``, in microseconds since 1970, and return it."""
-    return _write(versions.current_cells(versions.up_to(CellTable(spark, table).writes(), instant)), folder)
+    return _write(versions.current_cells(versions.up_to(cell_table(spark, table).writes(), instant)), folder)
 
 
 def split_by_key_range(spark: SparkSession, table: str, folder: str, cuts: int = 9) -> DataFrame:
@@ -26,7 +26,7 @@ def split_by_key_range(spark: SparkSession, table: str, folder: str, cuts: int =
     its files follow each other in name order.
     """
     refuse_existing(spark, folder)
-    cells = versions.current_cells(CellTable(spark, table).writes())
+    cells = versions.current_cells(cell_table(spark, table).writes())
     placed = cells.selectExpr("*", f"{key_position('row_key')} AS position")
     ranged = keys.assign_key_ranges(placed, "position", 0, LAST_KEY_POSITION, cuts)
     ordered = ranged.selectExpr(*cells.columns, "range_id").orderBy("range_id", *versions.CELL)
@@ -39,19 +39,19 @@ def build_author_index(spark: SparkSession, table: str, family: str, qualifier:
     It is sorted, so Parquet statistics lead a filter on author and position to the right pages.
     """
     refuse_existing(spark, folder)
-    return _write(authors.author_index(CellTable(spark, table).column(family, qualifier)), folder)
+    return _write(authors.author_index(cell_table(spark, table).column(family, qualifier)), folder)
 
 
 def rejoin_info_link(spark: SparkSession, info: str, link: str, family: str, folder: str) -> DataFrame:
     """Write the two routed tables as one table with ordinary columns, and return it."""
-    tables = (versions.in_family(CellTable(spark, path).writes(), family) for path in (info, link))
+    tables = (versions.in_family(cell_table(spark, path).writes(), family) for path in (info, link))
     return _write(rows.rejoin_info_link(*tables), folder)
 
 
 def export_json_lines(spark: SparkSession, table: str, family: str, folder: str) -> DataFrame:
     """Write one family as text files with a JSON object per row; returns ``row_key, n_fields, line``."""
     refuse_existing(spark, folder)
-    cells = versions.current_cells(versions.in_family(CellTable(spark, table).writes(), family))
+    cells = versions.current_cells(versions.in_family(cell_table(spark, table).writes(), family))
     lines = checkpoint(rows.to_json_lines(cells))
     lines.selectExpr("line").write.text(folder, lineSep="\n")
     return lines

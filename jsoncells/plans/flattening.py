@@ -15,7 +15,7 @@ from jsoncells.operators.counts import job_counters
 from jsoncells.plans.outcome import RecordCounters, account_for
 from jsoncells.sources import filesystem
 from jsoncells.sources.snapshots import Snapshots
-from jsoncells.sources.tables import CellTable, RoutedTables, next_version
+from jsoncells.sources.tables import CellTable, RoutedTables, cell_table, next_version
 from jsoncells.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -34,9 +34,10 @@ def flatten_table(
 
     ``target`` may be the source table: the cells are written last and are not flattened in turn.
     """
-    with cached(judge_for_flattening(CellTable(spark, table).scan(family, qualifier))) as judged:
+    source, cells = cell_table(spark, table), cell_table(spark, target)
+    with cached(judge_for_flattening(source.scan(family, qualifier))) as judged:
         counters = account_for("flatten", judged, rejects, _cells_of(_is_valid()))
-        CellTable(spark, target).upsert(flatten.flatten_fields(records.valid_rows(judged), family))
+        cells.upsert(flatten.flatten_fields(records.valid_rows(judged), family))
     return counters
 
 
@@ -56,10 +57,11 @@ def flatten_and_route(
     With ``require_all_routes`` a record is valid only if it fills both tables. One without the link
     then still writes its info cells, and one with nothing but the link writes nothing.
     """
-    column = CellTable(spark, table).column(family, qualifier)
-    targets = {flatten.INFO: CellTable(spark, info), flatten.LINK: CellTable(spark, link)}
+    source = cell_table(spark, table)
+    column = source.column(family, qualifier)
+    targets = {flatten.INFO: cell_table(spark, info), flatten.LINK: cell_table(spark, link)}
     version = next_version(*targets.values())
-    if filesystem.qualified(spark, table) == filesystem.qualified(spark, info):
+    if filesystem.qualified(spark, source.path) == filesystem.qualified(spark, targets[flatten.INFO].path):
         # The second write must not see what the first one added to the source.
         column = versions.up_to(column, version - 1)
     judged = records.mark_unflattenable(records.parse_records(versions.current_values(column)))
@@ -95,7 +97,7 @@ def route_by_rules(
     default_route: str = flatten.INFO,
 ) -> RecordCounters:
     """Flatten into one table per route under the folder ``targets``, by rules of ``qualifier, route``."""
-    with cached(judge_for_flattening(CellTable(spark, table).scan(family, qualifier))) as judged:
+    with cached(judge_for_flattening(cell_table(spark, table).scan(family, qualifier))) as judged:
         counters = account_for("route by rules", judged, rejects, _cells_of(_is_valid()))
         cells = flatten.flatten_fields(records.valid_rows(judged), family)
         RoutedTables(spark, targets).upsert(flatten.route_by_rules(cells, rules, default_route))
@@ -111,7 +113,7 @@ def list_rejects(
     job's counters.
     """
     jobs = ("count", "flatten", "route_strict")
-    parsed = records.parse_records(CellTable(spark, table).scan(family, qualifier))
+    parsed = records.parse_records(cell_table(spark, table).scan(family, qualifier))
     counted = records.mark_uncountable(parsed.selectExpr("*", "error AS parse_error"))
     restored = counted.selectExpr("row_key", "value", "fields", "error AS count", "parse_error AS error")
     flattened = records.mark_unflattenable(restored).selectExpr("*", "error AS flatten")

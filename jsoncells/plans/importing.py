@@ -6,15 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from jsoncells.functions.keys import content_key
 from jsoncells.operators import puts as put_rules
-from jsoncells.operators.keys import dedup_by_content, key_by_content
+from jsoncells.operators.keys import LINE_KEY, dedup_by_content, into_column
 from jsoncells.operators.records import keep_text_of_rejects, valid_rows
 from jsoncells.operators.typed import POST_SCHEMA, Field, read_typed
 from jsoncells.operators.versions import latest
 from jsoncells.plans.outcome import ImportCounters, RecordCounters, account_for
 from jsoncells.sources.snapshots import Snapshots
-from jsoncells.sources.tables import CellTable, KeyedTable
+from jsoncells.sources.tables import KeyedTable, cell_table
 from jsoncells.sources.text_files import read_lines
 from jsoncells.workspace import cached
 
@@ -39,7 +38,7 @@ def import_lines(lines: DataFrame, table: str, family: str, qualifier: str) -> I
     distinct = dedup_by_content(lines).observe(
         seen, F.expr("coalesce(sum(n_lines), 0) AS n_lines"), F.expr("count(*) AS n_written")
     )
-    CellTable(lines.sparkSession, table).upsert(key_by_content(distinct, family, qualifier))
+    cell_table(lines.sparkSession, table).upsert(into_column(distinct, family, qualifier))
     counters = ImportCounters(**seen.get)
     log.info("import: %s", counters)
     return counters
@@ -62,7 +61,7 @@ def import_by_natural_key(
 
     ``n_variants`` tells how many distinct lines had the key in the import that brought the winner.
     """
-    lines = deliveries.selectExpr(f"{content_key('line')} AS row_key", "line AS value", *DELIVERY_ORDER)
+    lines = deliveries.selectExpr(LINE_KEY, "line AS value", *DELIVERY_ORDER)
     schema = [Field(name, "string", required=True) for name in key]
     with cached(read_typed(latest(lines, ["row_key"], DELIVERY_ORDER), schema)) as judged:
         n_keys = F.expr(f"count(DISTINCT {', '.join(key)})")
@@ -78,7 +77,7 @@ def load_typed_records(
     lines: DataFrame, table: str, rejects: str | None = None, schema: Sequence[Field] = POST_SCHEMA
 ) -> RecordCounters:
     """Publish the distinct lines that fit ``schema`` as a snapshot with one typed column per field."""
-    keyed = dedup_by_content(lines).selectExpr(f"{content_key('line')} AS row_key", "line AS value")
+    keyed = dedup_by_content(lines).drop("n_lines")
     with cached(keep_text_of_rejects(read_typed(keyed, schema))) as judged:
         counters = account_for("typed load", judged, rejects, F.expr("count_if(error IS NULL)"))
         Snapshots(lines.sparkSession, table).publish(valid_rows(judged).drop("value", "error"))
@@ -89,4 +88,4 @@ def apply_puts(puts: DataFrame, table: str, quarantine: str) -> None:
     """Merge a batch of cell writes into a table and publish the invalid ones with their cause."""
     spark = puts.sparkSession
     Snapshots(spark, quarantine).publish(put_rules.invalid_puts(puts))
-    CellTable(spark, table).upsert(put_rules.winning_puts(puts))
+    cell_table(spark, table).upsert(put_rules.winning_puts(puts))

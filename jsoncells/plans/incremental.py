@@ -13,7 +13,7 @@ from jsoncells.operators.audits import diff_cells
 from jsoncells.operators.counts import gains_and_losses
 from jsoncells.operators.joins import prefilter
 from jsoncells.sources.snapshots import Snapshots
-from jsoncells.sources.tables import CellTable, no_rows
+from jsoncells.sources.tables import cell_table, no_rows
 from jsoncells.workspace import checkpoint
 
 
@@ -32,8 +32,8 @@ def incremental_flatten(
     ``state`` keeps the same as a log. The mark moves last and changes are taken against the target
     as it is, so a stopped run can be repeated.
     """
-    log, cells = Snapshots(spark, state), CellTable(spark, target)
-    column = versions.up_to(CellTable(spark, table).column(family, qualifier), up_to)
+    log, cells = Snapshots(spark, state), cell_table(spark, target)
+    column = versions.up_to(cell_table(spark, table).column(family, qualifier), up_to)
     written = checkpoint(versions.latest(versions.after(column, log.number()), ["row_key"]))
     keys = written.selectExpr("row_key")
 
@@ -69,7 +69,7 @@ def refresh_counts(
     """
     counts = Snapshots(spark, state)
     since = counts.number()
-    column = versions.up_to(CellTable(spark, table).column(family, qualifier), up_to)
+    column = versions.up_to(cell_table(spark, table).column(family, qualifier), up_to)
     written = checkpoint(_current_keys(versions.after(column, since), field, "new_key"))
     if since is None:
         before = no_rows(spark, "key string, n_before bigint")

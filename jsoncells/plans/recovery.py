@@ -6,7 +6,7 @@ from jsoncells.operators import repair
 from jsoncells.operators.flatten import flatten_fields
 from jsoncells.operators.records import valid_rows
 from jsoncells.sources.snapshots import Snapshots
-from jsoncells.sources.tables import CellTable
+from jsoncells.sources.tables import CellTable, cell_table
 from jsoncells.workspace import checkpoint
 
 
@@ -17,7 +17,7 @@ def replay_null_rejects(spark: SparkSession, rejects: str, target: str, family:
     """
     stored = Snapshots(spark, rejects)
     retried = repair.retry_without_nulls(stored.read().where("error = 'null_value'"))
-    return _readmit(retried, stored, CellTable(spark, target), family)
+    return _readmit(retried, stored, cell_table(spark, target), family)
 
 
 def replay_malformed_rejects(spark: SparkSession, rejects: str, target: str, family: str) -> DataFrame:
@@ -27,12 +27,12 @@ def replay_malformed_rejects(spark: SparkSession, rejects: str, target: str, fam
     remain in ``rejects``.
     """
     stored = Snapshots(spark, rejects)
-    return _readmit(repair.retry_mended(stored.read()), stored, CellTable(spark, target), family, "repairs")
+    return _readmit(repair.retry_mended(stored.read()), stored, cell_table(spark, target), family, "repairs")
 
 
 def repair_escaped_cells(spark: SparkSession, table: str) -> DataFrame:
     r"""Decode the cells stored as ``\xNN`` bytes, write them back, and return them with ``old_value``."""
-    cells = CellTable(spark, table)
+    cells = cell_table(spark, table)
     repaired = checkpoint(repair.unescape_cells(cells.resolve(cells.writes())))
     cells.upsert(repaired)
     return repaired

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.operators import sketches
-from jsoncells.operators.deliveries import ROW_KEY
+from jsoncells.operators.keys import LINE_KEY
 from jsoncells.sources.snapshots import Snapshots
-from jsoncells.sources.tables import CellTable
+from jsoncells.sources.tables import cell_table
 
 
 def add_daily_authors(deliveries: DataFrame, summaries: str) -> DataFrame:
@@ -22,11 +22,11 @@ def add_daily_authors(deliveries: DataFrame, summaries: str) -> DataFrame:
 
 def store_key_filter(spark: SparkSession, table: str, family: str, qualifier: str, summary: str) -> None:
     """Store a Bloom filter, of about four bytes per key, of the rows that have a column."""
-    column = CellTable(spark, table).column(family, qualifier)
+    column = cell_table(spark, table).column(family, qualifier)
     Snapshots(spark, summary).publish(sketches.build_key_filter(column))
 
 
 def screen_lines(lines: DataFrame, summary: str) -> DataFrame:
     """``row_key, maybe_stored`` for each distinct line, answered from the stored filter alone."""
     key_filter = Snapshots(lines.sparkSession, summary).read()
-    return sketches.probe_key_filter(lines.selectExpr(ROW_KEY).distinct(), key_filter)
+    return sketches.probe_key_filter(lines.selectExpr(LINE_KEY).distinct(), key_filter)

@@ -24,13 +24,13 @@ def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct incoming line, with the number of rows that collapse into it."""
-    return keys.dedup_by_content(read_table(spark, data_dir, "feed_lines"))
+    """Each distinct incoming line under its key, with the number of rows that collapse into it."""
+    return readable(keys.dedup_by_content(read_table(spark, data_dir, "feed_lines")))
 
 
 def key_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell that each incoming line becomes, before repeats collapse."""
-    return readable(keys.key_by_content(read_table(spark, data_dir, "feed_lines"), *RECORD_COLUMN))
+    return readable(keys.into_column(keys.key_by_content(read_table(spark, data_dir, "feed_lines")), *RECORD_COLUMN))
 
 
 def import_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 parsed AS (
     SELECT line, CASE
         WHEN NOT json_valid(line) THEN 'malformed'
-        WHEN regexp_matches(regexp_replace(line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf') THEN 'malformed'
+        WHEN regexp_matches(regexp_replace(line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+            THEN 'malformed'
         WHEN NOT regexp_matches(line, '^\s*\{') THEN 'not_object' END AS parse_error
     FROM (SELECT line FROM record_writes UNION SELECT line FROM feed_lines)
 ),

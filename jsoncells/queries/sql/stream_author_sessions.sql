@@ -1,5 +1,6 @@
 WITH posts AS (
-    SELECT author, posted, posted > lag(posted) OVER (PARTITION BY author ORDER BY posted) + INTERVAL 1800 SECOND AS opens
+    SELECT author, posted,
+           posted > lag(posted) OVER (PARTITION BY author ORDER BY posted) + INTERVAL 1800 SECOND AS opens
     FROM incoming_lines JOIN records USING (line)
     WHERE author IS NOT NULL AND posted IS NOT NULL
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jsoncells.operators import keys, rows, versions
+from jsoncells.operators import history, keys, rows, versions
 from jsoncells.plans import exporting
 from jsoncells.queries.common import FAMILY, RECORD_COLUMN, START_OF_FEBRUARY, readable, stored_copy
 from jsoncells.sources.datasets import read_table, table_path
@@ -51,7 +51,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each cell of the flattened table held one value."""
-    return readable(versions.cell_history(read_table(spark, data_dir, "flat_cells")))
+    return readable(history.cell_history(read_table(spark, data_dir, "flat_cells")))
 
 
 def build_author_index(spark: SparkSession, data_dir: str) -> DataFrame:

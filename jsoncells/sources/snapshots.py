@@ -1,11 +1,14 @@
 """Outputs that each run replaces as a whole, without overwriting or removing anything."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.sources import filesystem
 
+_SNAPSHOT_NAME = re.compile(r"-?[0-9]+_\w+")
+
 
 class Snapshots:
     """A folder of numbered Parquet tables, of which the highest complete one counts.
@@ -38,7 +41,8 @@ class Snapshots:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
     def _newest(self) -> str | None:
-        for name in sorted(filesystem.names_in(self.spark, self.path), key=_number_of, reverse=True):
+        names = filter(_SNAPSHOT_NAME.fullmatch, filesystem.names_in(self.spark, self.path))
+        for name in sorted(names, key=_number_of, reverse=True):
             if filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 return name
         return None

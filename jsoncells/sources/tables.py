@@ -5,11 +5,13 @@ can therefore simply be run again, and writing costs as much as the new rows, wh
 the table. A table has one writer at a time.
 """
 
+import json
 import time
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,7 @@ from jsoncells.operators import versions
 from jsoncells.sources import filesystem
 
 CELL_SCHEMA = "row_key binary, family string, qualifier string, value string, version bigint"
+CATALOG_PREFIX = "table:"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -74,7 +77,7 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that carry their own ``order`` columns."""
-        rows.to(StructType.fromDDL(self.schema)).write.mode("append").parquet(self.path)
+        _appending(self._conformed(rows)).parquet(self.path)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Write rows with distinct keys at one version, by default above every stored one."""
@@ -96,6 +99,9 @@ class KeyedTable:
     def _clustering(self) -> Sequence[str]:
         return self.key
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
 
 class CellTable(KeyedTable):
     """A sparse table of text cells, each addressed by row key, family and qualifier."""
@@ -116,6 +122,43 @@ class CellTable(KeyedTable):
         return ("family", "qualifier", "row_key")
 
 
+class BucketedCellTable(CellTable):
+    """A cell table in the session's catalog, split into a fixed number of buckets by row key.
+
+    All versions of a row lie in one bucket. Scanning such a table therefore needs no shuffle, and
+    neither does flattening or routing it into tables with the same number of buckets.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        spark.catalog.refreshTable(name)
+        details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+        if details.get("bucket_columns") != ["row_key"]:
+            raise ValueError(f"{name} is not bucketed by row_key")
+        super().__init__(spark, details["location"])
+        self.name = name
+        self.buckets = details["num_buckets"]
+
+    @classmethod
+    def create(cls, spark: SparkSession, name: str, buckets: int) -> "BucketedCellTable":
+        """Add an empty table to the catalog. One task reads a bucket, so allow a gigabyte or so for each."""
+        no_rows(spark, CELL_SCHEMA).write.bucketBy(buckets, "row_key").saveAsTable(name, format="parquet")
+        return cls(spark, name)
+
+    def writes(self, missing_ok: bool = False) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def append(self, rows: DataFrame) -> None:
+        # One file per bucket. Spark leaves the shuffle out if the rows are already laid out like this.
+        _appending(self._conformed(rows).repartition(self.buckets, "row_key")).insertInto(self.name)
+
+
+def cell_table(spark: SparkSession, location: str) -> CellTable:
+    """The cell table in a folder or, for ``table:NAME``, the bucketed one of that name."""
+    if location.startswith(CATALOG_PREFIX):
+        return BucketedCellTable(spark, location.removeprefix(CATALOG_PREFIX))
+    return CellTable(spark, location)
+
+
 class RoutedTables(KeyedTable):
     """Any number of cell tables under one folder, all fed by a single write.
 
@@ -131,8 +174,8 @@ class RoutedTables(KeyedTable):
         return super().writes(missing_ok).selectExpr(route, *versions.CELL, "value", "version")
 
     def append(self, rows: DataFrame) -> None:
-        typed = rows.withColumn("route", F.expr("concat(route, '.cells')")).to(StructType.fromDDL(self.schema))
-        typed.write.mode("append").partitionBy("route").parquet(self.path)
+        named = rows.withColumn("route", F.expr("concat(route, '.cells')"))
+        _appending(self._conformed(named)).partitionBy("route").parquet(self.path)
 
     def compact(self) -> list[str]:
         return [
@@ -153,3 +196,8 @@ def next_version(*tables: KeyedTable) -> int:
     if ahead and ahead.version == 2**63 - 1:
         raise OverflowError("a stored version leaves no room for a newer one")
     return ahead.version + 1 if ahead else now
+
+
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    # Under the default attempt id, a write would also publish the uncommitted files of a killed job.
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)

@@ -8,7 +8,7 @@ from jsoncells.functions import json_text
 from jsoncells.functions.text import hour_start, utc_time
 from jsoncells.operators import records
 from jsoncells.operators.counts import count_by_key, gains_and_losses
-from jsoncells.operators.deliveries import ROW_KEY
+from jsoncells.operators.keys import LINE_KEY
 from jsoncells.operators.versions import column_writes
 from jsoncells.sources.tables import KeyedTable
 from jsoncells.streaming.runtime import first_arrivals, start, stored_before
@@ -40,7 +40,7 @@ def hourly_counters(spark: SparkSession, path: str) -> KeyedTable:
 def new_posts(lines: DataFrame) -> DataFrame:
     """``author, posted`` of each arriving record that has both, the first time that its line arrives."""
     posts = records.string_fields(lines.selectExpr("line"), ["author", "posted"], "line")
-    dated = posts.selectExpr(ROW_KEY, "author", f"{utc_time('posted')} AS posted").where("posted IS NOT NULL")
+    dated = posts.selectExpr(LINE_KEY, "author", f"{utc_time('posted')} AS posted").where("posted IS NOT NULL")
     return first_arrivals(dated, ["row_key"]).drop("row_key")
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jsoncells.operators import flatten
-from jsoncells.operators.keys import dedup_by_content, key_by_content
+from jsoncells.operators.keys import dedup_by_content, into_column
 from jsoncells.operators.puts import PUT_ORDER, invalid_puts, winning_puts
 from jsoncells.operators.records import rejected_rows, valid_rows
 from jsoncells.operators.versions import CELL, check_column
 from jsoncells.plans.flattening import judge_for_flattening, write_routes
 from jsoncells.sources.datasets import SCHEMAS
-from jsoncells.sources.tables import CellTable, KeyedTable, next_version
+from jsoncells.sources.tables import CellTable, KeyedTable, cell_table, next_version
 from jsoncells.streaming.runtime import start
 from jsoncells.workspace import cached
 
@@ -27,12 +27,12 @@ def stream_import(
 ) -> StreamingQuery:
     """Store arriving lines under the hash of their text, one cell per distinct line."""
     check_column(family, qualifier)
-    target = CellTable(lines.sparkSession, table)
+    target = cell_table(lines.sparkSession, table)
     tally = _line_tally(lines.sparkSession, progress)
     versions = _rising_versions(target)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(key_by_content(dedup_by_content(batch), family, qualifier), next(versions))
+        target.upsert(into_column(dedup_by_content(batch), family, qualifier), next(versions))
         tally.upsert(batch.selectExpr(f"{batch_id}L AS batch_id", "count(*) AS n_lines"), batch_id)
 
     return start(lines.selectExpr("line"), store, progress, interval)
@@ -56,11 +56,11 @@ def stream_flatten_and_route(
     """Key and flatten arriving lines into the info and link tables; see ``rejected_lines`` for the rest."""
     check_column(family, link_field)
     spark = lines.sparkSession
-    targets = {flatten.INFO: CellTable(spark, info), flatten.LINK: CellTable(spark, link)}
+    targets = {flatten.INFO: cell_table(spark, info), flatten.LINK: cell_table(spark, link)}
     versions = _rising_versions(*targets.values())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(judge_for_flattening(key_by_content(dedup_by_content(batch), family, "json"))) as judged:
+        with cached(judge_for_flattening(dedup_by_content(batch))) as judged:
             rejected_lines(spark, rejects).upsert(rejected_rows(judged), batch_id)
             cells = flatten.flatten_fields(valid_rows(judged), family)
             write_routes(flatten.route_cells(cells, {link_field: flatten.LINK}), targets, next(versions))

@@ -5,7 +5,6 @@ is therefore kept to keys and lives in RocksDB or in tables, never on the heap.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +15,31 @@ from jsoncells.functions.batched import shipped
 from jsoncells.operators.joins import prefilter
 from jsoncells.sources.tables import KeyedTable
 from jsoncells.sources.text_files import DECODED_LINE, TEXT_OPTIONS
+from jsoncells.workspace import session_defaults
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# By default a file source skips files whose modification time lags a week behind the newest.
+_HOWEVER_OLD = {"maxFileAge": "36500d"}
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The lines of the text files that arrive in a folder, decoded as by ``read_lines``."""
-    reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _however_old(reader).text(folder).selectExpr(DECODED_LINE)
+    reader = spark.readStream.options(**TEXT_OPTIONS, **_HOWEVER_OLD, maxFilesPerTrigger=files_per_batch)
+    return reader.text(folder).selectExpr(DECODED_LINE)
 
 
 def stream_rows(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder or its subfolders."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _however_old(reader).parquet(folder)
+    reader = spark.readStream.options(**_HOWEVER_OLD, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schema).parquet(folder)
 
 
 def start(
@@ -48,7 +56,9 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(store_batch).outputMode(mode).trigger(**trigger)
-    with _state_defaults(rows.sparkSession):
+    # A query copies the session's settings as it starts, and keeps its number of state partitions for good.
+    one_per_core = {"spark.sql.shuffle.partitions": str(rows.sparkSession.sparkContext.defaultParallelism)}
+    with session_defaults(rows.sparkSession, _STATE_ON_DISK | one_per_core):
         return writer.option("checkpointLocation", progress).start()
 
 
@@ -74,27 +84,3 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
         yield from groups.aggregate([]).to_batches()
-
-
-def _however_old(reader):
-    # By default a file source skips files whose modification time lags a week behind the newest.
-    return reader.option("maxFileAge", "36500d")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts. Those that the user has chosen stand."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -116,7 +116,7 @@ def validate_files(d):
 
 @expected
 def dedup_by_content(d):
-    return Counter(r.line for r in d.feed_lines).items()
+    return [(pj.md5(line).hex(), line, n) for line, n in Counter(r.line for r in d.feed_lines).items()]
 
 
 @expected

@@ -121,7 +121,16 @@ EDITS = {
     "score": ["0", "9", "10", "100", "101", "-1", "-0", "007", " 5", "5\n", "+5", "1.0", "", "9" * 18, "9" * 19, "٣"],
     "shared": ["true", "true", "true", "True", "true ", ""],
     "note": ["", "x"],
-    "title": [r"caf\xC3\xA9", r"\x5Cx41", r"\xC3", r"\xc3\xa9", r"\xC3\xA9\n", r"é\xC3\xA9", r"100% +\x0A", r"\xED\xA0\x80"],
+    "title": [
+        r"caf\xC3\xA9",
+        r"\x5Cx41",
+        r"\xC3",
+        r"\xc3\xa9",
+        r"\xC3\xA9\n",
+        r"é\xC3\xA9",
+        r"100% +\x0A",
+        r"\xED\xA0\x80",
+    ],
     "link": LINKS,
     "Link": ["L"],
     "author": ["ann", "Ann", "", "bo"],
@@ -217,8 +226,9 @@ def _json_cells(rng, lines, keys):
     for number in range(120):
         key = rng.choice([md5(str(number % 30)), rng.choice(keys[-60:])])
         writes[key, "data", "json", _version(rng)] = rng.choice(lines)
+    columns = [("data", "json"), ("Data", "json"), ("data", "JSON"), ("data", "author"), ("", "")]
     for key in keys[-6:] + rng.sample(keys, 20):
-        family, qualifier = rng.choice([("data", "json"), ("Data", "json"), ("data", "JSON"), ("data", "author"), ("", "")])
+        family, qualifier = rng.choice(columns)
         writes[key, family, qualifier, rng.choice([-5, 0, 10**18])] = '{"author":"other","link":"l"}'
     writes |= {(md5(""), "data", "json", version): "" for version in range(60)}
     return _with_copies(rng, ((*cell, value, version) for (*cell, version), value in writes.items()))
@@ -233,7 +243,9 @@ def _field_cells(rng, lines, keys, belongs):
         for qualifier in rng.sample(sorted(EDITS), 4):
             writes[key, rng.choice(["data"] * 5 + ["meta"]), qualifier, _version(rng)] = rng.choice(EDITS[qualifier])
     for qualifier in filter(belongs, ("author", "link")):
-        writes |= {(b"busy", "data", qualifier, rng.randrange(-60, 60) * 2_500_000): rng.choice("aab") for _ in range(70)}
+        for _ in range(70):
+            version = rng.randrange(-60, 60) * 2_500_000
+            writes[b"busy", "data", qualifier, version] = rng.choice("aab")
     return _with_copies(rng, ((*cell, value, version) for (*cell, version), value in writes.items()))
 
 

@@ -5,8 +5,6 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
-import pytest
-
 from jsoncells.operators import sketches
 from jsoncells.plans import summaries
 from jsoncells.queries import estimates

@@ -44,7 +44,8 @@ def test_repair_gives_back_the_fields_of_records_damaged_on_purpose(spark, tmp_p
     damaged = [text + " ok", text + text, text[:-1] + ",}", text.replace("7", "007"), text.replace('"', "'"), text[:-1]]
     others = [text, "", "<html>", f"[{text}]"]
     data = write_dataset(tmp_path, json_cells=[(pj.md5(t), "data", "json", t, 1) for t in damaged + others])
-    cells = bf.grouped((c.row_key, (c.qualifier, c.value)) for c in result(recovery.repair_malformed_records, spark, data))
+    recovered = result(recovery.repair_malformed_records, spark, data)
+    cells = bf.grouped((cell.row_key, (cell.qualifier, cell.value)) for cell in recovered)
     assert {key: dict(row) for key, row in cells.items()} == {pj.md5(t).hex(): pj.flatten(text) for t in damaged}
 
 

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from jsoncells.operators import components, joins, ranking, similarity, versions
+from jsoncells.operators import components, history, joins, ranking, similarity
 from jsoncells.sources.datasets import read_table
 from tests.support import brute_force as bf
 from tests.support.data import QUERIES, assert_same_rows, result
@@ -66,9 +66,9 @@ def test_running_totals_spread_a_hot_group(spark, as_if_large):
     assert largest_partition(totals) < 750
 
 
-@pytest.mark.parametrize("stretch", [1, 25_000_000, 2**62])
-def test_history_does_not_depend_on_how_versions_are_cut(spark, odd, stretch):
-    periods = versions.cell_history(read_table(spark, odd.folder, "flat_cells"), stretch).collect()
+@pytest.mark.parametrize("stretches", [history.STRETCHES, (10**7, 5 * 10**7)])
+def test_the_history_of_a_busy_cell_does_not_depend_on_how_it_is_cut(spark, odd, as_if_large, stretches):
+    periods = history.cell_history(read_table(spark, odd.folder, "flat_cells"), stretches).collect()
     assert_same_rows([(key.hex(), *rest) for key, *rest in periods], bf.cell_history(odd))
 
 

@@ -12,7 +12,7 @@ from jsoncells.sources import filesystem, text_files
 from jsoncells.sources.snapshots import Snapshots
 from jsoncells.sources.tables import CellTable, RoutedTables
 from jsoncells.workspace import Workspace, shared_folder
-from tests.support.data import write_cells
+from tests.support.data import write_cells, write_table
 
 CELLS = "row_key binary, family string, qualifier string, value string"
 
@@ -34,6 +34,13 @@ def test_an_upsert_that_could_not_win_fails(spark, tmp_path):
         table.upsert(spark.createDataFrame([(b"k", "data", "a", "2")], CELLS))
 
 
+def test_files_that_a_killed_job_never_committed_stay_invisible(spark, tmp_path):
+    table = CellTable(spark, write_cells(tmp_path, [(b"k", "data", "a", "1", 1)]))
+    write_table(tmp_path / "_temporary/0/task_1_0_m_0/part-0.parquet", "json_cells", [(b"k", "data", "a", "lost", 2)])
+    table.upsert(spark.createDataFrame([(b"k", "data", "b", "2")], CELLS))
+    assert values(table) == {"a": "1", "b": "2"}
+
+
 def test_scanning_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         CellTable(spark, str(tmp_path / "missing")).scan("data", "json")
