@@ -129,12 +129,14 @@ def cell_text(marked: str) -> str:
     Strings are decoded and unquoted, integers keep their digits, other numbers are the shortest
     decimal of their double, and arrays and objects are compact JSON in source order.
     """
-    compact = rf"""regexp_replace({marked}, r'(?<!\\)" ', '"')"""
+    compact = rf"""regexp_replace({marked}, r'(?<!\\)"{MARK}', '"')"""
+    # Only a number beyond all doubles starts with a quote. Most values need no regular expression.
     return rf"""CASE
         WHEN {is_string(marked)} THEN substr({marked}, 2)
+        WHEN startswith({marked}, '"') THEN btrim({marked}, '"')
+        WHEN NOT contains({marked}, 'E') AND NOT contains({marked}, '\\') THEN replace({marked}, '"{MARK}', '"')
         WHEN {marked} RLIKE r'\\uD|[0-9]E' THEN {_respell(compact)}
-        WHEN left({marked}, 1) IN ('[', '{{') THEN {compact}
-        ELSE btrim({marked}, '"') END"""
+        ELSE {compact} END"""
 
 
 def _opening(text: str) -> str:
@@ -144,7 +146,14 @@ def _opening(text: str) -> str:
 def _parse(text: str, item: DataType, only_if: str) -> Column:
     envelope = f"""concat('{{"items":[', {mark_strings(text)}, ',{_TERMINATOR}]}}')"""
     schema = StructType().add("items", ArrayType(item)).add("damage", StringType())
-    return F.from_json(F.expr(f"CASE WHEN {only_if} THEN {envelope} END"), schema, _STRICT)
+    worth_parsing = f"{only_if} AND NOT {_has_bad_unicode_escape(text)}"
+    return F.from_json(F.expr(f"CASE WHEN {worth_parsing} THEN {envelope} END"), schema, _STRICT)
+
+
+def _has_bad_unicode_escape(text: str) -> str:
+    """Spark's parser takes some non-Latin letters for hex digits. The cheaper tests come first."""
+    bad = r"\\u(?!\p{XDigit}{4})"
+    return rf"(contains({text}, r'\u') AND {text} RLIKE r'{bad}' AND {text} RLIKE r'(?<!\\)(?:\\\\)*+{bad}')"
 
 
 def _undamaged(parsed: str) -> str:

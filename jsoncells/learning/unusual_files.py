@@ -8,6 +8,7 @@ or in the file's sampling noise where that is larger, so that short files are no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jsoncells.functions import json_text
 from jsoncells.operators.joins import salted_join
 from jsoncells.operators.keys import LINE_KEY
 from jsoncells.operators.records import parse_records
@@ -26,15 +27,9 @@ def flag_unusual_files(deliveries: DataFrame, threshold: float = 4.0) -> DataFra
     ``odd_field`` names the field that is most out of line, where fields are among the reasons.
     Files of unknown source are compared with each other, and not by their fields.
     """
-    lines = checkpoint(
-        parse_records(deliveries, "line")
-        .selectExpr(
-            "file_name", "byte_offset", "source", LINE_KEY, "octet_length(line) AS size", "map_keys(fields) AS keys"
-        )
-        .distinct()
-    )
-    files = checkpoint(_summarize(lines))
-    measures = checkpoint(_volume_measures(files).unionByName(_field_measures(lines, files)))
+    shapes = checkpoint(_shapes_per_file(deliveries))
+    files = checkpoint(_summarize(shapes))
+    measures = checkpoint(_volume_measures(files).unionByName(_field_measures(shapes, files)))
     reasons = ", ".join(f"CASE WHEN max(if(aspect = '{a}', z, 0)) > {threshold!r} THEN '{a}' END" for a in _ASPECTS)
     odd_field = f"max(if(aspect = 'fields' AND z > {threshold!r}, struct(z, field), NULL)).field"
     verdicts = (
@@ -50,16 +45,33 @@ def flag_unusual_files(deliveries: DataFrame, threshold: float = 4.0) -> DataFra
     return files.drop("feed", "n_records").join(verdicts, "file_name")
 
 
-def _summarize(lines: DataFrame) -> DataFrame:
+def _shapes_per_file(deliveries: DataFrame) -> DataFrame:
+    """Each file's lines, summed up by their list of ``keys``, which is null for a broken line."""
+    lines = parse_records(deliveries, "line").selectExpr(
+        "file_name",
+        "byte_offset",
+        "source",
+        LINE_KEY,
+        "octet_length(line) AS size",
+        "to_json(map_keys(fields)) AS keys",
+    )
     return (
-        lines.groupBy("file_name")
+        lines.distinct()
+        .groupBy("file_name", "source", "keys")
+        .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT row_key) AS n_distinct"), F.expr("sum(size) AS size"))
+    )
+
+
+def _summarize(shapes: DataFrame) -> DataFrame:
+    return (
+        shapes.groupBy("file_name")
         .agg(
             F.expr("min(source) AS source"),
-            F.expr("count(*) AS n_lines"),
+            F.expr("sum(n) AS n_lines"),
             F.expr("sum(size) AS n_bytes"),
-            F.expr("count(keys) AS n_records"),
-            F.expr("1 - count(keys) / count(*) AS error_rate"),
-            F.expr("1 - count(DISTINCT row_key) / count(*) AS repeat_rate"),
+            F.expr("sum(nvl2(keys, n, 0)) AS n_records"),
+            F.expr("sum(nvl2(keys, 0, n)) / sum(n) AS error_rate"),
+            F.expr("sum(n - n_distinct) / sum(n) AS repeat_rate"),
         )
         .selectExpr("*", "to_json(array(source)) AS feed")
     )
@@ -82,16 +94,16 @@ def _volume_measures(files: DataFrame) -> DataFrame:
     return files.selectExpr("file_name", "feed", "'' AS field", measures)
 
 
-def _field_measures(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _field_measures(shapes: DataFrame, files: DataFrame) -> DataFrame:
     """The share of a file's records that have each field, with a zero for a usual field that it lacks.
 
     A field is usual if a quarter of the feed's files have it, so zeros at most quadruple the rows.
     """
     readable = files.where("n_records > 0 AND source IS NOT NULL").selectExpr("file_name", "feed", "n_records")
     counts = checkpoint(
-        lines.selectExpr("file_name", "explode(keys) AS key")
+        shapes.selectExpr("file_name", "n", "explode(from_json(keys, 'array<string>')) AS key")
         .groupBy("file_name", "key")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.expr("sum(n) AS n"))
     )
     seen = salted_join(counts, readable, ["file_name"])
     usual = (
@@ -108,7 +120,7 @@ def _field_measures(lines: DataFrame, files: DataFrame) -> DataFrame:
         .selectExpr(
             "file_name",
             "feed",
-            "substr(key, 2) AS field",
+            f"{json_text.as_string('key')} AS field",
             "'fields' AS aspect",
             f"{_angle('n / n_records')} AS level",
             "1 / sqrt(n_records) AS noise",

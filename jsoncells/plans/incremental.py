@@ -1,8 +1,8 @@
 """Jobs that take in only the rows written since their last run.
 
-Each publishes its state as a snapshot whose number is the highest source version covered, so state
-and mark are stored in one step. They suit a source whose new writes have higher versions than its
-old ones, as the import gives; ``jsoncells.streaming`` handles writes that arrive out of order.
+Each ends by publishing a snapshot whose number is the highest source version covered. They suit a
+source whose new writes have higher versions than its old ones, as the import gives, and that is not
+being written while they run. For writes that arrive out of order there is ``jsoncells.streaming``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from jsoncells.operators import flatten, records, versions
 from jsoncells.operators.audits import diff_cells
 from jsoncells.operators.counts import gains_and_losses
 from jsoncells.operators.joins import prefilter
+from jsoncells.plans.flattening import judge_for_flattening
 from jsoncells.sources.snapshots import Snapshots
 from jsoncells.sources.tables import cell_table, no_rows
 from jsoncells.workspace import checkpoint
@@ -29,27 +30,25 @@ def incremental_flatten(
     """Bring one family of ``target`` in step with the records of a column, removals included.
 
     Returns the cells that changed, as ``insert``, ``update`` or ``delete`` with old and new value;
-    ``state`` keeps the same as a log. The mark moves last and changes are taken against the target
-    as it is, so a stopped run can be repeated.
+    ``state/changes`` keeps the same as a log. The mark moves last and changes are taken against the
+    target as it is, so a stopped run can be repeated.
     """
-    log, cells = Snapshots(spark, state), cell_table(spark, target)
+    mark, cells = Snapshots(spark, f"{state}/mark"), cell_table(spark, target)
     column = versions.up_to(cell_table(spark, table).column(family, qualifier), up_to)
-    written = checkpoint(versions.latest(versions.after(column, log.number()), ["row_key"]))
+    written = versions.after(column, mark.number())
+    covered = _highest_version(written)
     keys = written.selectExpr("row_key")
 
-    judged = records.mark_unflattenable(records.parse_records(written))
-    fresh = flatten.flatten_fields(records.valid_rows(judged), family)
+    fresh = flatten.flatten_fields(records.valid_rows(judge_for_flattening(versions.current_values(written))), family)
     near = prefilter(versions.in_family(cells.writes(missing_ok=True), family), keys, ["row_key"])
-    stale = cells.resolve(near).join(keys, "row_key", "left_semi")
+    stale = cells.resolve(near).join(keys.distinct(), "row_key", "left_semi")
     change = "CASE WHEN old_value IS NULL THEN 'insert' WHEN new_value IS NULL THEN 'delete' ELSE 'update' END"
-    changes = checkpoint(
-        diff_cells(stale, fresh).selectExpr(*versions.CELL, f"{change} AS change", "old_value", "new_value")
-    )
+    changes = diff_cells(stale, fresh).selectExpr(*versions.CELL, f"{change} AS change", "old_value", "new_value")
 
-    covered = _highest_version(written)
     if covered is not None:
+        changes = Snapshots(spark, f"{state}/changes").publish(changes)
         cells.upsert(changes.withColumnRenamed("new_value", "value"))
-        log.publish(changes, covered)
+        mark.publish(spark.sql(f"SELECT {covered}L AS version"), covered)
     return changes
 
 

@@ -1,7 +1,8 @@
 """Bursts of posting per author, kept current as records arrive.
 
 Spark's own session windows would either drop late records or rewrite every session in every batch.
-Here a batch is merged with the stored sessions of its authors, and only the differences are written.
+Here a batch is merged with those stored sessions of its authors that are recent enough to touch it,
+and only the differences are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +25,8 @@ def stream_sessions(
     def store(posts: DataFrame, batch_id: int) -> None:
         sessions = author_sessions(posts.sparkSession, table)
         with cached(_bursts(posts, gap_seconds)) as bursts:
-            stored = stored_before(sessions, batch_id, bursts, ["author"])
+            horizon = bursts.selectExpr(f"min(started_at) - INTERVAL {gap_seconds:d} SECONDS").scalar()
+            stored = stored_before(sessions, batch_id, bursts, ["author"], F.col("ended_at") >= horizon)
             sessions.upsert(_changed_sessions(stored, bursts, gap_seconds), batch_id)
 
     return start(new_posts(lines), store, progress, interval)

@@ -28,6 +28,7 @@ NOT_JSON = [
     '{"author":"ann","n":1.}',
     '{"author":"ann","title":"a\tb"}',
     r'{"author":"ann","title":"\x41"}',
+    r'{"author":"ann","title":"\\\uабвг"}',
     '\ufeff{"author":"ann"}',
     '{author:"ann"}',
     '{"author":"ann"} // note',
@@ -65,6 +66,7 @@ ODD_RECORDS = [
     '{"author":"\uff5e","link":"l"}',
     '{"author":"Zo\u00eb","link":"l"}',
     '{"author":"ZOE\u0308 ","link":"l"}',
+    r'{"author":"\\uабвг"}',
     '{"author":"ΟΔΟΣ"}',
     '{"author":"οδος"}',
     '{"author":"İz"}',

@@ -4,7 +4,7 @@ import hashlib
 import json
 import re
 from datetime import datetime
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from functools import cache
 
 MALFORMED = object()
@@ -22,11 +22,18 @@ def _refuse(constant):
     raise ValueError(constant)
 
 
+def _decimal(number):
+    try:
+        return Decimal(number)
+    except InvalidOperation:
+        return Decimal(float(number))
+
+
 @cache
 def parse(text):
     """Integers come as ``int``, all other numbers as exact ``Decimal``."""
     try:
-        return json.loads(text, object_pairs_hook=Object, parse_float=Decimal, parse_constant=_refuse)
+        return json.loads(text, object_pairs_hook=Object, parse_float=_decimal, parse_constant=_refuse)
     except ValueError:
         return MALFORMED
 

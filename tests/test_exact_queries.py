@@ -1,14 +1,29 @@
 """Every query with a fixed result equals its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.brute_force import EXPECTED
 from tests.support.data import QUERIES, assert_same_rows, result
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases run side by side, since each mostly waits for Spark to schedule tiny jobs."""
+    cases = [item.callspec.params for item in request.session.items if item.function is test_equals_brute_force]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            (case["name"], data): pool.submit(result, QUERIES[case["name"]], spark, data)
+            for case in cases
+            for data in [request.getfixturevalue(case["data"])]
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_equals_brute_force(spark, data, name):
-    assert_same_rows(result(QUERIES[name], spark, data), EXPECTED[name](data))
+def test_equals_brute_force(outcomes, data, name):
+    assert_same_rows(outcomes[name, data].result(), EXPECTED[name](data))
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
