@@ -18,6 +18,8 @@ from jsoncells.workspace import checkpoint
 MIN_FILES = 5
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# So few lines say nothing about their file.
+_STRAY_SHARE = 0.05
 _ASPECTS = ("lines", "line_bytes", "errors", "repeats", "fields")
 
 
@@ -57,8 +59,13 @@ def _shapes_per_file(deliveries: DataFrame) -> DataFrame:
     )
     return (
         lines.distinct()
-        .groupBy("file_name", "source", "keys")
-        .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT row_key) AS n_distinct"), F.expr("sum(size) AS size"))
+        .groupBy("file_name", "keys")
+        .agg(
+            F.expr("min(source) AS source"),
+            F.expr("count(*) AS n"),
+            F.expr("count(DISTINCT row_key) AS n_distinct"),
+            F.expr("sum(size) AS size"),
+        )
     )
 
 
@@ -77,20 +84,17 @@ def _summarize(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _angle(share: str) -> str:
-    """A scale on which a share of ``n`` lines has a variance near ``1 / n``.
-
-    The outer five percent are levelled, as a few stray lines say nothing about a file.
-    """
-    return f"2 * asin(sqrt(least(greatest({share}, 0.05D), 0.95D)))"
+def _angle(share: str, ceiling: float = 1 - _STRAY_SHARE) -> str:
+    """A scale on which a share of ``n`` lines has a variance near ``1 / n``, and stray lines don't show."""
+    return f"2 * asin(sqrt(least(greatest({share}, {_STRAY_SHARE}D), {ceiling}D)))"
 
 
 def _volume_measures(files: DataFrame) -> DataFrame:
     measures = f"""stack(4,
         'lines', ln(n_lines), 0.5D,
         'line_bytes', ln(1 + n_bytes / n_lines), 0.1D + 0.5D / sqrt(n_lines),
-        'errors', {_angle("error_rate")}, 1 / sqrt(n_lines),
-        'repeats', {_angle("repeat_rate")}, 1 / sqrt(n_lines)) AS (aspect, level, noise)"""
+        'errors', {_angle("error_rate", ceiling=1)}, 1 / sqrt(n_lines),
+        'repeats', {_angle("repeat_rate", ceiling=1)}, 1 / sqrt(n_lines)) AS (aspect, level, noise)"""
     return files.selectExpr("file_name", "feed", "'' AS field", measures)
 
 
@@ -139,7 +143,7 @@ def _deviations(measures: DataFrame, files: DataFrame) -> DataFrame:
         .selectExpr(
             *measure,
             "n_files",
-            "if(4 * n >= n_files, q[1], 0) AS centre",
+            f"if(4 * n >= n_files, q[1], {_angle('0D')}) AS centre",
             f"if(4 * n >= n_files, (q[2] - q[0]) / {_NORMAL_IQR}D, 0) AS spread",
         )
     )

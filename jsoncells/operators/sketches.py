@@ -1,10 +1,12 @@
 """Estimates from small summaries that tasks build on their own and Spark then merges."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jsoncells.operators.counts import count_by_key
 from jsoncells.operators.records import string_fields
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8 percent.
@@ -12,6 +14,8 @@ HLL_PRECISION = 14
 # Three keys to a 64-bit word, at six bits each, let about 0.15 percent of other keys through.
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 6
+# How many tasks' summaries are merged in one place.
+MERGE_FAN_IN = 1000
 
 
 def field_cardinality(cells: DataFrame) -> DataFrame:
@@ -33,27 +37,36 @@ def heavy_authors(lines: DataFrame, min_share: float = 0.005, tolerance: float =
     # The frequent-items sketch errs by at most 3.5 / tracked of the total.
     tracked = math.ceil(8 / tolerance)
     at_most = math.ceil(1 / (min_share - tolerance))
-    summary = string_fields(lines.selectExpr("line"), ["author"], "line").selectExpr(
-        f"approx_top_k(author, {at_most}, {tracked}) AS top", "count(*) AS n_total"
+    # Merging in two steps keeps the summaries of a very wide scan from all landing in one task.
+    partial = (
+        string_fields(lines.selectExpr("line"), ["author"], "line")
+        .selectExpr("author", f"spark_partition_id() div {MERGE_FAN_IN} AS neighbourhood")
+        .groupBy("neighbourhood")
+        .agg(F.expr(f"approx_top_k_accumulate(author, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+    )
+    # The key is always true. Without one, Spark would combine an empty set of sketches and fail.
+    summary = partial.groupBy(F.expr("n > 0")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {at_most}) AS top"),
+        F.expr("sum(n) AS n_total"),
     )
     return summary.selectExpr("inline(top) AS (author, n_estimate)", "n_total").where(
         f"n_estimate >= n_total * {min_share - tolerance / 2!r}D"
     )
 
 
-def line_sizes(deliveries: DataFrame) -> DataFrame:
-    """Per source, the median, 90th and 99th percentile and exact maximum of its lines' bytes."""
-    summary = (
-        deliveries.selectExpr("source", "bigint(octet_length(line)) AS size")
-        .groupBy("source")
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("percentile_approx(size, array(0.5, 0.9, 0.99), 2000) AS marks"),
-            F.expr("max(size) AS max_bytes"),
-        )
+def line_sizes(deliveries: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per source, some percentiles and the maximum of its lines' bytes.
+
+    The summary is a histogram, so the answers are exact. It stays small: lines of ``n`` different
+    sizes take at least ``n * n / 2`` bytes.
+    """
+    sizes = deliveries.selectExpr("source", "bigint(octet_length(line)) AS size")
+    own = Window.partitionBy("source")
+    histogram = count_by_key(sizes, "source", "size").withColumns(
+        {"through": F.sum("n").over(own.orderBy("size")), "total": F.sum("n").over(own)}
     )
-    marks = ("marks[0] AS p50_bytes", "marks[1] AS p90_bytes", "marks[2] AS p99_bytes")
-    return summary.selectExpr("source", "n_lines", *marks, "max_bytes")
+    marks = (F.expr(f"min(if(100 * through >= {p:d} * total, size, NULL)) AS p{p:d}_bytes") for p in percentiles)
+    return histogram.groupBy("source").agg(F.expr("sum(n) AS n_lines"), *marks, F.expr("max(size) AS max_bytes"))
 
 
 def daily_author_sketches(deliveries: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keyed tables as plain Parquet folders.
 
 A write only ever appends files, and a read picks each key's winning row. A job that stopped midway
-can therefore simply be run again, and writing costs as much as the new rows, whatever the size of
-the table. A table has one writer at a time.
+can therefore simply be run again, and a write reads no more of the stored files than their footers.
+A table has one writer at a time.
 """
 
 import json

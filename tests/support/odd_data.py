@@ -194,6 +194,8 @@ def _feed_lines(rng, lines):
     sources = ["a", "b", "B", "é", "", None]
     times = [MORNING + timedelta(days=days, minutes=minutes) for days in (-9, -1, 0, 6, 7) for minutes in (0, 59)]
     files = [(f"{rng.choice('fFé')}{i}", rng.choice(sources), rng.choice(times)) for i in range(40)]
+    # The rows of one file need not agree on their source and time.
+    files += [(name, rng.choice(sources), rng.choice(times)) for name, _, _ in files[:10]]
     delivered = lines + rng.choices(lines, k=150) + [""] * 40 + [f'{{"new":{i % 20}}}' for i in range(30)]
     placed = ((rng.choice(files), offset, line) for offset, line in enumerate(delivered))
     return _with_copies(rng, ((name, offset, line, source, at) for (name, source, at), offset, line in placed))

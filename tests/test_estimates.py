@@ -47,10 +47,11 @@ def test_heavy_authors(spark, data):
     check_heavy_authors(result(estimates.approx_heavy_authors, spark, data), counts)
 
 
-def test_heavy_authors_among_more_authors_than_the_summary_holds(spark):
+def test_heavy_authors_among_more_authors_than_the_summary_holds(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_FAN_IN", 2)
     author = """CASE WHEN id % 200 = 0 THEN 'é😀' WHEN id % 254 = 1 THEN 'too light' WHEN id % 10 = 4 THEN ''
         ELSE string(id) END"""
-    authors = spark.range(200_000).selectExpr(f"{author} AS author")
+    authors = spark.range(200_000, numPartitions=6).selectExpr(f"{author} AS author")
     lines = authors.selectExpr("to_json(struct(author)) AS line")
     check_heavy_authors(sketches.heavy_authors(lines).collect(), Counter(authors.toArrow()["author"].to_pylist()))
 

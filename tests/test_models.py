@@ -170,6 +170,7 @@ def test_planted_files_are_flagged_for_the_right_reason(spark, tmp_path, as_if_l
     files = {("feed", f"usual {n}"): lines(rng.randrange(50, 90)) + [""] * rng.randrange(3) for n in range(30)}
     files |= {(None, f"other habits {n}"): lines(900, drop="link") for n in range(6)}
     files |= {
+        ("feed", "one stray field"): lines(200) + lines(1, stray=1),
         ("feed", "huge"): lines(2000),
         ("feed", "long"): lines(70, title="t" * 900),
         ("feed", "broken"): lines(35) + [line[:-1] for line in lines(35)],
