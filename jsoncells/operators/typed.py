@@ -54,13 +54,16 @@ def read_typed(rows: DataFrame, schema: Sequence[Field], text: str = "value") ->
 
     Beyond the causes of parsing, the first misfit gives ``missing_field:NAME`` or ``wrong_type:NAME``.
     """
-    parsed = parse_fields(rows, {f"_{field.name}": field.name for field in schema}, text)
-    typed = parsed.selectExpr("*", *(f"{_READERS[f.type](f'_{f.name}')} AS `{f.name}`" for f in schema))
+    names = [name.lower() for name in (*rows.columns, "error", *(field.name for field in schema))]
+    if len(set(names)) < len(names):
+        raise ValueError(f"field names must differ from each other, from error and from {', '.join(rows.columns)}")
+    parsed = parse_fields(rows, {f"marked_{field.name}": field.name for field in schema}, text)
+    typed = parsed.selectExpr("*", *(f"{_READERS[f.type](f'marked_{f.name}')} AS `{f.name}`" for f in schema))
     checks = ["WHEN error IS NOT NULL THEN error"]
     for field in schema:
         name = field.name
         if field.required:
-            checks.append(f"WHEN _{name} IS NULL THEN 'missing_field:{name}'")
-        checks.append(f"WHEN _{name} IS NOT NULL AND `{name}` IS NULL THEN 'wrong_type:{name}'")
+            checks.append(f"WHEN marked_{name} IS NULL THEN 'missing_field:{name}'")
+        checks.append(f"WHEN marked_{name} IS NOT NULL AND `{name}` IS NULL THEN 'wrong_type:{name}'")
     judged = typed.withColumn("error", F.expr(f"CASE {' '.join(checks)} END"))
-    return judged.drop(*(f"_{field.name}" for field in schema))
+    return judged.drop(*(f"marked_{field.name}" for field in schema))

@@ -33,12 +33,12 @@ def import_lines(lines: DataFrame, table: str, family: str, qualifier: str) -> I
 
     Repeated and already stored lines collapse, so importing twice equals importing once.
     """
+    target, seen = cell_table(lines.sparkSession, table), Observation()
     # Observed in the stage that writes, where Spark counts a retried task only once.
-    seen = Observation()
-    distinct = dedup_by_content(lines).observe(
+    distinct = target.lay_out(dedup_by_content(lines)).observe(
         seen, F.expr("coalesce(sum(n_lines), 0) AS n_lines"), F.expr("count(*) AS n_written")
     )
-    cell_table(lines.sparkSession, table).upsert(into_column(distinct, family, qualifier))
+    target.upsert(into_column(distinct, family, qualifier))
     counters = ImportCounters(**seen.get)
     log.info("import: %s", counters)
     return counters
@@ -56,8 +56,7 @@ def natural_key_table(spark: SparkSession, path: str, key: Sequence[str] = NATUR
 def import_by_natural_key(
     deliveries: DataFrame, table: str, rejects: str | None = None, key: Sequence[str] = NATURAL_KEY
 ) -> RecordCounters:
-    """Store delivered lines under some of their own string fields, so that a resent record replaces
-    its predecessor.
+    """Store lines under some of their own string fields, so that a resent record replaces its predecessor.
 
     ``n_variants`` tells how many distinct lines had the key in the import that brought the winner.
     """

@@ -6,6 +6,7 @@ being written while they run. For writes that arrive out of order there is ``jso
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jsoncells.functions import json_text
 from jsoncells.operators import flatten, records, versions
@@ -14,8 +15,8 @@ from jsoncells.operators.counts import gains_and_losses
 from jsoncells.operators.joins import prefilter
 from jsoncells.plans.flattening import judge_for_flattening
 from jsoncells.sources.snapshots import Snapshots
-from jsoncells.sources.tables import cell_table, no_rows
-from jsoncells.workspace import checkpoint
+from jsoncells.sources.tables import KeyedTable, cell_table, no_rows
+from jsoncells.workspace import cached
 
 
 def incremental_flatten(
@@ -63,32 +64,34 @@ def refresh_counts(
 ) -> DataFrame:
     """Update the counts per ``field`` that ``state`` holds.
 
-    Returns ``key, n_before, n_gained, n_lost, n_after`` for every key counted before or now. Only
-    the rows written since are parsed, once in their old and once in their new state.
+    Returns ``key, n_before, n_gained, n_lost, n_after`` for every key counted before or now. Only the
+    rows written since are parsed. What they counted for until then is looked up in a narrow ledger,
+    so the source may be compacted between runs.
     """
-    counts = Snapshots(spark, state)
+    counts = Snapshots(spark, f"{state}/counts")
+    ledger = KeyedTable(spark, f"{state}/ledger", "row_key binary, key string, version bigint", ["row_key"])
     since = counts.number()
     column = versions.up_to(cell_table(spark, table).column(family, qualifier), up_to)
-    written = checkpoint(_current_keys(versions.after(column, since), field, "new_key"))
-    if since is None:
-        before = no_rows(spark, "key string, n_before bigint")
-        moves = written.selectExpr("new_key", "string(NULL) AS old_key")
-    else:
-        before = counts.read().where("n_after > 0").selectExpr("key", "n_after AS n_before")
-        earlier = prefilter(versions.up_to(column, since), written, ["row_key"])
-        moves = written.join(_current_keys(earlier, field, "old_key"), "row_key", "left")
-    refreshed = (
-        before.join(gains_and_losses(moves), "key", "full")
-        .fillna(0)
-        .selectExpr("*", "n_before + n_gained - n_lost AS n_after")
-    )
-    covered = _highest_version(written)
-    return refreshed if covered is None else counts.publish(refreshed, covered)
-
-
-def _current_keys(column: DataFrame, field: str, name: str) -> DataFrame:
-    current = records.current_fields(column, {name: field})
-    return current.selectExpr("row_key", "version", f"{json_text.as_string(name)} AS {name}")
+    marked = records.current_fields(versions.after(column, since), {"key": field})
+    with cached(marked.withColumn("key", F.expr(json_text.as_string("key")))) as written:
+        covered = _highest_version(written)
+        if since is None:
+            before, known = no_rows(spark, "key string, n_before bigint"), no_rows(spark, ledger.schema)
+        else:
+            before = counts.read().where("n_after > 0").selectExpr("key", "n_after AS n_before")
+            known = ledger.resolve(prefilter(versions.up_to(ledger.writes(), since), written, ["row_key"]))
+        moves = written.selectExpr("row_key", "key AS new_key").join(
+            known.selectExpr("row_key", "key AS old_key"), "row_key", "left"
+        )
+        refreshed = (
+            before.join(gains_and_losses(moves), "key", "full")
+            .fillna(0)
+            .selectExpr("*", "n_before + n_gained - n_lost AS n_after")
+        )
+        if covered is None:
+            return refreshed
+        ledger.append(written)
+        return counts.publish(refreshed, covered)
 
 
 def _highest_version(rows: DataFrame) -> int | None:

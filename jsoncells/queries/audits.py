@@ -17,7 +17,7 @@ from jsoncells.sources.datasets import read_table
 
 
 def column_storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each column of each cell table stores, and how much of that is outdated."""
+    """How much each column stores and how much of that is outdated, to decide what to compact."""
     names = ("json_cells", "flat_cells", "info_cells", "link_cells")
     return audits.column_storage_stats({name: read_table(spark, data_dir, name) for name in names})
 
@@ -33,13 +33,13 @@ def reconcile_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_routed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that reached only one of the routed tables, or left cells in the wrong one."""
+    """The rows that an interrupted routing left in only one table, and cells in the wrong one."""
     tables = (in_family(read_table(spark, data_dir, name), FAMILY) for name in ("info_cells", "link_cells"))
     return readable(audits.audit_routed_tables(*tables))
 
 
 def diff_cell_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells on which the flattened table and the two routed tables disagree."""
+    """The cells on which the flattened table and the routed tables, which should be equal, disagree."""
     tables = (read_table(spark, data_dir, name) for name in ("flat_cells", "info_cells", "link_cells"))
     return readable(audits.diff_flat_and_routed(*tables))
 
@@ -50,7 +50,7 @@ def equivalent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each incoming file would add to the import table."""
+    """How many lines of each incoming file are new, repeated or stored, to see what it would add."""
     return deliveries.file_import_audit(read_table(spark, data_dir, "feed_lines"), record_writes(spark, data_dir))
 
 
@@ -65,5 +65,5 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats and bad records by feed and day, with subtotals."""
+    """Repeats and bad records by feed and day, with subtotals, to trace them to their origin."""
     return deliveries.quality_rollup(lines_to_parse(spark, data_dir))

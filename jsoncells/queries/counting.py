@@ -52,7 +52,7 @@ def count_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored records by link into a report of many files; returns its rows, numbered."""
+    """Count by link, too many for one file, into a report of many sorted files; returns its rows."""
     return with_position(_count(spark, data_dir, "link", single_file=False), ["link"])
 
 
@@ -62,7 +62,7 @@ def count_lines_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store January's author counts, then bring them up to date; returns each author's gains and losses."""
+    """Store January's author counts, then update them without a recount; returns gains and losses."""
     job = (spark, table_path(data_dir, "json_cells"), *RECORD_COLUMN, Workspace(spark).path("counts"))
     incremental.refresh_counts(*job, up_to=START_OF_FEBRUARY)
     return incremental.refresh_counts(*job).withColumnRenamed("key", "author")

@@ -15,12 +15,12 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors with half a percent of the incoming lines or more."""
+    """The authors with half a percent of the incoming lines or more, found without counting them all."""
     return sketches.heavy_authors(lines_to_parse(spark, data_dir))
 
 
 def approx_value_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme line sizes per feed."""
+    """Typical and extreme line sizes per feed, to size cells and files before an import."""
     return sketches.line_sizes(read_table(spark, data_dir, "feed_lines"))
 
 

@@ -62,26 +62,26 @@ def write_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the stored records into a new table and read it back."""
+    """Flatten the stored records into a new table, so that each field can be read on its own."""
     workspace = Workspace(spark)
     return _flatten(workspace, table_path(data_dir, "json_cells"), workspace.path("flat"))
 
 
 def flatten_into_existing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the stored records into the existing flattened table and read all of it back."""
+    """Flatten into the existing flattened table, whose other cells stay, and read it all back."""
     workspace = Workspace(spark)
     return _flatten(workspace, table_path(data_dir, "json_cells"), stored_copy(workspace, data_dir, "flat_cells"))
 
 
 def flatten_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the stored records into the table that holds them and read all of it back."""
+    """Flatten the stored records into the table that holds them, beside their text; read it all back."""
     workspace = Workspace(spark)
     table = stored_copy(workspace, data_dir, "json_cells")
     return _flatten(workspace, table, table)
 
 
 def flatten_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the stored records into the existing info and link tables and read both back."""
+    """Flatten the links into the existing link table and all else into the info table; read both back."""
     workspace = Workspace(spark)
     info, link = (stored_copy(workspace, data_dir, name) for name in ("info_cells", "link_cells"))
     source = table_path(data_dir, "json_cells")
@@ -110,7 +110,7 @@ def route_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten January's records, then apply what was written since; returns what that changed."""
+    """Flatten January's records, then apply only what was written since; returns what that changed."""
     workspace = Workspace(spark)
     job = (spark, table_path(data_dir, "json_cells"), *RECORD_COLUMN, workspace.path("flat"), workspace.path("state"))
     incremental.incremental_flatten(*job, up_to=START_OF_FEBRUARY)

@@ -17,7 +17,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the raw feed files that are no JSON object, by file and line number."""
+    """The lines of the raw files that are no JSON object, by file and line, to fix before an import."""
     located = text_files.read_located_lines(spark, _unpacked_files(Workspace(spark), data_dir))
     file_name = f"{text_files.original_name('file_path')} AS file_name"
     return deliveries.faulty_lines(located).selectExpr(file_name, "line_no", "line", "error")
@@ -34,7 +34,7 @@ def key_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the raw feed files into a new table and read it back."""
+    """Import the raw feed files into a new table, one cell per distinct line, and read it back."""
     workspace = Workspace(spark)
     table = workspace.path("table")
     importing.import_files(spark, _unpacked_files(workspace, data_dir), table, *RECORD_COLUMN)
@@ -42,14 +42,14 @@ def import_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the incoming lines into the existing import table and read all of it back."""
+    """Import the incoming lines into the existing table, where known lines collapse; read it all back."""
     table = stored_copy(Workspace(spark), data_dir, "json_cells")
     importing.import_lines(read_table(spark, data_dir, "feed_lines"), table, *RECORD_COLUMN)
     return read_back(spark, table)
 
 
 def import_by_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the incoming lines by author and link, keeping the last delivery of each pair."""
+    """Import the incoming lines by author and link, so that a resent post replaces the earlier one."""
     workspace = Workspace(spark)
     table = workspace.path("posts")
     importing.import_by_natural_key(read_table(spark, data_dir, "feed_lines"), table, workspace.path("rejects"))
@@ -65,7 +65,7 @@ def load_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the valid cell writes into the flattened table and read all of it back."""
+    """Merge sent cell writes into the flattened table, last one winning, and quarantine the invalid."""
     workspace = Workspace(spark)
     table = stored_copy(workspace, data_dir, "flat_cells")
     importing.apply_puts(read_table(spark, data_dir, "cell_puts"), table, workspace.path("quarantine"))

@@ -19,14 +19,14 @@ def infer_missing_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten further links for each author, best first."""
+    """Ten further links for each author, best first, taken from authors who post the like."""
     suggestions, recall = recommendation.recommend_links(records_to_parse(spark, data_dir))
     log.info("held-out links suggested: %s", recall)
     return suggestions
 
 
 def cluster_record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored record's family, out of eight with similar fields."""
+    """Each stored record's family, out of eight with similar fields, as a guide to useful routes."""
     labelled, clusters = families.cluster_shapes(current_shapes(records_to_parse(spark, data_dir)))
     for cluster in sorted(clusters.collect()):
         log.info("family %d: %d records, usually with %s", *cluster)

@@ -14,7 +14,7 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored records counted by their set of keys."""
+    """The stored records counted by their set of keys, which shows the schemas mixed in the column."""
     return readable(schemas.record_shapes(records_to_parse(spark, data_dir)))
 
 
@@ -24,7 +24,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_values_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most frequent values of every field of the flattened table."""
+    """The five most frequent values of every flattened field, as a first look at what it holds."""
     return schemas.top_values_per_field(flat_fields(spark, data_dir))
 
 
@@ -47,12 +47,12 @@ def author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_by_link_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and distinct links of the link table per host."""
+    """The rows and distinct links per host, to see which sites the feeds point to."""
     return links.count_by_host(scan_column(read_table(spark, data_dir, "link_cells"), FAMILY, "link"))
 
 
 def count_by_array_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored records and their authors per tag."""
+    """Records and authors per tag; tags sit in an array, which the plain count cannot use."""
     return nested.count_by_array_field(records_to_parse(spark, data_dir), "tags")
 
 

@@ -55,7 +55,7 @@ def stream_count_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly counters of lines, valid records and errors for each feed."""
+    """Keep hourly counters of lines, valid records and errors per feed, to watch a running import."""
     table, progress = _folders(spark, "counters", "progress")
     backfill(
         lambda lines: counters.stream_hourly_counters(lines, table, progress),
@@ -65,7 +65,7 @@ def stream_hourly_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_author_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep counts of distinct records per author and day of posting."""
+    """Keep counts of distinct records per author and day; late records correct past days."""
     table, progress = _folders(spark, "counts", "progress")
     backfill(
         lambda lines: counters.stream_daily_counts(lines, table, progress),

@@ -30,13 +30,13 @@ def assign_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_table_by_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the import table as ten sorted key ranges; returns the load of each."""
+    """Export the import table as ten sorted key ranges for a pre-split store; returns their loads."""
     folder = Workspace(spark).path("ranges")
     return readable(exporting.split_by_key_range(spark, table_path(data_dir, "json_cells"), folder))
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rid a copy of the flattened table of its old versions; returns every row left in storage."""
+    """Rid a copy of the flattened table of old versions, which slow scans; returns what is left stored."""
     workspace = Workspace(spark)
     table = CellTable(spark, stored_copy(workspace, data_dir, "flat_cells"))
     workspace.discard(f"flat_cells/{name}" for name in table.compact())
@@ -44,30 +44,30 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the import table as it stood at the start of February into a new table."""
+    """Restore the import table as it stood on the first of February, as one would to undo a bad run."""
     source, folder = table_path(data_dir, "json_cells"), Workspace(spark).path("snapshot")
     return readable(exporting.snapshot_as_of(spark, source, START_OF_FEBRUARY, folder))
 
 
 def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each cell of the flattened table held one value."""
+    """The periods in which each flattened cell held one value, which tells edits from mere reruns."""
     return readable(history.cell_history(read_table(spark, data_dir, "flat_cells")))
 
 
 def build_author_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an index that lists each author's row keys, newest first, and read it back."""
+    """Write an index of each author's row keys, newest first, to page through them without a scan."""
     source, folder = table_path(data_dir, "json_cells"), Workspace(spark).path("index")
     return readable(exporting.build_author_index(spark, source, *RECORD_COLUMN, folder))
 
 
 def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flattened table as text files with one JSON object per row; returns the lines."""
+    """Write the flattened table as one JSON object per row, for other tools; returns the lines."""
     source, folder = table_path(data_dir, "flat_cells"), Workspace(spark).path("lines")
     return readable(exporting.export_json_lines(spark, source, FAMILY, folder))
 
 
 def rejoin_info_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the info and link tables as one wide table and read it back."""
+    """Write the info and link tables as one table with ordinary columns, and read it back."""
     info, link = table_path(data_dir, "info_cells"), table_path(data_dir, "link_cells")
     return readable(exporting.rejoin_info_link(spark, info, link, FAMILY, Workspace(spark).path("wide")))
 

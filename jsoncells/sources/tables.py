@@ -117,6 +117,10 @@ class CellTable(KeyedTable):
         """The current cells of one column. The table must exist."""
         return versions.scan_column(self.writes(), family, qualifier)
 
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as they will be written, so that no shuffle follows."""
+        return rows
+
     def _clustering(self) -> Sequence[str]:
         # With a column's cells side by side, Parquet statistics let a scan skip the other columns.
         return ("family", "qualifier", "row_key")
@@ -147,9 +151,12 @@ class BucketedCellTable(CellTable):
     def writes(self, missing_ok: bool = False) -> DataFrame:
         return self.spark.table(self.name)
 
-    def append(self, rows: DataFrame) -> None:
+    def lay_out(self, rows: DataFrame) -> DataFrame:
         # One file per bucket. Spark leaves the shuffle out if the rows are already laid out like this.
-        _appending(self._conformed(rows).repartition(self.buckets, "row_key")).insertInto(self.name)
+        return rows.repartition(self.buckets, "row_key")
+
+    def append(self, rows: DataFrame) -> None:
+        _appending(self.lay_out(self._conformed(rows))).insertInto(self.name)
 
 
 def cell_table(spark: SparkSession, location: str) -> CellTable:
