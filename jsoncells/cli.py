@@ -67,7 +67,7 @@ def _import(spark: SparkSession, options: argparse.Namespace):
         lines = spark.read.parquet(options.input).selectExpr("line").dropna()
     else:
         lines = read_lines(spark, options.input)
-    return importing.import_lines(lines, options.table, *options.column)
+    return importing.import_lines(lines, options.table, *options.column, options.only_new)
 
 
 def _count(spark: SparkSession, options: argparse.Namespace):
@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("-i", "--input", required=True, help="file or folder to read")
     job.add_argument("-t", "--table", required=True, help="table to write")
     job.add_argument("--format", choices=("text", "parquet"), default="text", help="Parquet needs a line column")
+    job.add_argument("--only-new", action="store_true", help="leave lines that were stored before as they are now")
 
     job = add_job("count", _count, "count records by a field into a sorted report")
     job.add_argument("-t", "--table", required=True, help="table to read")

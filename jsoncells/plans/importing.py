@@ -10,7 +10,7 @@ from jsoncells.operators import puts as put_rules
 from jsoncells.operators.keys import LINE_KEY, dedup_by_content, into_column
 from jsoncells.operators.records import keep_text_of_rejects, valid_rows
 from jsoncells.operators.typed import POST_SCHEMA, Field, read_typed
-from jsoncells.operators.versions import latest
+from jsoncells.operators.versions import check_column, latest
 from jsoncells.plans.outcome import ImportCounters, RecordCounters, account_for
 from jsoncells.sources.snapshots import Snapshots
 from jsoncells.sources.tables import KeyedTable, cell_table
@@ -28,17 +28,25 @@ def import_files(spark: SparkSession, path: str, table: str, family: str, qualif
     return import_lines(read_lines(spark, path), table, family, qualifier)
 
 
-def import_lines(lines: DataFrame, table: str, family: str, qualifier: str) -> ImportCounters:
+def import_lines(lines: DataFrame, table: str, family: str, qualifier: str, only_new: bool = False) -> ImportCounters:
     """Store each distinct ``line``, unparsed, in one column of a table under the hash of its text.
 
-    Repeated and already stored lines collapse, so importing twice equals importing once.
+    Repeated and already stored lines collapse, so importing twice equals importing once. A line that
+    comes again also undoes any edit or removal of its cell, unless ``only_new`` lines are written.
     """
+    check_column(family, qualifier)
     target, seen = cell_table(lines.sparkSession, table), Observation()
+    distinct = dedup_by_content(lines)
+    if only_new and target.exists():
+        known = target.column(family, qualifier).selectExpr("row_key", "false AS wanted").distinct()
+        distinct = distinct.join(known, "row_key", "left").fillna({"wanted": True})
+    else:
+        distinct = distinct.selectExpr("*", "true AS wanted")
     # Observed in the stage that writes, where Spark counts a retried task only once.
-    distinct = target.lay_out(dedup_by_content(lines)).observe(
-        seen, F.expr("coalesce(sum(n_lines), 0) AS n_lines"), F.expr("count(*) AS n_written")
+    observed = target.lay_out(distinct).observe(
+        seen, F.expr("coalesce(sum(n_lines), 0) AS n_lines"), F.expr("count_if(wanted) AS n_written")
     )
-    target.upsert(into_column(distinct, family, qualifier))
+    target.upsert(into_column(observed.where("wanted"), family, qualifier))
     counters = ImportCounters(**seen.get)
     log.info("import: %s", counters)
     return counters

@@ -48,6 +48,13 @@ def import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, table)
 
 
+def import_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import only the lines that were never stored, so that a resent line undoes no edit."""
+    table = stored_copy(Workspace(spark), data_dir, "json_cells")
+    importing.import_lines(read_table(spark, data_dir, "feed_lines"), table, *RECORD_COLUMN, only_new=True)
+    return read_back(spark, table)
+
+
 def import_by_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the incoming lines by author and link, so that a resent post replaces the earlier one."""
     workspace = Workspace(spark)

@@ -1,9 +1,17 @@
-"""Recovering rejected records and damaged cells."""
+"""Recovering rejected records, and correcting stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jsoncells.plans import flattening, recovery
-from jsoncells.queries.common import FAMILY, RECORD_COLUMN, readable, stored_copy
+from jsoncells.plans import corrections, flattening, recovery
+from jsoncells.queries.common import (
+    FAMILY,
+    RECORD_COLUMN,
+    START_OF_FEBRUARY,
+    read_back,
+    read_back_routes,
+    readable,
+    stored_copy,
+)
 from jsoncells.sources.datasets import table_path
 from jsoncells.workspace import Workspace
 
@@ -23,6 +31,28 @@ def repair_escaped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(recovery.repair_escaped_cells(spark, stored_copy(Workspace(spark), data_dir, "flat_cells")))
 
 
+def roll_back_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo all writes to the flattened table since the first of February, in place, and read it back."""
+    table = stored_copy(Workspace(spark), data_dir, "flat_cells")
+    corrections.roll_back(spark, table, START_OF_FEBRUARY)
+    return read_back(spark, table)
+
+
+def drop_equivalent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove respelled copies of a record, which would count twice, and read the import table back."""
+    table = stored_copy(Workspace(spark), data_dir, "json_cells")
+    corrections.drop_equivalent_records(spark, table, *RECORD_COLUMN)
+    return read_back(spark, table)
+
+
+def move_misrouted_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move cells that lie in the wrong routed table to where readers look for them; read both back."""
+    workspace = Workspace(spark)
+    info, link = (stored_copy(workspace, data_dir, name) for name in ("info_cells", "link_cells"))
+    corrections.move_misrouted_cells(spark, info, link, FAMILY)
+    return read_back_routes(spark, info, link)
+
+
 def _flatten_run(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     workspace = Workspace(spark)
     rejects, target = workspace.path("rejects"), workspace.path("flat")

@@ -134,6 +134,11 @@ def import_lines(d):
     return cell_rows(state(d.json_cells) | {(key, "data", "json"): line for key, line in keyed_lines(d).items()})
 
 
+@expected
+def import_new_lines(d):
+    return cell_rows({(key, "data", "json"): line for key, line in keyed_lines(d).items()} | state(d.json_cells))
+
+
 @expected
 def import_by_natural_key(d):
     for pair, rows in grouped((p, r) for r in d.feed_lines for p in strings([r.line], "author", "link")).items():
@@ -378,6 +383,27 @@ def repair_escaped_cells(d):
             yield *cell, value, raw.decode()
 
 
+@expected
+def roll_back_table(d):
+    return cell_rows(state(w for w in d.flat_cells if w.version <= FEBRUARY))
+
+
+@expected
+def drop_equivalent_records(d):
+    dropped = {(key, "data", "json") for key, keep_key, _ in equivalent_records(d) if key != keep_key}
+    return [row for row in cell_rows(state(d.json_cells)) if row[:3] not in dropped]
+
+
+@expected
+def move_misrouted_cells(d):
+    offers = defaultdict(list)
+    for found_in, writes in (("info", d.info_cells), ("link", d.link_cells)):
+        for w in newest(writes).values():
+            route = found_in if w.family != "data" else "link" if w.qualifier == "link" else "info"
+            offers[route, w.row_key.hex(), w.family, w.qualifier].append((w.version, route == found_in, w.value))
+    return [(*cell, max(values)[2]) for cell, values in offers.items()]
+
+
 @expected
 def column_storage_stats(d):
     for name in ("json_cells", "flat_cells", "info_cells", "link_cells"):
