@@ -58,8 +58,9 @@ def parsed_object(parsed: str) -> str:
 
 
 def parse_other(text: str) -> Column:
-    """Parse a text that does not open like an object; ``is_other_value`` judges the result."""
-    return _parse(text, StringType(), only_if=f"{_opening(text)} NOT IN ('{{', '')")
+    """Parse a text that opens like an array or a scalar; ``is_other_value`` judges the result."""
+    openings = tuple('["-0123456789tfn')
+    return _parse(text, StringType(), only_if=f"{_opening(text)} IN {openings}")
 
 
 def is_other_value(parsed: str) -> str:

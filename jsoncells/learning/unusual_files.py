@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jsoncells.functions import json_text
+from jsoncells.operators.counts import count_by_key
 from jsoncells.operators.joins import salted_join
 from jsoncells.operators.keys import LINE_KEY
 from jsoncells.operators.records import parse_records
@@ -20,6 +21,7 @@ MIN_FILES = 5
 _NORMAL_IQR = 1.349
 # So few lines say nothing about their file.
 _STRAY_SHARE = 0.05
+_FILE = ("file_name", "feed", "n_files")
 _ASPECTS = ("lines", "line_bytes", "errors", "repeats", "fields")
 
 
@@ -30,12 +32,12 @@ def flag_unusual_files(deliveries: DataFrame, threshold: float = 4.0) -> DataFra
     Files of unknown source are compared with each other, and not by their fields.
     """
     shapes = checkpoint(_shapes_per_file(deliveries))
-    files = checkpoint(_summarize(shapes))
+    files = checkpoint(_with_feed_size(_summarize(shapes)))
     measures = checkpoint(_volume_measures(files).unionByName(_field_measures(shapes, files)))
     reasons = ", ".join(f"CASE WHEN max(if(aspect = '{a}', z, 0)) > {threshold!r} THEN '{a}' END" for a in _ASPECTS)
     odd_field = f"max(if(aspect = 'fields' AND z > {threshold!r}, struct(z, field), NULL)).field"
     verdicts = (
-        _deviations(measures, files)
+        _deviations(measures)
         .groupBy("file_name")
         .agg(
             F.expr("max(z) AS score"),
@@ -44,7 +46,7 @@ def flag_unusual_files(deliveries: DataFrame, threshold: float = 4.0) -> DataFra
             F.expr(f"{odd_field} AS odd_field"),
         )
     )
-    return files.drop("feed", "n_records").join(verdicts, "file_name")
+    return files.drop("feed", "n_files", "n_records").join(verdicts, "file_name")
 
 
 def _shapes_per_file(deliveries: DataFrame) -> DataFrame:
@@ -84,6 +86,10 @@ def _summarize(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _with_feed_size(files: DataFrame) -> DataFrame:
+    return salted_join(files, files.groupBy("feed").agg(F.expr("count(*) AS n_files")), ["feed"])
+
+
 def _angle(share: str, ceiling: float = 1 - _STRAY_SHARE) -> str:
     """A scale on which a share of ``n`` lines has a variance near ``1 / n``, and stray lines don't show."""
     return f"2 * asin(sqrt(least(greatest({share}, {_STRAY_SHARE}D), {ceiling}D)))"
@@ -95,7 +101,7 @@ def _volume_measures(files: DataFrame) -> DataFrame:
         'line_bytes', ln(1 + n_bytes / n_lines), 0.1D + 0.5D / sqrt(n_lines),
         'errors', {_angle("error_rate", ceiling=1)}, 1 / sqrt(n_lines),
         'repeats', {_angle("repeat_rate", ceiling=1)}, 1 / sqrt(n_lines)) AS (aspect, level, noise)"""
-    return files.selectExpr("file_name", "feed", "'' AS field", measures)
+    return files.selectExpr(*_FILE, "'' AS field", measures)
 
 
 def _field_measures(shapes: DataFrame, files: DataFrame) -> DataFrame:
@@ -103,27 +109,21 @@ def _field_measures(shapes: DataFrame, files: DataFrame) -> DataFrame:
 
     A field is usual if a quarter of the feed's files have it, so zeros at most quadruple the rows.
     """
-    readable = files.where("n_records > 0 AND source IS NOT NULL").selectExpr("file_name", "feed", "n_records")
+    readable = files.where("n_records > 0 AND source IS NOT NULL").selectExpr(*_FILE, "n_records")
     counts = checkpoint(
         shapes.selectExpr("file_name", "n", "explode(from_json(keys, 'array<string>')) AS key")
         .groupBy("file_name", "key")
         .agg(F.expr("sum(n) AS n"))
     )
     seen = salted_join(counts, readable, ["file_name"])
-    usual = (
-        seen.groupBy("feed", "key")
-        .agg(F.expr("count(*) AS n_having"))
-        .join(_feed_sizes(files), "feed")
-        .where("4 * n_having >= n_files")
-    )
+    usual = count_by_key(seen, "feed", "n_files", "key").where("4 * n >= n_files")
     zeros = salted_join(readable, usual.selectExpr("feed", "key", "0L AS n"), ["feed"])
     return (
         seen.unionByName(zeros)
-        .groupBy("file_name", "feed", "key", "n_records")
+        .groupBy(*_FILE, "key", "n_records")
         .agg(F.expr("sum(n) AS n"))
         .selectExpr(
-            "file_name",
-            "feed",
+            *_FILE,
             f"{json_text.as_string('key')} AS field",
             "'fields' AS aspect",
             f"{_angle('n / n_records')} AS level",
@@ -132,17 +132,15 @@ def _field_measures(shapes: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _deviations(measures: DataFrame, files: DataFrame) -> DataFrame:
+def _deviations(measures: DataFrame) -> DataFrame:
     """Add ``z``. Fewer errors or repeats than usual are no cause for alarm."""
     measure = ["feed", "aspect", "field"]
     # A field in under a quarter of the files has all three quartiles at zero.
     habits = (
-        measures.groupBy(*measure)
+        measures.groupBy(*measure, "n_files")
         .agg(F.expr("count(*) AS n"), F.expr("percentile_approx(level, array(0.25, 0.5, 0.75), 1000) AS q"))
-        .join(_feed_sizes(files), "feed")
         .selectExpr(
             *measure,
-            "n_files",
             f"if(4 * n >= n_files, q[1], {_angle('0D')}) AS centre",
             f"if(4 * n >= n_files, (q[2] - q[0]) / {_NORMAL_IQR}D, 0) AS spread",
         )
@@ -150,7 +148,3 @@ def _deviations(measures: DataFrame, files: DataFrame) -> DataFrame:
     excess = "if(aspect IN ('errors', 'repeats'), greatest(level - centre, 0), abs(level - centre))"
     z = f"if(n_files >= {MIN_FILES}, {excess} / greatest(spread, noise, 0.1D), 0) AS z"
     return salted_join(measures, habits, measure).selectExpr("file_name", "aspect", "field", z)
-
-
-def _feed_sizes(files: DataFrame) -> DataFrame:
-    return files.groupBy("feed").agg(F.expr("count(*) AS n_files"))

@@ -36,7 +36,7 @@ def faulty_lines(located: DataFrame) -> DataFrame:
         .selectExpr(*split, "through - n - first + 1 AS shift")
     )
     faults = condensed.where("fault IS NOT NULL").selectExpr(*split, "fault.*")
-    return faults.join(shifts, split).selectExpr("file_path", "ordinal + shift AS line_no", "line", "error")
+    return salted_join(faults, shifts, split).selectExpr("file_path", "ordinal + shift AS line_no", "line", "error")
 
 
 def file_import_audit(deliveries: DataFrame, stored_keys: DataFrame) -> DataFrame:

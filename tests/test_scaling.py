@@ -37,6 +37,7 @@ def largest_partition(rows):
         "select_rows_by_cells",
         "sharded_count_report",
         "stream_count_by_field",
+        "validate_files",
     ],
 )
 def test_results_are_the_same_with_salting_and_without_broadcasts(spark, odd, as_if_large, name):
