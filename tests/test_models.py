@@ -134,6 +134,12 @@ def test_families_are_tight_when_most_shapes_and_keys_miss_the_seed_sample(spark
     check_families(models.cluster_record_shapes(spark, sample.folder).collect(), sample)
 
 
+def test_families_are_tight_when_a_few_very_wide_records_make_up_most_of_the_spread(spark, odd, tmp_path):
+    texts = [json.dumps({f"{key} of {n}": 1 for key in range(2000)}) for n in range(5)]
+    data = write_dataset(tmp_path, json_cells=odd.json_cells + [(pj.md5(t), "data", "json", t, 1) for t in texts])
+    check_families(result(models.cluster_record_shapes, spark, data), data)
+
+
 @pytest.mark.parametrize(
     "shapes, expected",
     [

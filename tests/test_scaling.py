@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jsoncells.operators import components, history, joins, ranking, similarity
 from jsoncells.sources.datasets import read_table
+from jsoncells.sources.tables import KeyedTable
 from tests.support import brute_force as bf
 from tests.support.data import QUERIES, assert_same_rows, result
 
@@ -44,6 +45,22 @@ def test_results_are_the_same_with_salting_and_without_broadcasts(spark, odd, as
     assert_same_rows(QUERIES[name](spark, odd.folder).collect(), bf.EXPECTED[name](odd))
 
 
+@pytest.mark.parametrize("name", ["flatten_and_route", "flatten_in_place", "refresh_author_counts"])
+def test_results_are_the_same_if_cached_blocks_are_lost_before_every_write(spark, odd, monkeypatch, name):
+    append, lost = KeyedTable.append, []
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+
+    def lose_then_append(self, rows):
+        for cache_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            blocks.removeRdd(cache_id, True)
+            lost.append(cache_id)
+        append(self, rows)
+
+    monkeypatch.setattr(KeyedTable, "append", lose_then_append)
+    assert_same_rows(QUERIES[name](spark, odd.folder).collect(), bf.EXPECTED[name](odd))
+    assert lost
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     rows = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k", "id")
