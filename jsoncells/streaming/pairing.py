@@ -43,7 +43,8 @@ def paired_writes(spark: SparkSession, table: str) -> DataFrame:
     """Every pair stored so far, and a row with nulls for each author write that has none yet."""
     stored = _pair_table(spark, table).current().drop("version")
     pairs = stored.where("link_version IS NOT NULL")
-    return pairs.unionByName(stored.where("link_version IS NULL").join(pairs, _AUTHOR_WRITE, "left_anti"))
+    matched = pairs.select(*_AUTHOR_WRITE).distinct()
+    return pairs.unionByName(stored.where("link_version IS NULL").join(matched, _AUTHOR_WRITE, "left_anti"))
 
 
 def _pair_table(spark: SparkSession, path: str) -> KeyedTable:
