@@ -77,7 +77,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def _settle(edges: DataFrame) -> DataFrame:
     # The stars depend on the order of the edges, and a retried task must give the very same ones.
     ordered = edges.sortWithinPartitions("parent", "node")
-    return checkpoint(ordered.mapInArrow(shipped(_contract), "node string, parent string").distinct())
+    kind = dict(edges.dtypes)["node"]
+    return checkpoint(ordered.mapInArrow(shipped(_contract), f"node {kind}, parent {kind}").distinct())
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

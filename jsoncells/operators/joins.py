@@ -50,7 +50,8 @@ class Salting:
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Deal distinct rows into shards by their content, so that a retried task deals them alike."""
-        return self._with_shard(rows, f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_shards, 1))")
+        hashable = ", ".join(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+        return self._with_shard(rows, f"pmod(xxhash64({hashable}), coalesce(_shards, 1))")
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per shard of its key."""
@@ -78,11 +79,16 @@ def salted_join(
     return Salting(rows, on, pairwise).join(rows, other, how)
 
 
-def join_small_or_salted(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` measure no more than ``BROADCAST_BYTES``."""
+    widths = [f"coalesce(octet_length(string({name})), 0)" for name in rows.columns]
+    size = rows.selectExpr(f"sum({' + '.join(widths)} + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
+    return size <= BROADCAST_BYTES
+
+
+def join_small_or_salted(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Broadcast ``other`` if it measures under ``BROADCAST_BYTES``; otherwise ``salted_join``."""
-    widths = [f"coalesce(octet_length(string({name})), 0)" for name in other.columns]
-    size = other.selectExpr(f"sum({' + '.join(widths)} + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(on), how)
     return salted_join(rows, other, on, how)
 
