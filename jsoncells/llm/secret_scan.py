@@ -123,17 +123,14 @@ class BlobLedger:
             .join(seen, "blob", "left")
             .where(F.col("seen").isNull() | (F.size(F.array_except(versions, "seen")) > 0))
         )
-        # Texts stay where they are if the rows to scan are few, as in an update, or the rows to skip, as at first.
-        skipped = addresses.select(*_ADDRESS).distinct().join(wanted, _ADDRESS, "left_anti")
-        exceptions = wanted.where("seen IS NOT NULL").unionByName(skipped.withColumn("seen", versions))
-        if fits_broadcast(wanted):
-            chosen = addressed.join(F.broadcast(wanted), _ADDRESS)
-        elif fits_broadcast(exceptions := stored(exceptions)):
-            chosen = addressed.join(F.broadcast(exceptions), _ADDRESS, "left")
-        else:
-            chosen = addressed.join(wanted, _ADDRESS)
+        # Texts stay where they are if the rows to scan are few, as in an update, or the others, as at first.
+        listed, how = wanted.withColumn("skip", F.lit(False)), "inner"
+        if 2 * wanted.where("seen IS NULL").count() > addresses.count():
+            skipped = addresses.select(*_ADDRESS).distinct().join(wanted, _ADDRESS, "left_anti")
+            listed, how = stored(listed.where("seen IS NOT NULL").union(skipped.selectExpr("*", "NULL", "true"))), "left"
+        chosen = addressed.join(F.broadcast(listed) if fits_broadcast(listed) else listed, _ADDRESS, how)
         missing = F.array_except(versions, F.coalesce("seen", F.array()))
-        return chosen.select("blob", "text", missing.alias("rules")).where("size(rules) > 0")
+        return chosen.where("skip IS NOT TRUE").select("blob", "text", missing.alias("rules"))
 
 
 def redact(documents: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] = RULES, mark: str = MARK) -> DataFrame:
