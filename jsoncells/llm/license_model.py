@@ -12,7 +12,9 @@ from jsoncells.llm.batches import bytes_of, offsets_of, runs_of
 # The classes that are no family: ordinary text, and a notice of some licence that is not recognised.
 NONE, UNKNOWN = "none", "unknown"
 
-_WORD_BYTES = np.array([ord(c.lower() if c.isalnum() else " ") for c in map(chr, range(128))] + [*range(128, 256)], "u1")
+# What each byte becomes before a text is split: ASCII is lower-cased, and blanked unless it is a letter or digit.
+_WORD_BYTES = np.arange(256, dtype=np.uint8)
+_WORD_BYTES[:128] = [ord(character.lower() if character.isalnum() else " ") for character in map(chr, range(128))]
 
 
 def paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -127,7 +127,8 @@ class BlobLedger:
         listed, how = wanted.withColumn("skip", F.lit(False)), "inner"
         if 2 * wanted.where("seen IS NULL").count() > addresses.count():
             skipped = addresses.select(*_ADDRESS).distinct().join(wanted, _ADDRESS, "left_anti")
-            listed, how = stored(listed.where("seen IS NOT NULL").union(skipped.selectExpr("*", "NULL", "true"))), "left"
+            exceptions = listed.where("seen IS NOT NULL").union(skipped.selectExpr("*", "NULL", "true"))
+            listed, how = stored(exceptions), "left"
         chosen = addressed.join(F.broadcast(listed) if fits_broadcast(listed) else listed, _ADDRESS, how)
         missing = F.array_except(versions, F.coalesce("seen", F.array()))
         return chosen.where("skip IS NOT TRUE").select("blob", "text", missing.alias("rules"))

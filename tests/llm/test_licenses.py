@@ -19,11 +19,10 @@ HELD_OUT = {
     "Files here fall under the Mozilla Public License 2.0.": ("mpl", "MPL-2.0"),
     "Copyright 2021 Nobody Ltd. ALL RIGHTS RESERVED.": ("proprietary", "LicenseRef-Proprietary"),
     "The tables are dedicated to the public domain under CC0.": ("public-domain", "CC0-1.0"),
-    "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and associated\n"
-    '# documentation files (the "Software"), to deal in the Software\n# without restriction, and to sell it.': (
-        "mit",
-        "MIT",
-    ),
+    "# Permission is hereby granted, free of charge, to any person\n"
+    "# obtaining a copy of this software and associated\n"
+    '# documentation files (the "Software"), to deal in the Software\n'
+    "# without restriction, and to sell it.": ("mit", "MIT"),
     "Licensed under the Frobnitz Community License, Version 2.0.": ("unknown", None),
     "Released under the Zorp Public License.": ("unknown", None),
 }
@@ -75,7 +74,8 @@ def test_an_empty_table_still_trains_a_model(spark):
 
 
 def test_the_query_finds_the_notices_of_the_corpus_and_no_others(spark):
-    names = {"MIT L": "mit", "Apache L": "apache", "GNU G": "gpl", "CC BY-NC": "cc-by-nc", "All rights r": "proprietary"}
+    cues = {"apache": "Apache", "cc-by-nc": "CC BY-NC", "gpl": "GNU G", "mit": "MIT Lic", "proprietary": "All rights"}
     rows = by_id(queries.document_licenses(spark, SAMPLE))
-    expected = {row["doc_id"]: sorted(f for name, f in names.items() if name in row["text"]) for row in sample_rows("documents")}
+    texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
+    expected = {doc_id: [family for family, cue in cues.items() if cue in text] for doc_id, text in texts.items()}
     assert any(expected.values()) and {doc_id: row.families for doc_id, row in rows.items()} == expected

@@ -75,8 +75,8 @@ def test_the_query_comes_near_every_target_and_reruns_agree(spark):
         totals[given[row.doc_id][0]] += given[row.doc_id][1]
         taken[given[row.doc_id][0]] += row.taken
     targets = targets_of(totals, cyclic(totals))
-    expected = [(n, size, totals[source], pytest.approx(targets[source])) for n, (source, size) in sorted(given.items())]
-    assert [row[:4] for row in rows] == expected
+    expected = [(n, size, totals[source], pytest.approx(targets[source])) for n, (source, size) in given.items()]
+    assert [row[:4] for row in rows] == sorted(expected)
     for source, target in targets.items():
         assert 2 * abs(taken[source] - target) <= max(size for name, size in given.values() if name == source)
     assert rows == sorted(queries.source_mix(spark, SAMPLE).collect())

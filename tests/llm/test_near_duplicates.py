@@ -70,7 +70,8 @@ def test_pairs_at_the_threshold_share_a_band(n_common, n_own):
 def test_copies_chains_and_the_exact_threshold(spark):
     rng, words = random.Random(0), prose(0, 400).split()
     chain = [" ".join(words[start : start + 104]) for start in range(0, 200, 6)]
-    at_threshold = [" ".join(words[300 : 300 + n]) for n in (24, 21)] + [prose(5, 104), prose(5, 104).rsplit(" ", 16)[0]]
+    at_threshold = [" ".join(words[300 : 300 + n]) for n in (24, 21)]
+    at_threshold += [prose(5, 104), prose(5, 104).rsplit(" ", 16)[0]]
     near = [edited(prose(n % 12 + 10, 150), rng, rng.randrange(4)) for n in range(90)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É a", "é a", *chain, *at_threshold, *near, *[prose(1, 30_000)] * 2]
     roots = assert_equals_all_pairs(spark, rng.sample(texts, len(texts)), 85)

@@ -45,7 +45,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
 @given(st.lists(st.integers(1, 100), max_size=40), st.sets(st.integers(1, 32), min_size=1, max_size=3))
 def test_every_token_lies_in_one_piece_and_only_the_last_sequence_has_room(lengths, tiers):
     sequences = list(arrange([Piece(length, row, 0) for row, length in enumerate(lengths)], list(tiers)))
-    placed = Counter((row, start + n) for _, pieces in sequences for length, row, start in pieces for n in range(length))
+    placed = Counter((row, start + n) for _, own in sequences for length, row, start in own for n in range(length))
     assert placed == Counter((row, n) for row, length in enumerate(lengths) for n in range(length))
     room = [tier - sum(piece.length for piece in pieces) for tier, pieces in sequences]
     assert not any(room[:-1]) and min(room, default=0) >= 0 and {tier for tier, _ in sequences} <= tiers

@@ -26,7 +26,8 @@ def real_counts(vocabulary, texts):
 def test_ties_and_unknowns_go_as_in_the_tokenizer(seed, byte_fallback):
     rng = random.Random(seed)
     inner = "abc▁" if seed % 3 == 0 else "abc"
-    pieces = ["▁", "▁▁", "a", "b", "cé", *(rng.choice("▁abc") + "".join(rng.choices(inner, k=n % 4)) for n in range(30))]
+    pieces = ["▁", "▁▁", "a", "b", "cé"]
+    pieces += [rng.choice("▁abc") + "".join(rng.choices(inner, k=n % 4)) for n in range(30)]
     vocabulary = Vocabulary({piece: -float(len(piece) + rng.randrange(2)) for piece in pieces}, byte_fallback)
     texts = ["".join(rng.choices("aaabbbcc  é😀", k=rng.randrange(40))) for _ in range(400)]
     assert TokenCounter(vocabulary).count(texts)[0].tolist() == real_counts(vocabulary, texts)
