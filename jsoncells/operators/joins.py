@@ -13,6 +13,11 @@ HOT_KEY_ROWS = 10_000
 BROADCAST_BYTES = 32 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
+# A Bloom filter sets so many bits of one 64-bit word per key. Four keys to a word let 0.5 percent of other keys
+# through; with more than 32, most would pass.
+_BLOOM_BITS = 4
+_FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+_WORDS_PER_PAGE = 256
 
 
 def heavy_keys(rows: DataFrame, on: Sequence[str], pairwise: bool = False) -> dict[int, int]:
@@ -93,16 +98,41 @@ def join_small_or_salted(rows: DataFrame, other: DataFrame, on: Sequence[str], h
     return salted_join(rows, other, on, how)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct ``keys``. Few others are shuffled; none if the keys are few."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return salted_join(prefilter(rows, keys, keys.columns), keys, keys.columns, "left_semi")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Thin ``rows`` out, before any shuffle, to a superset of those whose key occurs in ``wanted``.
 
-    The wanted keys are broadcast as hashes if a count shows that they fit; otherwise all rows are
-    kept. The caller follows up with an exact join either way.
+    A Bloom filter of the wanted keys is broadcast, never larger than ``BROADCAST_BYTES``. If they are too
+    many for it to be of use, all rows are kept. The caller follows up with an exact join either way.
     """
-    if wanted.count() * _ROW_OVERHEAD_BYTES > BROADCAST_BYTES:
+    n_keys = wanted.count()
+    n_pages = min(n_keys // (_FEWEST_KEYS_PER_WORD * _WORDS_PER_PAGE) + 1, BROADCAST_BYTES // (8 * _WORDS_PER_PAGE))
+    n_words = n_pages * _WORDS_PER_PAGE
+    if n_keys >= n_words * _MOST_KEYS_PER_WORD:
         return rows
-    hashes = F.broadcast(wanted.selectExpr(_key_hash(on)))
-    return rows.selectExpr("*", _key_hash(on)).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+    word = f"pmod(shiftright(_key_hash, {6 * _BLOOM_BITS}), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {6 * n}) & 63))" for n in range(_BLOOM_BITS))
+    pages = (
+        wanted.selectExpr(_key_hash(on))
+        .selectExpr(f"{word} AS word", f"{bits} AS bits")
+        .union(rows.sparkSession.range(n_words).selectExpr("id", "0L"))
+        .groupBy("word")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .groupBy(F.expr(f"word div {_WORDS_PER_PAGE} AS _page"))
+        .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS _words"))
+    )
+    return (
+        rows.selectExpr("*", _key_hash(on))
+        .join(F.broadcast(pages), F.expr(f"_page = {word} div {_WORDS_PER_PAGE}"))
+        .where(f"({bits}) & ~_words[int({word} % {_WORDS_PER_PAGE})] = 0")
+        .drop("_key_hash", "_page", "_words")
+    )
 
 
 def _key_hash(on: Sequence[str]) -> str:

@@ -12,12 +12,14 @@ from jsoncells.functions import json_text
 from jsoncells.operators import flatten, records, versions
 from jsoncells.operators.audits import diff_cells
 from jsoncells.operators.counts import gains_and_losses
-from jsoncells.operators.joins import prefilter
+from jsoncells.operators.joins import semi_join
 from jsoncells.plans.flattening import judge_for_flattening
 from jsoncells.sources.snapshots import Snapshots
 from jsoncells.sources.tables import KeyedTable, cell_table, no_rows
 from jsoncells.workspace import cached
 
+_CHANGE = "CASE WHEN old_value IS NULL THEN 'insert' WHEN new_value IS NULL THEN 'delete' ELSE 'update' END"
+
 
 def incremental_flatten(
     spark: SparkSession,
@@ -36,20 +38,18 @@ def incremental_flatten(
     """
     mark, cells = Snapshots(spark, f"{state}/mark"), cell_table(spark, target)
     column = versions.up_to(cell_table(spark, table).column(family, qualifier), up_to)
-    written = versions.after(column, mark.number())
-    covered = _highest_version(written)
-    keys = written.selectExpr("row_key")
-
-    fresh = flatten.flatten_fields(records.valid_rows(judge_for_flattening(versions.current_values(written))), family)
-    near = prefilter(versions.in_family(cells.writes(missing_ok=True), family), keys, ["row_key"])
-    stale = cells.resolve(near).join(keys.distinct(), "row_key", "left_semi")
-    change = "CASE WHEN old_value IS NULL THEN 'insert' WHEN new_value IS NULL THEN 'delete' ELSE 'update' END"
-    changes = diff_cells(stale, fresh).selectExpr(*versions.CELL, f"{change} AS change", "old_value", "new_value")
-
-    if covered is not None:
+    with cached(versions.latest(versions.after(column, mark.number()), ["row_key"])) as written:
+        covered = _highest_version(written)
+        fresh = records.valid_rows(judge_for_flattening(written.where("value IS NOT NULL")))
+        stale = _state_of(written, cells, versions.in_family(cells.writes(missing_ok=True), family))
+        changes = diff_cells(stale, flatten.flatten_fields(fresh, family)).selectExpr(
+            *versions.CELL, f"{_CHANGE} AS change", "old_value", "new_value"
+        )
+        if covered is None:
+            return changes.limit(0)
         changes = Snapshots(spark, f"{state}/changes").publish(changes)
-        cells.upsert(changes.withColumnRenamed("new_value", "value"))
-        mark.publish(spark.sql(f"SELECT {covered}L AS version"), covered)
+    cells.upsert(changes.withColumnRenamed("new_value", "value"))
+    mark.publish(spark.sql(f"SELECT {covered}L AS version"), covered)
     return changes
 
 
@@ -79,7 +79,7 @@ def refresh_counts(
             before, known = no_rows(spark, "key string, n_before bigint"), no_rows(spark, ledger.schema)
         else:
             before = counts.read().where("n_after > 0").selectExpr("key", "n_after AS n_before")
-            known = ledger.resolve(prefilter(versions.up_to(ledger.writes(), since), written, ["row_key"]))
+            known = _state_of(written, ledger, versions.up_to(ledger.writes(), since))
         moves = written.selectExpr("row_key", "key AS new_key").join(
             known.selectExpr("row_key", "key AS old_key"), "row_key", "left"
         )
@@ -94,5 +94,10 @@ def refresh_counts(
         return counts.publish(refreshed, covered)
 
 
+def _state_of(written: DataFrame, table: KeyedTable, writes: DataFrame) -> DataFrame:
+    """What a table's writes amount to for the written rows, which are picked out before versions are resolved."""
+    return table.resolve(semi_join(writes, written.select("row_key")) if table.exists() else writes)
+
+
 def _highest_version(rows: DataFrame) -> int | None:
     return rows.selectExpr("max(version)").first()[0]
