@@ -11,9 +11,14 @@ the string. So
   if the text was exactly one value.
 
 The functions that take a ``marked`` argument turn such values into ordinary ones.
+
+Spark's parser can pass over JSON of any depth and read strings of any length, but it will not return
+a value nested a thousand deep or read a key of 50,000 characters. The rare long text that it rejects
+therefore gets a second reading, ``is_any_value`` and ``members``, which asks neither of it.
 """
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,14 +29,22 @@ JSON_TYPES = ("string", "number", "boolean", "null", "array", "object")
 ALL_FIELDS = MapType(StringType(), StringType())
 
 _TERMINATOR = '{"end":""}'
+_UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": str(2**31 - 1),
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
     "columnNameOfCorruptRecord": "damage",
 }
+_OPTIONS = f"map({', '.join(map(repr, chain(*_STRICT.items())))}, 'maxNestingDepth', '{_UNLIMITED}')"
+# No shorter text can reach a limit of Spark's parser.
+_WITHIN_LIMITS_BYTES = 1000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT_ARRAY = rf'\[(?:{_STRING}|[^"\[\]{{]++)*+\]'
 # A string, an unsigned number, or a run of anything else, in compact JSON.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[0-9.]++(?:E-?[0-9]++)?|[^"0-9.]++'
+_TOKEN = rf'{_STRING}|[0-9.]++(?:E-?[0-9]++)?|[^"0-9.]++'
 
 
 def mark_strings(text: str) -> str:
@@ -68,6 +81,38 @@ def is_other_value(parsed: str) -> str:
     return f"({_undamaged(parsed)} AND get({parsed}.items, 1) = '{_TERMINATOR}')"
 
 
+def is_any_value(text: str) -> str:
+    """Whether a text long enough to have hit a limit is exactly one JSON value; never true for a shorter one.
+
+    Every key is moved into the place of a value, and the parser only passes over the whole. Nothing but
+    a single value fits both into an array and behind a key.
+    """
+    up_to_key = rf'\G((?:[^"]++|{_STRING}(?!\s*+:))*+)({_STRING})'
+    keyless = f"""regexp_replace({mark_strings(text)}, r'{up_to_key}', '$1"":$2,""')"""
+    envelope = f"""format_string('{{"a":[%1$s],"b":%1$s,"end":""}}', {keyless})"""
+    passed = f"from_json({envelope}, '`end` string, damage string', {_OPTIONS}) <=> struct('', string(NULL))"
+    worth_parsing = f"octet_length({text}) >= {_WITHIN_LIMITS_BYTES} AND NOT {_has_bad_unicode_escape(text)}"
+    return f"CASE WHEN {worth_parsing} THEN {passed} END"
+
+
+def members(text: str) -> str:
+    """Every marked ``key, value`` of a text that is known to be valid, in order; null unless it is an object."""
+    pair = "named_struct('key', parts[2 * n], 'value', item)"
+    pairs = f"transform(filter(parts, (part, n) -> n % 2 = 1), (item, n) -> {pair})"
+    return f"CASE WHEN {_opening(text)} = '{{' THEN {_let('parts', _parts(mark_strings(text)), pairs)} END"
+
+
+def has_nested_member(text: str) -> str:
+    """For the text of a record, whether a member is ``is_nested``. Much cheaper than parsing it."""
+    return rf"""({text} NOT RLIKE r'^\s*+\{{(?:{_STRING}|[^"\[{{]++|{_FLAT_ARRAY})*+$')"""
+
+
+def is_nested(marked: str) -> str:
+    """Whether the value is an object, or an array that holds an array or object."""
+    holds_more = f"{marked} NOT RLIKE r'^{_FLAT_ARRAY}'"
+    return f"CASE left({marked}, 1) WHEN '{{' THEN true WHEN '[' THEN {holds_more} ELSE false END"
+
+
 def has_null(fields: str) -> str:
     """Whether a parsed object has a top-level null."""
     # No marked value is empty, and a search that finds nothing gives null only if it passed a null.
@@ -114,13 +159,17 @@ def as_boolean(marked: str) -> str:
 
 def elements(marked: str) -> str:
     """The marked elements of an array, or null for a value of another type."""
-    options = f"map('maxNumLen', '{_STRICT['maxNumLen']}')"
-    return f"CASE WHEN startswith({marked}, '[') THEN from_json({marked}, 'array<string>', {options}) END"
+    return f"CASE WHEN startswith({marked}, '[') THEN coalesce({scalars(marked)}, {_parts(marked)}) END"
+
+
+def scalars(marked: str) -> str:
+    """As ``elements``, for a value that is known to be an array; perhaps null if it ``is_nested``."""
+    return f"from_json({marked}, 'array<string>', {_OPTIONS})"
 
 
 def as_string_array(marked: str) -> str:
     """An array that holds strings only, decoded, or null."""
-    decoded = f"transform({elements(marked)}, item -> {as_string('item')})"
+    decoded = f"transform(if(startswith({marked}, '['), {scalars(marked)}, NULL), item -> {as_string('item')})"
     return f"get(filter(array({decoded}), items -> forall(items, item -> item IS NOT NULL)), 0)"
 
 
@@ -161,12 +210,38 @@ def _undamaged(parsed: str) -> str:
     return f"{parsed}.damage IS NULL AND size({parsed}.items) = 2"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _parts(marked: str) -> str:
+    """The marked elements, or keys and values by turns, of a valid array or object of any depth.
+
+    The parser decodes all the keys and scalars as one flat list; counting brackets tells where a part ends.
+    """
+    tokens = rf"""regexp_extract_all({marked}, r'{_STRING}|[\w.+-]++|\S', 0)"""
+    listed = "array_join(transform(tokens, token -> if(contains('[]{},:', token), 'null', token)), ',')"
+    bounds = """aggregate(tokens, named_struct('n', 0, 'depth', 0, 'bounds', array(0)), (seen, token) -> named_struct(
+        'n', seen.n + 1,
+        'depth', seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}')),
+        'bounds', if(seen.n > 1 AND seen.depth = 1 AND contains(',:]}', token),
+            seen.bounds || array(seen.n), seen.bounds))).bounds"""
+    written = """if(startswith(tokens[n], '"'), btrim(to_json(array(plain[n])), '[]'), coalesce(plain[n], tokens[n]))"""
+    parts = f"""transform(slice(bounds, 2, size(bounds)), (bound, part) -> if(
+        bound = bounds[part] + 2,
+        plain[bound - 1],
+        array_join(transform(sequence(bounds[part] + 1, bound - 1), n -> {written}), '')))"""
+    return _let("tokens", tokens, _let("plain", scalars(f"concat('[', {listed}, ']')"), _let("bounds", bounds, parts)))
+
+
 def _respell(compact: str) -> str:
-    """Undo two habits of Spark's JSON writer: escaped emoji, and spare digits before Java 19."""
+    """Undo two habits of Spark's JSON writer: escaped emoji, and spare or wrong digits before Java 19."""
     one_string = "to_json(from_json(concat('[', token, ']'), 'array<string>'))"
-    spellings = "transform(sequence(1, 16), n -> format_string(concat('%.', n, 'E'), double(token)))"
-    shortest = f"get(filter({spellings}, spelling -> double(spelling) = double(token)), 0)"
+    # Jackson, which Spark ships, has the exact algorithm of Java 19. That never writes fewer than two digits.
+    shortest = "reflect('com.fasterxml.jackson.core.io.NumberOutput', 'toString', double(token), true)"
+    one_digit = "format_string('%.0E', double(token))"
     return rf"""array_join(transform(regexp_extract_all({compact}, r'{_TOKEN}', 0), token -> CASE
         WHEN startswith(token, '"') THEN if(contains(token, r'\uD'), btrim({one_string}, '[]'), token)
-        WHEN contains(token, 'E') THEN regexp_replace({shortest}, r'E\+?(-?)0*', 'E$1')
-        ELSE token END), '')"""
+        WHEN NOT contains(token, 'E') THEN token
+        WHEN double({one_digit}) = double(token) THEN regexp_replace({one_digit}, r'E\+?(-?)0*', '.0E$1')
+        ELSE {shortest} END), '')"""

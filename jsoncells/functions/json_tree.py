@@ -1,11 +1,14 @@
 """Walks over JSON of any depth, which Spark expressions cannot make. They run inside tasks.
 
-Both take JSON whose strings are marked as ``json_text`` describes. Numbers can therefore stay
+Both take valid JSON whose strings are marked as ``json_text`` describes. Numbers can therefore stay
 text, exact at any size, and still differ from every string.
 """
 
 import hashlib
 import json
+import sys
+from collections.abc import Callable
+from json.scanner import py_make_scanner
 
 _SPELLING = {True: "true", False: "false", None: None}
 
@@ -13,7 +16,7 @@ _SPELLING = {True: "true", False: "false", None: None}
 def leaves(marked_json: str) -> list[tuple[str, str | None]]:
     """The JSON Pointer and marked value of each scalar, null, empty array and empty object."""
     found = []
-    pending = [("", json.loads(marked_json, parse_int=str, parse_float=str))]
+    pending = [("", _load(marked_json, str))]
     while pending:
         path, node = pending.pop()
         if isinstance(node, str):
@@ -29,15 +32,35 @@ def leaves(marked_json: str) -> list[tuple[str, str | None]]:
     return found
 
 
-def value_digest(marked_json: str) -> bytes | None:
-    """A hash that two objects share if they are equal as JSON values; ``None`` for any other text."""
+def value_digest(marked_json: str) -> bytes:
+    """A hash that two texts share if they are equal as JSON values."""
+    listing, pending = [], [_load(marked_json, _exact)]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, dict):
+            listing.append(sorted(node))
+            pending.extend(map(node.get, listing[-1]))
+        elif isinstance(node, list):
+            listing.append(len(node))
+            pending.extend(node)
+        else:
+            listing.append(node)
+    return hashlib.sha256(json.dumps(listing).encode()).digest()
+
+
+def _load(text: str, number: Callable[[str], str]):
+    """The compiled scanner has a fixed greatest depth; that of the one written in Python can be raised at will."""
+    decoder = json.JSONDecoder(parse_int=number, parse_float=number)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        decoder.scan_once = py_make_scanner(decoder)
+    usual = sys.getrecursionlimit()
+    sys.setrecursionlimit(usual + len(text))
     try:
-        record = json.loads(marked_json, parse_int=_exact, parse_float=_exact, parse_constant=_refuse)
-        if not isinstance(record, dict):
-            return None
-        return hashlib.sha256(json.dumps(record, sort_keys=True).encode()).digest()
-    except (ValueError, RecursionError):
-        return None
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(usual)
 
 
 def _exact(number: str) -> str:
@@ -52,10 +75,6 @@ def _exact(number: str) -> str:
     return f"{'-' if number[0] == '-' else ''}{significant}e{scale}"
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 def _pointer_step(key: str) -> str:
     return _encodable(key).replace("~", "~0").replace("/", "~1")
 

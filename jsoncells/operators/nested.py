@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from jsoncells.functions import json_text, json_tree
 from jsoncells.functions.batched import map_values
-from jsoncells.operators.joins import salted_join
+from jsoncells.operators.joins import salted_join, semi_join
 from jsoncells.operators.records import current_fields, parse_records
 from jsoncells.operators.versions import latest
 from jsoncells.workspace import checkpoint
@@ -17,20 +17,25 @@ _LEAVES = pa.list_(pa.struct([("below", pa.string()), ("leaf", pa.string())]))
 def flatten_nested(values: DataFrame) -> DataFrame:
     """``row_key, path, json_type, value`` of every leaf of every record; paths are JSON Pointers.
 
-    Spark parses the records and handles their scalar fields. Only nested values go to Python.
+    Spark finishes scalars and flat arrays. The records that hold more are picked out a second time, and
+    only their nested members go to Python.
     """
-    members = parse_records(values).selectExpr("row_key", "explode(fields) AS (name, item)")
-    nested = F.expr(f"CASE WHEN {json_text.json_type('item')} IN ('array', 'object') THEN item END")
-    leaves = members.withColumn("leaves", map_values(json_tree.leaves, nested, _LEAVES)).selectExpr(
-        "row_key",
-        f"replace(replace({json_text.as_string('name')}, '~', '~0'), '/', '~1') AS step",
-        "inline(coalesce(leaves, array(named_struct('below', '', 'leaf', item))))",
+    is_nested = json_text.is_nested("item")
+    items = f"CASE WHEN startswith(item, '[') THEN {json_text.scalars('item')} END"
+    flat = (
+        _members(values)
+        .where(f"NOT {is_nested}")
+        .selectExpr("*", f"posexplode_outer({items}) AS (place, element)")
+        .selectExpr("row_key", "concat_ws('/', path, place) AS path", "nvl2(place, element, item) AS leaf")
+    )
+    walked = (
+        _members(values.where(json_text.has_nested_member("value")))
+        .where(is_nested)
+        .select("row_key", "path", F.inline_outer(map_values(json_tree.leaves, "item", _LEAVES)))
+        .selectExpr("row_key", "concat(path, below) AS path", "leaf")
     )
-    return leaves.selectExpr(
-        "row_key",
-        "concat('/', step, below) AS path",
-        f"{json_text.json_type('leaf')} AS json_type",
-        f"{json_text.cell_text('leaf')} AS value",
+    return flat.union(walked).selectExpr(
+        "row_key", "path", f"{json_text.json_type('leaf')} AS json_type", f"{json_text.cell_text('leaf')} AS value"
     )
 
 
@@ -38,15 +43,17 @@ def equivalent_records(column: DataFrame) -> DataFrame:
     """``row_key, keep_key, group_size`` of the rows whose current record is also another row's.
 
     Key order, spacing and the spelling of escapes and numbers make no difference at any depth.
-    ``keep_key`` is the smallest key of the group. Only digests of the records are shuffled.
+    ``keep_key`` is the smallest key of the group. Equal records have the same top-level keys and strings,
+    so a hash of those is compared first. Only records that share it are shuffled and compared in Python.
     """
-    digest = map_values(json_tree.value_digest, F.expr(json_text.mark_strings("value")), pa.binary())
-    newest = latest(column.select("row_key", "version", digest.alias("digest")), ["row_key"])
-    digests = checkpoint(newest.where("digest IS NOT NULL").drop("version"))
-    groups = digests.groupBy("digest").agg(
-        F.expr("min(row_key) AS keep_key"), F.expr("count(*) AS group_size")
+    outline = f"transform(map_entries(fields), e -> xxhash64(e.key, {json_text.as_string('e.value')}))"
+    outlined = parse_records(column).selectExpr(
+        "row_key", "version", f"CASE WHEN error IS NULL THEN xxhash64(sort_array({outline})) END AS digest"
     )
-    return salted_join(digests, groups.where("group_size > 1"), ["digest"]).drop("digest")
+    alike = checkpoint(_in_groups(latest(outlined, ["row_key"])).select("row_key", "version"))
+    texts = latest(semi_join(column, alike), ["row_key"])
+    digest = map_values(json_tree.value_digest, F.expr(json_text.mark_strings("value")), pa.binary())
+    return _in_groups(texts.select("row_key", digest.alias("digest")))
 
 
 def count_by_array_field(column: DataFrame, field: str = "tags", author_field: str = "author") -> DataFrame:
@@ -60,3 +67,16 @@ def count_by_array_field(column: DataFrame, field: str = "tags", author_field: s
         F.expr("count(*) AS n_records"), F.expr("count(DISTINCT author) AS n_authors")
     )
     return counts.selectExpr(f"{json_text.as_string('item')} AS tag", "n_records", "n_authors")
+
+
+def _members(values: DataFrame) -> DataFrame:
+    members = parse_records(values).selectExpr("row_key", "explode(fields) AS (name, item)")
+    step = f"replace(replace({json_text.as_string('name')}, '~', '~0'), '/', '~1')"
+    return members.selectExpr("row_key", f"concat('/', {step}) AS path", "item")
+
+
+def _in_groups(rows: DataFrame) -> DataFrame:
+    """The rows that share their ``digest`` with another, with ``keep_key, group_size`` in its place."""
+    rows = checkpoint(rows).where("digest IS NOT NULL")
+    groups = rows.groupBy("digest").agg(F.expr("min(row_key) AS keep_key"), F.expr("count(*) AS group_size"))
+    return salted_join(rows, groups.where("group_size > 1"), ["digest"]).drop("digest")

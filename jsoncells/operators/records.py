@@ -19,7 +19,11 @@ def parse_records(rows: DataFrame, text: str = "value") -> DataFrame:
 
     The causes are ``malformed`` and, for arrays and scalars, ``not_object``.
     """
-    return _parse(rows, text, json_text.ALL_FIELDS, fields=_last_of_each_key("_record"))
+    # A map from ``from_json`` keeps repeated keys; only records that have any pay for the sort.
+    repeats = "size(array_distinct(map_keys(_record))) < size(_record)"
+    distinct = _last_of_each_key("coalesce(_members, map_entries(_record))")
+    fields = f"if(_members IS NOT NULL OR {repeats}, {distinct}, _record)"
+    return _parse(rows, text, json_text.ALL_FIELDS, {"fields": F.expr(fields)})
 
 
 def parse_fields(rows: DataFrame, columns: Mapping[str, str], text: str = "value") -> DataFrame:
@@ -28,10 +32,8 @@ def parse_fields(rows: DataFrame, columns: Mapping[str, str], text: str = "value
     ``columns`` maps column names to field names. The other fields are checked but not decoded. A
     missing field and a null both give null.
     """
-    parsed = _parse(rows, text, json_text.some_fields(columns.values()), fields="_record")
-    fields = F.col("fields")
-    values = {column: fields[json_text.MARK + name] for column, name in columns.items()}
-    return parsed.withColumns(values).drop("fields")
+    values = {column: _field(name) for column, name in columns.items()}
+    return _parse(rows, text, json_text.some_fields(columns.values()), values)
 
 
 def string_fields(rows: DataFrame, names: Sequence[str], text: str = "value") -> DataFrame:
@@ -66,8 +68,11 @@ def extract_field(rows: DataFrame, field: str = "author", text: str = "value") -
     ``wrong_type``.
     """
     # Only the few records without a value are read again, to tell a missing field from a null one.
-    present = F.array_contains(F.json_object_keys(text), field)
-    return _judge_key(parse_fields(rows, {"key": field}, text), present)
+    listed = F.coalesce(
+        F.array_contains("_members.key", json_text.MARK + field), F.array_contains(F.json_object_keys(text), field)
+    )
+    values = {"key": _field(field), "_present": F.col("_record")[json_text.MARK + field].isNotNull() | listed}
+    return _judge_key(_parse(rows, text, json_text.some_fields([field]), values), F.col("_present")).drop("_present")
 
 
 def mark_uncountable(parsed: DataFrame, field: str = "author") -> DataFrame:
@@ -115,23 +120,32 @@ def _judge_key(rows: DataFrame, present: Column) -> DataFrame:
     return rows.withColumns({"key": F.expr(json_text.as_string("key")), "error": cause})
 
 
-def _parse(rows: DataFrame, text: str, layout: DataType, fields: str) -> DataFrame:
-    parsed = rows.withColumns(
-        {"_object": json_text.parse_object(text, layout), "_other": json_text.parse_other(text)}
-    ).selectExpr("* EXCEPT (_object)", f"{json_text.parsed_object('_object')} AS _record")
-    error = f"""CASE
-        WHEN _record IS NOT NULL THEN NULL
-        WHEN {json_text.is_other_value("_other")} THEN 'not_object'
-        ELSE 'malformed' END"""
+def _field(name: str) -> Column:
+    key = json_text.MARK + name
+    last = F.try_element_at(F.filter("_members", lambda member: member["key"] == key), F.lit(-1))
+    return F.coalesce(F.col("_record")[key], last["value"])
+
+
+def _parse(rows: DataFrame, text: str, layout: DataType, values: Mapping[str, Column]) -> DataFrame:
+    """Add ``error`` and the ``values``, which read ``_record`` or, after a second reading, ``_members``."""
+    is_other = json_text.is_other_value("_other")
+    is_valid = f"if(_record IS NOT NULL OR {is_other}, true, {json_text.is_any_value(text)}) AS _valid"
+    parsed = (
+        rows.withColumns({"_object": json_text.parse_object(text, layout), "_other": json_text.parse_other(text)})
+        .selectExpr("* EXCEPT (_object)", f"{json_text.parsed_object('_object')} AS _record")
+        .selectExpr("* EXCEPT (_other)", is_valid)
+        .selectExpr("*", f"CASE WHEN _record IS NULL AND _valid THEN {json_text.members(text)} END AS _members")
+    )
+    error = F.expr("""CASE
+        WHEN _record IS NOT NULL OR _members IS NOT NULL THEN NULL
+        WHEN _valid THEN 'not_object'
+        ELSE 'malformed' END AS error""")
     # Pushing a filter through a projection would copy the parse into it; a generator stops that.
-    outcome = f"inline_outer(array(named_struct('fields', {fields}, 'error', {error})))"
-    return parsed.selectExpr("* EXCEPT (_other, _record)", outcome)
+    outcome = F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in values.items()), error)))
+    return parsed.select(*(name for name in rows.columns if name not in values), outcome)
 
 
-def _last_of_each_key(record: str) -> str:
-    """A map from ``from_json`` keeps repeated keys; only records that have any pay for the sort."""
-    entries = f"sort_array(transform(map_entries({record}), (e, i) -> struct(e.key, i, e.value)))"
+def _last_of_each_key(members: str) -> str:
+    entries = f"sort_array(transform({members}, (e, i) -> struct(e.key, i, e.value)))"
     unless_repeated = "(e, next) -> if(e.key <=> next.key, NULL, struct(e.key, e.value))"
-    last = f"array_compact(zip_with({entries}, slice({entries}, 2, size({record})), {unless_repeated}))"
-    repeats = f"size(array_distinct(map_keys({record}))) < size({record})"
-    return f"if({repeats}, map_from_entries({last}), {record})"
+    return f"map_from_entries(array_compact(zip_with({entries}, slice({entries}, 2, {2**30}), {unless_repeated})))"
