@@ -1,131 +1,158 @@
 """Families of records with similar fields, by k-means over which keys a record has.
 
-Records with equal keys are one weighted point. A weighted sample of fixed size seeds the centres;
-Spark then refines them over all the points and labels all the records.
+Records with equal keys are one weighted point, their shape. The centres are a sparse table over all
+keys, and shapes find their nearest by a join. Seeding follows k-means|| (Bahmani et al., "Scalable
+K-Means++", 2012): a few draws over all shapes cut them into many small groups, and only the inner
+products of those groups' centres are fetched, to merge them into k. Spark then refines to convergence.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jsoncells.functions.keys import content_key
 from jsoncells.operators.counts import count_by_key
+from jsoncells.operators.joins import Salting, join_small_or_salted
 from jsoncells.workspace import checkpoint
 
-# Centres have this many coordinates at most. A rarer key is equally far from all of them.
-VOCABULARY_SIZE = 4096
-SEED_SAMPLE_SIZE = 500
-SEED_ATTEMPTS = 20
-MAX_ITERATIONS = 20
-# Refining ends when no centre moves by more than this squared distance.
-TOLERANCE = 1e-3
+SEED_DRAWS = 2
+# Each draw picks this many times k shapes, the likelier the more they add to the spread.
+OVERSAMPLING = 6
+MERGE_ATTEMPTS = 20
+# Refining ends when a step lowers the spread by less than this share of it.
+TOLERANCE = 1e-4
+
+_SHAPE = f"{content_key('to_json(fields)')} AS shape"
 
 
 @dataclass(frozen=True)
-class Families:
-    """``centres[i, j]`` is the share of the records of family ``i`` that have ``vocabulary[j]``."""
+class Centres:
+    """``shares`` has ``cluster_id, key, share``: the part of a cluster's records that have the key."""
 
-    vocabulary: list[str]
-    centres: np.ndarray
+    shares: DataFrame
+    sizes: dict[int, int]
+    squared_norms: dict[int, float]
+    spread: float
 
-    def nearest(self, fields: str) -> Column:
-        """The family of each record, given the column with its keys."""
-        vocabulary, centres = pa.array(self.vocabulary, pa.string()), self.centres
 
-        def assign(keys: pa.Array) -> pa.Array:
-            places = pc.index_in(keys.flatten(), vocabulary).fill_null(-1).to_numpy()
-            owners = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())[places >= 0]
-            overlaps = [np.bincount(owners, centre[places[places >= 0]], len(keys)) for centre in centres]
-            distances = (centres**2).sum(axis=1) - 2 * np.column_stack(overlaps)
-            return pa.array(distances.argmin(axis=1), pa.int32())
+def cluster_shapes(shaped: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
+    """From ``row_key, fields``: each record's ``cluster_id``, and each cluster's size and usual keys.
 
-        return F.arrow_udf(assign, "int")(fields)
+    A key is usual if half of the cluster's records or more have it.
+    """
+    shaped = checkpoint(shaped)
+    labels, centres = learn_families(count_by_key(shaped, "fields"), k)
+    records = shaped.selectExpr("row_key", _SHAPE)
+    labelled = join_small_or_salted(records, labels.select("shape", "cluster_id"), ["shape"])
+    usual_keys = F.expr("sort_array(collect_list(if(share >= 0.5, key, NULL))) AS usual_keys")
+    return labelled.drop("shape"), centres.shares.groupBy("cluster_id", "n_records").agg(usual_keys)
 
 
-def cluster_shapes(shaped: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
-    """From ``row_key, fields``: each record's ``cluster_id``, and each cluster's size and usual keys."""
-    shaped = checkpoint(shaped)
-    shapes = checkpoint(count_by_key(shaped, "fields"))
-    cluster = learn_families(shapes, k).nearest("fields")
-    labelled = shaped.withColumn("cluster_id", cluster).drop("fields")
-    return labelled, _describe(shapes.withColumn("cluster_id", cluster))
-
-
-def learn_families(shapes: DataFrame, k: int) -> Families:
-    """Fit up to ``k`` centres to distinct ``fields`` that stand for ``n`` records each."""
-    keys = shapes.selectExpr("explode(fields) AS key", "n").groupBy("key").agg(F.expr("sum(n) AS n"))
-    vocabulary = [key for key, _ in keys.orderBy(F.desc("n"), "key").take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return Families([], np.zeros((1, 0)))
-    families = Families(vocabulary, _seed(shapes, vocabulary, k))
-    for _ in range(MAX_ITERATIONS):
-        previous, families = families, _refine(shapes, families)
-        if ((families.centres - previous.centres) ** 2).sum(axis=1).max() <= TOLERANCE:
-            break
-    return families
-
-
-def _refine(shapes: DataFrame, families: Families) -> Families:
-    """Move each centre to the mean of the records nearest to it. The last place counts records."""
-    width = len(families.vocabulary)
-    places = shapes.sparkSession.createDataFrame(pa.table({"key": families.vocabulary, "place": range(width)}))
-    sums = (
-        shapes.withColumn("family", families.nearest("fields"))
-        .selectExpr("family", "n", "explode(array_append(fields, NULL)) AS key")
-        .join(F.broadcast(places), "key", "left")
-        .where("place IS NOT NULL OR key IS NULL")
-        .groupBy("family", F.expr(f"coalesce(place, {width}) AS place"))
-        .agg(F.expr("sum(n) AS n"))
-    )
-    totals = np.zeros((len(families.centres), width + 1))
-    for family, place, n in sums.collect():
-        totals[family, place] = n
-    sizes = totals[:, -1:]
-    return Families(families.vocabulary, np.where(sizes > 0, totals[:, :-1] / sizes.clip(1), families.centres))
-
-
-def _seed(shapes: DataFrame, vocabulary: list[str], k: int) -> np.ndarray:
-    """The best of several k-means++ runs on a sample that favours frequent and wide shapes."""
-    chance = "(pmod(xxhash64(fields), 1000003) + 1) / 1000003"
-    sample = shapes.orderBy(F.expr(f"{chance} / (n * (size(fields) + 1))")).take(SEED_SAMPLE_SIZE)
-    places = {key: place for place, key in enumerate(vocabulary)}
-    points = np.zeros((len(sample), len(vocabulary)))
-    for point, (fields, _) in zip(points, sample):
-        point[[places[key] for key in fields if key in places]] = 1
-    weights = np.array([n for _, n in sample], dtype=float)
-    attempts = (_fit_sample(points, weights, k, np.random.default_rng(seed)) for seed in range(SEED_ATTEMPTS))
-    return min(attempts, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-
-
-def _fit_sample(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centres, pull = points[:0], weights
-    while len(centres) < k and pull.any():
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * _distances(points, centres).min(axis=1)
-    for _ in range(MAX_ITERATIONS):
-        members = np.eye(len(centres))[_distances(points, centres).argmin(axis=1)].T * weights
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True).clip(1)
-        if np.array_equal(previous, centres):
-            break
-    return centres
+def learn_families(shapes: DataFrame, k: int) -> tuple[DataFrame, Centres]:
+    """Give distinct ``fields`` that stand for ``n`` records each a ``cluster_id`` below ``k``."""
+    labels = checkpoint(shapes.selectExpr(_SHAPE, "fields", "n", "0 AS cluster_id", "size(fields) + 1D AS distance"))
+    if labels.isEmpty():
+        return labels, _centres(labels)
+    by_key = Salting(_members(labels), ["key"])
+    labels = _merged(_seeded(labels, k, by_key), k)
+    centres, previous = _centres(labels), math.inf
+    while centres.spread < (1 - TOLERANCE) * previous:
+        labels = _assigned(labels, centres, by_key)
+        centres, previous = _centres(labels), centres.spread
+    return labels, centres
+
+
+def _members(shapes: DataFrame) -> DataFrame:
+    return shapes.selectExpr("shape", "explode(fields) AS key")
 
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return points.sum(axis=1, keepdims=True) - 2 * points @ centres.T + (centres**2).sum(axis=1)
+def _of_cluster(numbers: dict[int, float], kind: str) -> str:
+    listed = ", ".join(f"{kind}('{numbers.get(cluster, 0)}')" for cluster in range(max(numbers, default=0) + 1))
+    return f"array({listed})[cluster_id]"
 
 
-def _describe(labelled: DataFrame) -> DataFrame:
-    """``cluster_id, n_records, usual_keys``; a usual key is in half of the cluster's records or more."""
-    sizes = labelled.groupBy("cluster_id").agg(F.expr("sum(n) AS n_records"))
-    usual = "CASE WHEN 2 * n >= n_records THEN key END"
-    return (
-        labelled.selectExpr("cluster_id", "n", "explode_outer(fields) AS key")
+def _centres(labels: DataFrame) -> Centres:
+    """The mean of each cluster. A null key, which every shape is given, counts the records."""
+    counts = checkpoint(
+        labels.selectExpr("cluster_id", "n", "explode(array_append(fields, NULL)) AS key")
         .groupBy("cluster_id", "key")
         .agg(F.expr("sum(n) AS n"))
-        .join(F.broadcast(sizes), "cluster_id")
-        .groupBy("cluster_id", "n_records")
-        .agg(F.expr(f"sort_array(collect_list({usual})) AS usual_keys"))
     )
+    sums = (F.expr(f"sum(nvl2(key, pow(n, {power}), 0))") for power in (1, 2))
+    totals = sorted(counts.groupBy("cluster_id").agg(F.max("n"), *sums).collect())
+    sizes = {cluster: size for cluster, size, _, _ in totals}
+    shares = counts.selectExpr("* EXCEPT (n)", f"{_of_cluster(sizes, 'bigint')} AS n_records", "n / n_records AS share")
+    squared_norms = {cluster: squares / size**2 for cluster, size, _, squares in totals}
+    spread = sum(ones - squares / size for _, size, ones, squares in totals)
+    return Centres(shares, sizes, squared_norms, max(spread, 0))
+
+
+def _assigned(shapes: DataFrame, centres: Centres, by_key: Salting) -> DataFrame:
+    """Each shape with its nearest ``cluster_id`` and its squared ``distance`` from that centre.
+
+    Of the centres that share no key with a shape, only the one closest to the origin can be nearest.
+    """
+    origin = min(centres.squared_norms, key=centres.squared_norms.get)
+    excess = f"round({_of_cluster(centres.squared_norms, 'double')} - 2 * overlap, 9) AS excess"
+    nearest = (
+        by_key.join(_members(shapes), centres.shares)
+        .select("shape", "cluster_id", "share")
+        .union(shapes.selectExpr("shape", str(origin), "0D"))
+        .groupBy("shape", "cluster_id")
+        .agg(F.expr("sum(share) AS overlap"))
+        .groupBy("shape")
+        .agg(F.expr(f"min(struct({excess}, cluster_id)) AS nearest"))
+    )
+    columns = ("shape", "fields", "n", "nearest.cluster_id", "size(fields) + nearest.excess AS distance")
+    return checkpoint(shapes.join(nearest, "shape").selectExpr(*columns))
+
+
+def _seeded(shapes: DataFrame, k: int, by_key: Salting) -> DataFrame:
+    """Label every shape with the nearest of some drawn ones."""
+    seeds = []
+    for draw in range(SEED_DRAWS):
+        wait = f"-ln((pmod(xxhash64(shape, {draw}), {2**52}) + 0.5D) / {2**52}) / (n * distance)"
+        drawn = shapes.where("distance > 0").orderBy(F.expr(wait), "shape").select("shape").take(OVERSAMPLING * k)
+        if not drawn:
+            break
+        seeds += [F.lit(row.shape) for row in drawn]
+        numbered = shapes.withColumn("cluster_id", F.array_position(F.array(*seeds), F.col("shape")).cast("int") - 1)
+        shapes = _assigned(shapes, _centres(numbered.where("cluster_id >= 0")), by_key)
+    return shapes
+
+
+def _merged(labels: DataFrame, k: int) -> DataFrame:
+    """Merge the groups into k: the best of several k-means++ runs on points that lie as their centres do."""
+    centres = _centres(labels)
+    n_groups = max(centres.sizes) + 1
+    shares = centres.shares.select("key", "cluster_id", "share")
+    products = shares.join(shares.toDF("key", "other", "other_share"), "key").groupBy("cluster_id", "other")
+    gram = np.zeros((n_groups, n_groups))
+    for one, other, product in products.agg(F.expr("round(sum(share * other_share), 9)")).collect():
+        gram[one, other] = product
+    weights = np.array([centres.sizes[group] for group in range(n_groups)], float)
+    attempts = (_group_points(gram, weights, k, np.random.default_rng(seed)) for seed in range(MERGE_ATTEMPTS))
+    _, clusters = min(attempts)
+    return labels.withColumn("cluster_id", F.expr(_of_cluster(dict(enumerate(clusters)), "int")))
+
+
+def _group_points(gram: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, list[int]]:
+    """The cost and the labels of one k-means++ run. A centre is a row of weights over the points."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return (gram.diagonal()[:, None] - 2 * gram @ centres.T + (centres @ gram * centres).sum(axis=1)).clip(0)
+
+    points = np.eye(len(gram))
+    centres, pull = points[:0], weights
+    while len(centres) < k and pull.any():
+        centres = np.vstack([centres, rng.choice(points, p=pull / pull.sum())])
+        pull = weights * distances(centres).min(axis=1)
+    previous = math.inf
+    while (cost := weights @ distances(centres).min(axis=1)) < previous:
+        labels = distances(centres).argmin(axis=1)
+        members = np.eye(len(centres))[labels].T * weights
+        centres, previous = members / members.sum(axis=1, keepdims=True).clip(1), cost
+    return previous, labels.tolist()

@@ -3,6 +3,7 @@
 Every file is reduced to a few measures, and every feed to the median and quartiles of each measure,
 which odd files hardly move. A file's distance from the median is counted in the feed's own spread,
 or in the file's sampling noise where that is larger, so that short files are not flagged by chance.
+The fewer files a feed has, the more its habits are taken from those of all feeds together.
 """
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,15 @@ from jsoncells.operators.keys import LINE_KEY
 from jsoncells.operators.records import parse_records
 from jsoncells.workspace import checkpoint
 
-# A feed with fewer files has no known habits, and none of its files is flagged.
-MIN_FILES = 5
+# The habits of all feeds weigh as much as this many other files of the feed itself.
+PRIOR_FILES = 4
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # So few lines say nothing about their file.
 _STRAY_SHARE = 0.05
+_LEAST_SPREAD = 0.1
+# No feed has this name, since theirs are JSON arrays.
+_ALL_FEEDS = "'all'"
 _FILE = ("file_name", "feed", "n_files")
 _ASPECTS = ("lines", "line_bytes", "errors", "repeats", "fields")
 
@@ -29,15 +33,16 @@ def flag_unusual_files(deliveries: DataFrame, threshold: float = 4.0) -> DataFra
     """One row per file with its measures, its ``score``, and the ``reasons`` if it is ``unusual``.
 
     ``odd_field`` names the field that is most out of line, where fields are among the reasons.
-    Files of unknown source are compared with each other, and not by their fields.
+    Files of unknown source count as one more feed.
     """
     shapes = checkpoint(_shapes_per_file(deliveries))
     files = checkpoint(_with_feed_size(_summarize(shapes)))
-    measures = checkpoint(_volume_measures(files).unionByName(_field_measures(shapes, files)))
+    n_all = files.count()
+    measures = checkpoint(_volume_measures(files).unionByName(_field_measures(shapes, files, n_all)))
     reasons = ", ".join(f"CASE WHEN max(if(aspect = '{a}', z, 0)) > {threshold!r} THEN '{a}' END" for a in _ASPECTS)
     odd_field = f"max(if(aspect = 'fields' AND z > {threshold!r}, struct(z, field), NULL)).field"
     verdicts = (
-        _deviations(measures)
+        _deviations(measures, n_all)
         .groupBy("file_name")
         .agg(
             F.expr("max(z) AS score"),
@@ -90,6 +95,11 @@ def _with_feed_size(files: DataFrame) -> DataFrame:
     return salted_join(files, files.groupBy("feed").agg(F.expr("count(*) AS n_files")), ["feed"])
 
 
+def _also_in_all_feeds(rows: DataFrame, n_all: int) -> DataFrame:
+    """Each row twice: with its own feed as its ``peers``, of which there are ``n_peers``, and with all feeds."""
+    return rows.selectExpr("*", f"stack(2, feed, n_files, {_ALL_FEEDS}, {n_all}L) AS (peers, n_peers)")
+
+
 def _angle(share: str, ceiling: float = 1 - _STRAY_SHARE) -> str:
     """A scale on which a share of ``n`` lines has a variance near ``1 / n``, and stray lines don't show."""
     return f"2 * asin(sqrt(least(greatest({share}, {_STRAY_SHARE}D), {ceiling}D)))"
@@ -101,50 +111,70 @@ def _volume_measures(files: DataFrame) -> DataFrame:
         'line_bytes', ln(1 + n_bytes / n_lines), 0.1D + 0.5D / sqrt(n_lines),
         'errors', {_angle("error_rate", ceiling=1)}, 1 / sqrt(n_lines),
         'repeats', {_angle("repeat_rate", ceiling=1)}, 1 / sqrt(n_lines)) AS (aspect, level, noise)"""
-    return files.selectExpr(*_FILE, "'' AS field", measures)
+    return files.selectExpr(*_FILE, "'' AS field", "true AS seen", measures)
 
 
-def _field_measures(shapes: DataFrame, files: DataFrame) -> DataFrame:
+def _field_measures(shapes: DataFrame, files: DataFrame, n_all: int) -> DataFrame:
     """The share of a file's records that have each field, with a zero for a usual field that it lacks.
 
-    A field is usual if a quarter of the feed's files have it, so zeros at most quadruple the rows.
+    A field is usual if a quarter of the feed's files, or of all, have it, which bounds the number of zeros.
     """
-    readable = files.where("n_records > 0 AND source IS NOT NULL").selectExpr(*_FILE, "n_records")
+    readable = files.where("n_records > 0").selectExpr(*_FILE, "n_records")
     counts = checkpoint(
         shapes.selectExpr("file_name", "n", "explode(from_json(keys, 'array<string>')) AS key")
         .groupBy("file_name", "key")
         .agg(F.expr("sum(n) AS n"))
     )
     seen = salted_join(counts, readable, ["file_name"])
-    usual = count_by_key(seen, "feed", "n_files", "key").where("4 * n >= n_files")
-    zeros = salted_join(readable, usual.selectExpr("feed", "key", "0L AS n"), ["feed"])
+    usual = count_by_key(_also_in_all_feeds(seen, n_all), "peers", "n_peers", "key").where("4 * n >= n_peers")
+    zeros = salted_join(_also_in_all_feeds(readable, n_all), usual.selectExpr("peers", "key", "0L AS n"), ["peers"])
     return (
-        seen.unionByName(zeros)
+        seen.unionByName(zeros.drop("peers", "n_peers"))
         .groupBy(*_FILE, "key", "n_records")
         .agg(F.expr("sum(n) AS n"))
         .selectExpr(
             *_FILE,
             f"{json_text.as_string('key')} AS field",
             "'fields' AS aspect",
+            "n > 0 AS seen",
             f"{_angle('n / n_records')} AS level",
             "1 / sqrt(n_records) AS noise",
         )
     )
 
 
-def _deviations(measures: DataFrame) -> DataFrame:
+def _deviations(measures: DataFrame, n_all: int) -> DataFrame:
     """Add ``z``. Fewer errors or repeats than usual are no cause for alarm."""
-    measure = ["feed", "aspect", "field"]
+    excess = "if(aspect IN ('errors', 'repeats'), greatest(level - centre, 0), abs(level - centre))"
+    compared = salted_join(measures, _habits(measures, n_all), ["feed", "aspect", "field"])
+    return compared.selectExpr("file_name", "aspect", "field", f"{excess} / greatest(spread, noise) AS z")
+
+
+def _habits(measures: DataFrame, n_all: int) -> DataFrame:
+    """Each feed's ``centre`` and ``spread`` of each measure, drawn towards those of all feeds.
+
+    Where the two centres disagree the spread widens, so a feed is not flagged for being consistently different.
+    """
     # A field in under a quarter of the files has all three quartiles at zero.
-    habits = (
-        measures.groupBy(*measure, "n_files")
-        .agg(F.expr("count(*) AS n"), F.expr("percentile_approx(level, array(0.25, 0.5, 0.75), 1000) AS q"))
+    quartiles = checkpoint(
+        _also_in_all_feeds(measures, n_all)
+        .groupBy("peers", "n_peers", "aspect", "field")
+        .agg(F.expr("count_if(seen) AS n"), F.expr("percentile_approx(level, array(0.25, 0.5, 0.75), 1000) AS q"))
         .selectExpr(
-            *measure,
-            f"if(4 * n >= n_files, q[1], {_angle('0D')}) AS centre",
-            f"if(4 * n >= n_files, (q[2] - q[0]) / {_NORMAL_IQR}D, 0) AS spread",
+            "peers AS feed",
+            "aspect",
+            "field",
+            f"(n_peers - 1) / (n_peers - 1 + {PRIOR_FILES}) AS trust",
+            f"if(4 * n >= n_peers, q[1], {_angle('0D')}) AS middle",
+            f"greatest(if(4 * n >= n_peers, (q[2] - q[0]) / {_NORMAL_IQR}D, 0), {_LEAST_SPREAD}D) AS width",
         )
     )
-    excess = "if(aspect IN ('errors', 'repeats'), greatest(level - centre, 0), abs(level - centre))"
-    z = f"if(n_files >= {MIN_FILES}, {excess} / greatest(spread, noise, 0.1D), 0) AS z"
-    return salted_join(measures, habits, measure).selectExpr("file_name", "aspect", "field", z)
+    common = quartiles.where(f"feed = {_ALL_FEEDS}").selectExpr("aspect", "field", "struct(middle, width) AS common")
+    return quartiles.join(common, ["aspect", "field"]).selectExpr(
+        "feed",
+        "aspect",
+        "field",
+        "trust * middle + (1 - trust) * common.middle AS centre",
+        """hypot(pow(width, trust) * pow(common.width, 1 - trust),
+            sqrt(trust * (1 - trust)) * (middle - common.middle)) AS spread""",
+    )

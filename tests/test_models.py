@@ -128,12 +128,18 @@ def test_families_are_tight(spark, data):
     check_families(result(models.cluster_record_shapes, spark, data), data)
 
 
-def test_families_are_tight_when_most_shapes_and_keys_miss_the_seed_sample(spark, sample, monkeypatch):
-    monkeypatch.setattr(families, "SEED_SAMPLE_SIZE", 20)
-    monkeypatch.setattr(families, "VOCABULARY_SIZE", 20)
+def test_families_are_tight_when_few_shapes_are_drawn_as_seeds(spark, sample, monkeypatch, as_if_large):
+    monkeypatch.setattr(families, "OVERSAMPLING", 1)
     check_families(models.cluster_record_shapes(spark, sample.folder).collect(), sample)
 
 
+def test_families_use_all_keys(spark):
+    fields = "transform(sequence(1, 2100), n -> n || '/' || (id % 8)) AS fields"
+    labelled, _ = families.cluster_shapes(spark.range(24).selectExpr("id AS row_key", fields))
+    clusters = bf.grouped((cluster, key % 8) for key, cluster in labelled.collect())
+    assert sorted(clusters.values()) == [[shape] * 3 for shape in range(8)]
+
+
 def test_families_are_tight_when_a_few_very_wide_records_make_up_most_of_the_spread(spark, odd, tmp_path):
     texts = [json.dumps({f"{key} of {n}": 1 for key in range(2000)}) for n in range(5)]
     data = write_dataset(tmp_path, json_cells=odd.json_cells + [(pj.md5(t), "data", "json", t, 1) for t in texts])
@@ -183,7 +189,10 @@ def test_planted_files_are_flagged_for_the_right_reason(spark, tmp_path, as_if_l
         ("feed", "echo"): lines(7) * 10,
         ("feed", "dropped"): lines(70, drop="link"),
         ("feed", "added"): lines(70, x=1),
-        ("new feed", "first"): [""] * 5,
+        ("new feed", "first"): [line[:-1] for line in lines(70)],
+        ("second new feed", "blank"): [""] * 70,
+        ("third new feed", "sound"): lines(70),
+        (None, "other habits, added"): lines(900, drop="link", y=1),
     }
     rows = [
         (name, offset, line, source, datetime(2024, 3, 1))
@@ -198,4 +207,7 @@ def test_planted_files_are_flagged_for_the_right_reason(spark, tmp_path, as_if_l
         "echo": ("repeats", None),
         "dropped": ("fields", "link"),
         "added": ("fields", "x"),
+        "first": ("errors", None),
+        "blank": ("line_bytes,errors,repeats", None),
+        "other habits, added": ("fields", "y"),
     }
