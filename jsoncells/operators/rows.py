@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jsoncells.operators.counts import count_by_key
 from jsoncells.operators.flatten import LINK
 from jsoncells.operators.joins import Salting
-from jsoncells.operators.versions import current_cells, latest
+from jsoncells.operators.versions import CELL, current_cells, latest
 
 
 @dataclass(frozen=True)
@@ -70,15 +71,19 @@ def rejoin_info_link(
     )
 
 
-def pivot_wide(writes: DataFrame, min_share: float = 0.02, max_columns: int = 64) -> DataFrame:
+def pivot_wide(writes: DataFrame, min_share: float = 0.02) -> DataFrame:
     """One family's rows with a column per common field, and all other cells in the map ``rare_fields``.
 
-    A field is common if it is in at least ``min_share`` as many rows as the most frequent one. Column
-    names are made safe and distinct; each column's metadata holds its exact ``qualifier``.
+    A field is common if at least ``min_share`` of the rows now have it, so there are no more columns than
+    the cells of an average row divided by that share. Column names are made safe and distinct; each
+    column's metadata holds its exact ``qualifier``.
     """
-    reach = writes.groupBy("qualifier").agg(F.expr("approx_count_distinct(row_key) AS n"))
-    frequent = reach.orderBy(F.desc("n"), "qualifier").take(max_columns)
-    common = [name for name, n in frequent if n >= min_share * frequent[0].n]
+    if min_share <= 0:
+        raise ValueError("the share must be positive")
+    present = latest(writes.selectExpr(*CELL, "version", "value IS NOT NULL AS present"), CELL).where("present")
+    n_rows = present.selectExpr("count(DISTINCT row_key)").scalar()
+    frequent = count_by_key(present, "qualifier").where(F.col("n") >= min_share * n_rows).collect()
+    common = [name for name, _ in sorted(frequent, key=lambda field: (-field.n, field.qualifier))]
     qualifier = F.col("qualifier")
     columns = [
         _value_where(qualifier == name).alias(column, metadata={"qualifier": name})

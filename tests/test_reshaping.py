@@ -7,6 +7,7 @@ import pytest
 from jsoncells.operators import keys, rows, versions
 from jsoncells.queries import recovery, tables
 from jsoncells.sources.datasets import read_table
+from jsoncells.sources.tables import CELL_SCHEMA
 from tests.support import brute_force as bf
 from tests.support import plain_json as pj
 from tests.support.data import result, write_dataset
@@ -38,6 +39,13 @@ def test_only_common_fields_get_a_column(spark, sample):
     assert set(wide.columns) == {"row_key", "author", "id", "link", "posted", "title", "rare_fields"}
 
 
+def test_every_field_that_is_common_now_gets_a_column(spark):
+    writes = [(bytes([row]), "data", f"f{field}", "v", 1) for row in range(10) for field in range(71)]
+    writes += [(bytes([row]), "data", "f70", None, 2) for row in range(6)]
+    wide = rows.pivot_wide(spark.createDataFrame(writes, CELL_SCHEMA), min_share=0.5)
+    assert set(wide.columns) == {"row_key", *(f"f{field}" for field in range(70)), "rare_fields"}
+
+
 def test_repair_gives_back_the_fields_of_records_damaged_on_purpose(spark, tmp_path):
     record = {"id": 7, "author": "ann", "tags": ["a", "b,]"], "title": "two words"}
     text = json.dumps(record)
