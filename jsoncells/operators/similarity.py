@@ -3,7 +3,8 @@
 Comparing everyone who shares a link would be quadratic in the authors of a popular link. Prefix and
 positional filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008)
 avoid that without losing a pair: two authors need only meet at the *rarest* link that they share,
-and only if both have enough links of that popularity or more to reach the threshold.
+and only if both have enough links of that popularity or more to reach the threshold. Where two
+common links are required, authors with few links meet only at the rarest *two* that they share.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,10 +15,21 @@ from jsoncells.operators.counts import count_by_key
 from jsoncells.operators.joins import Salting, salted_join
 from jsoncells.workspace import checkpoint
 
+# Up to this many shared links, an author's pairs of links are few enough to be listed.
+FEW_LINKS = 16
+
 # Bounds are widened by this factor, so that floating-point error never excludes a candidate.
 _SLACK = 1 + 1e-9
 
 
+class _Rule:
+    """What follows from ``reach``, the most links that an author of some ``size`` can have in common."""
+
+    def __init__(self, min_similarity: float, min_common: int):
+        self.is_reached = f"(reach >= {min_common:d} AND reach >= size * {min_similarity / _SLACK!r}D)"
+        self.largest_partner = f"floor(reach * {(1 + 1 / min_similarity) * _SLACK!r}D) - size AS largest_partner"
+
+
 def similar_authors(edges: DataFrame, min_similarity: float = 0.25, min_common: int = 2) -> DataFrame:
     """``author_a, author_b, n_common, similarity`` (Jaccard) from distinct ``author, link`` pairs."""
     if not 0 < min_similarity <= 1 or min_common < 1:
@@ -28,9 +40,10 @@ def similar_authors(edges: DataFrame, min_similarity: float = 0.25, min_common:
     sizes = edges.groupBy("author").agg(F.expr("count(*) AS size"))
 
     by_author = Salting(shared, ["author"])
-    tiers = _useful_tiers(shared, sizes, min_similarity, min_common)
-    prefixes = by_author.join(shared, tiers, also_on=["popularity"])
-    candidates = _candidates(checkpoint(prefixes.selectExpr("author", "link", "size", "largest_partner")))
+    rule = _Rule(min_similarity, min_common)
+    tiers = _tiers(shared, sizes, FEW_LINKS if min_common > 1 else 0)
+    placed = by_author.join(shared, tiers.where(f"few OR {rule.is_reached}"), also_on=["popularity"])
+    candidates = _candidates(placed, rule)
 
     # A pair is verified by looking up the smaller author's links among those of the larger.
     probes = by_author.join(shared, candidates)
@@ -47,44 +60,54 @@ def similar_authors(edges: DataFrame, min_similarity: float = 0.25, min_common:
     )
 
 
-def _useful_tiers(shared: DataFrame, sizes: DataFrame, min_similarity: float, min_common: int) -> DataFrame:
-    """The popularities that the rarest common link of an author and any partner can have.
+def _tiers(shared: DataFrame, sizes: DataFrame, few_links: int) -> DataFrame:
+    """For each author and popularity, ``reach`` counts the author's links of that popularity or more.
 
-    ``reach`` counts the author's links of that popularity or more, which bounds the overlap and so
-    the size of the ``largest_partner``. The window runs over distinct popularities, of which even
-    the most prolific author has at most the square root of twice the number of edges.
+    The windows run over distinct popularities, of which even the most prolific author has at most the
+    square root of twice the number of edges.
     """
-    from_most_popular = Window.partitionBy("author").orderBy(F.desc("popularity"))
-    tiers = count_by_key(shared, "author", "popularity").withColumn("reach", F.sum("n").over(from_most_popular))
+    own = Window.partitionBy("author")
+    columns = {"reach": F.sum("n").over(own.orderBy(F.desc("popularity"))), "few": F.sum("n").over(own) <= few_links}
+    return count_by_key(shared, "author", "popularity").withColumns(columns).drop("n").join(sizes, "author")
+
+
+def _link_pairs(placed: DataFrame) -> DataFrame:
+    """A ``meeting`` for every two links of each author, in one total order, with the reach if they come first."""
     return (
-        tiers.join(sizes, "author")
-        .where(f"reach >= {min_common:d} AND reach >= size * {min_similarity / _SLACK!r}D")
-        .selectExpr(
-            "author",
-            "popularity",
-            "size",
-            f"floor(reach * {(1 + 1 / min_similarity) * _SLACK!r}D) - size AS largest_partner",
-        )
+        placed.groupBy("author", "size")
+        .agg(F.expr("sort_array(collect_list(struct(popularity, link))) AS links"))
+        .selectExpr("*", "posexplode(links) AS (place, second)")
+        .selectExpr("*", "bigint(size(links) - place + 1) AS reach", "explode(slice(links, 1, place)) AS first")
+        .selectExpr("author", "size", "reach", "xxhash64(first.link, second.link) AS meeting")
     )
 
 
-def _candidates(prefixes: DataFrame) -> DataFrame:
+def _candidates(placed: DataFrame, rule: _Rule) -> DataFrame:
     """Distinct ``author, partner, sizes`` that may be similar; the partner has at least as many links.
 
-    Sizes are banded into the join key, so authors of incompatible sizes never meet.
+    Each link has two meetings. At one, authors with many links seek anybody; at the other, those with few
+    seek those with many. Sizes are banded into the join key, so authors of incompatible sizes never meet.
     """
-    partners = prefixes.selectExpr(
-        "link",
+    singles = placed.selectExpr("*", "explode(array(false, true)) AS kind").selectExpr(
+        "author", "size", "reach", "xxhash64(link, kind) AS meeting", "few = kind AS seeks", "few AND kind AS hides"
+    )
+    meetings = checkpoint(
+        singles.union(_link_pairs(placed.where("few")).selectExpr("*", "true", "false"))
+        .where(rule.is_reached)
+        .selectExpr("* EXCEPT (reach)", rule.largest_partner)
+    )
+    partners = meetings.where("NOT hides").selectExpr(
+        "meeting",
         f"{_band('size')} AS band",
         "author AS partner",
         "size AS partner_size",
         "largest_partner AS largest_author",
     )
-    seekers = prefixes.where("largest_partner >= size").selectExpr(
+    seekers = meetings.where("seeks AND largest_partner >= size").selectExpr(
         "*", f"explode(sequence({_band('size')}, {_band('largest_partner')})) AS band"
     )
     return (
-        salted_join(partners, seekers, ["link", "band"], pairwise=True)
+        salted_join(partners, seekers, ["meeting", "band"], pairwise=True)
         .where("size < partner_size OR (size = partner_size AND author < partner)")
         .where("partner_size <= largest_partner AND size <= largest_author")
         .selectExpr("author", "partner", "size + partner_size AS sizes")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jsoncells.operators import joins
 from jsoncells.operators.counts import count_by_key
 from jsoncells.operators.records import string_fields
 
@@ -17,6 +18,9 @@ BITS_PER_KEY = 6
 # How many tasks' summaries are merged in one place.
 MERGE_FAN_IN = 1000
 
+# What one word of a filter takes when it is broadcast.
+_WORD_BYTES = 48
+
 
 def field_cardinality(cells: DataFrame) -> DataFrame:
     """Each qualifier's exact ``n_cells`` and a ``distinct_estimate`` of its values."""
@@ -106,13 +110,17 @@ def build_key_filter(rows: DataFrame) -> DataFrame:
     )
 
 
-def probe_key_filter(keys: DataFrame, key_filter: DataFrame) -> DataFrame:
-    """Add ``maybe_stored`` to distinct row keys. Where it is false, the key is certainly new."""
+def probe_key_filter(rows: DataFrame, key_filter: DataFrame) -> DataFrame:
+    """``row_key, maybe_stored`` for each distinct key, which is shuffled once. Where it is false, the key is new."""
     any_word = key_filter.selectExpr("n_words").first()
-    located = keys.selectExpr("*", _word(any_word.n_words if any_word else 1), f"{_key_bits()} AS wanted")
-    return located.join(key_filter, "word", "left").selectExpr(
-        *keys.columns, "(coalesce(bits, 0) & wanted) = wanted AS maybe_stored"
-    )
+    n_words = any_word.n_words if any_word else 1
+    located = rows.selectExpr("row_key", _word(n_words))
+    if n_words * _WORD_BYTES <= joins.BROADCAST_BYTES:
+        asked = located.distinct().join(F.broadcast(key_filter), "word", "left")
+    else:
+        by_word = located.groupBy("word").agg(F.expr("collect_set(row_key) AS row_keys"))
+        asked = by_word.join(key_filter, "word", "left").selectExpr("explode(row_keys) AS row_key", "bits")
+    return asked.selectExpr("row_key", f"({_key_bits()} & ~coalesce(bits, 0)) = 0 AS maybe_stored")
 
 
 def _sketch(text: str) -> str:

@@ -29,4 +29,4 @@ def store_key_filter(spark: SparkSession, table: str, family: str, qualifier: st
 def screen_lines(lines: DataFrame, summary: str) -> DataFrame:
     """``row_key, maybe_stored`` for each distinct line, answered from the stored filter alone."""
     key_filter = Snapshots(lines.sparkSession, summary).read()
-    return sketches.probe_key_filter(lines.selectExpr(LINE_KEY).distinct(), key_filter)
+    return sketches.probe_key_filter(lines.selectExpr(LINE_KEY), key_filter)
