@@ -11,16 +11,17 @@ from jsoncells.functions.keys import content_key
 from jsoncells.operators.flatten import LINK
 from jsoncells.operators.joins import salted_join
 from jsoncells.operators.records import mark_unflattenable, parse_records
-from jsoncells.operators.versions import CELL, current_cells
+from jsoncells.operators.versions import CELL, current_cells, latest
 from jsoncells.workspace import checkpoint
 
 
 def column_storage_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: cells, versions, and the bytes of current and of outdated values."""
+    """Per table and column: cells, versions, and the bytes of current and of outdated values.
+
+    A removed cell is no cell, though its versions, the removal included, still take up room.
+    """
     sized = (
-        writes.selectExpr(*CELL, "version", "coalesce(octet_length(value), 0) AS size").withColumn(
-            "table_name", F.lit(name)
-        )
+        writes.selectExpr(*CELL, "version", "octet_length(value) AS size").withColumn("table_name", F.lit(name))
         for name, writes in tables.items()
     )
     cells = (
@@ -30,10 +31,10 @@ def column_storage_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.expr("count(*) AS n"), F.expr("max_by(size, version) AS newest"), F.expr("sum(size) AS total"))
     )
     return cells.groupBy("table_name", "family", "qualifier").agg(
-        F.expr("count(*) AS n_cells"),
+        F.expr("count(newest) AS n_cells"),
         F.expr("sum(n) AS n_versions"),
-        F.expr("sum(newest) AS current_bytes"),
-        F.expr("sum(total - newest) AS outdated_bytes"),
+        F.expr("sum(coalesce(newest, 0)) AS current_bytes"),
+        F.expr("sum(coalesce(total - newest, total, 0)) AS outdated_bytes"),
         F.expr("max(n) AS max_versions"),
     )
 
@@ -95,11 +96,11 @@ def reconcile_flat_table(values: DataFrame, stored: DataFrame) -> DataFrame:
 
 def audit_routed_tables(info: DataFrame, link: DataFrame, link_field: str = LINK) -> DataFrame:
     """``row_key, problem, n_cells`` for rows that reached only one table or left cells in the wrong one."""
-    placed = info.selectExpr("row_key", "qualifier", "false AS in_link").unionByName(
-        link.selectExpr("row_key", "qualifier", "true AS in_link")
-    )
+    columns = ("row_key", "qualifier", "version", "value IS NOT NULL AS present")
+    placed = info.selectExpr(*columns, "false AS in_link").unionByName(link.selectExpr(*columns, "true AS in_link"))
     tallies = (
-        placed.distinct()
+        latest(placed, ["row_key", "qualifier", "in_link"])
+        .where("present")
         .withColumn("is_link", F.col("qualifier") == link_field)
         .groupBy("row_key")
         .agg(

@@ -33,14 +33,14 @@ def drop_equivalent_records(spark: SparkSession, table: str, family: str, qualif
 def move_misrouted_cells(spark: SparkSession, info: str, link: str, family: str, link_field: str = LINK) -> None:
     """Move each cell that lies in the wrong one of two routed tables into the right one.
 
-    If that table has the cell at the same or a higher version, the stray is only removed. It is
-    copied before it is removed, so a stop in between loses nothing.
+    If that table has written or removed the cell at the same or a higher version, the stray is only
+    removed. It is copied before it is removed, so a stop in between loses nothing.
     """
     is_link = F.col("qualifier") == link_field
     for wrong, right, misrouted in ((info, link, is_link), (link, info, ~is_link)):
         source, target = cell_table(spark, wrong), cell_table(spark, right)
         strays = checkpoint(source.resolve(versions.in_family(source.writes(), family).where(misrouted)))
-        settled = target.resolve(versions.in_family(target.writes(), family).where(misrouted))
+        settled = versions.latest(versions.in_family(target.writes(), family).where(misrouted), versions.CELL)
         rivals = settled.selectExpr(*versions.CELL, "version AS rival_version")
         compared = strays.join(rivals, list(versions.CELL), "left")
         target.upsert(compared.where("rival_version IS NULL OR rival_version < version"))
