@@ -12,19 +12,22 @@ INFO = "info"
 LINK = "link"
 
 
-def flatten_fields(parsed: DataFrame, family: str, *keep: str) -> DataFrame:
-    """One cell of ``family`` per top-level field, under the record's row key.
+def flatten_fields(parsed: DataFrame, family: str, *keep: str, without: str | None = None) -> DataFrame:
+    """One cell of ``family`` per top-level field, except that named ``without``, under the record's row key.
 
     The columns named in ``keep`` are repeated on each cell.
     """
     members = parsed.selectExpr("row_key", *keep, "explode(fields) AS (name, item)")
-    return members.withColumn("family", F.lit(family)).selectExpr(
-        "row_key",
-        "family",
-        f"{json_text.as_string('name')} AS qualifier",
-        f"{json_text.cell_text('item')} AS value",
-        *keep,
-    )
+    if without is not None:
+        members = members.where(F.col("name") != json_text.MARK + without)
+    return _cells(members, family, *keep)
+
+
+def flatten_field(parsed: DataFrame, family: str, field: str) -> DataFrame:
+    """The cells of ``flatten_fields`` for one field, which is looked up without passing over the others."""
+    name = json_text.MARK + field
+    members = parsed.select("row_key", F.lit(name).alias("name"), F.col("fields")[name].alias("item"))
+    return _cells(members.where("item IS NOT NULL"), family)
 
 
 def route_cells(cells: DataFrame, routes: Mapping[str, str], default: str = INFO) -> DataFrame:
@@ -52,5 +55,15 @@ def only_lacks_link(link_field: str = LINK) -> Column:
     return F.expr("error = 'missing_route'") & ~_has_field(link_field)
 
 
+def _cells(members: DataFrame, family: str, *keep: str) -> DataFrame:
+    return members.withColumn("family", F.lit(family)).selectExpr(
+        "row_key",
+        "family",
+        f"{json_text.as_string('name')} AS qualifier",
+        f"{json_text.cell_text('item')} AS value",
+        *keep,
+    )
+
+
 def _has_field(name: str) -> Column:
     return F.map_contains_key("fields", json_text.MARK + name)

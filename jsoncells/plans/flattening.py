@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jsoncells.operators import flatten, records, versions
 from jsoncells.operators.counts import job_counters
-from jsoncells.plans.outcome import RecordCounters, account_for
+from jsoncells.plans.outcome import RecordCounters, deliver
 from jsoncells.sources import filesystem
 from jsoncells.sources.snapshots import Snapshots
 from jsoncells.sources.tables import CellTable, RoutedTables, cell_table, next_version
@@ -35,10 +35,12 @@ def flatten_table(
     ``target`` may be the source table: the cells are written last and are not flattened in turn.
     """
     source, cells = cell_table(spark, table), cell_table(spark, target)
-    with cached(judge_for_flattening(source.scan(family, qualifier))) as judged:
-        counters = account_for("flatten", judged, rejects, _cells_of(_is_valid()))
-        cells.upsert(flatten.flatten_fields(records.valid_rows(judged), family))
-    return counters
+
+    def write(rows: DataFrame) -> None:
+        cells.upsert(flatten.flatten_fields(records.valid_rows(rows), family))
+
+    judged = judge_for_flattening(cells.lay_out(source.scan(family, qualifier)))
+    return deliver("flatten", judged, rejects, _cells_of(_is_valid()), [write])
 
 
 def flatten_and_route(
@@ -59,21 +61,25 @@ def flatten_and_route(
     """
     source = cell_table(spark, table)
     column = source.column(family, qualifier)
-    targets = {flatten.INFO: cell_table(spark, info), flatten.LINK: cell_table(spark, link)}
-    version = next_version(*targets.values())
-    if filesystem.qualified(spark, source.path) == filesystem.qualified(spark, targets[flatten.INFO].path):
+    info_table, link_table = cell_table(spark, info), cell_table(spark, link)
+    version = next_version(info_table, link_table)
+    if filesystem.qualified(spark, source.path) == filesystem.qualified(spark, info_table.path):
         # The second write must not see what the first one added to the source.
         column = versions.up_to(column, version - 1)
-    judged = records.mark_unflattenable(records.parse_records(versions.current_values(column)))
+    judged = records.mark_unflattenable(records.parse_records(info_table.lay_out(versions.current_values(column))))
     is_written = _is_valid()
     if require_all_routes:
         judged = flatten.mark_missing_route(judged, link_field)
         is_written |= flatten.only_lacks_link(link_field)
-    with cached(records.keep_text_of_rejects(judged).drop("version")) as judged:
-        counters = account_for("route", judged, rejects, _cells_of(is_written))
-        cells = flatten.flatten_fields(judged.where(is_written), family)
-        write_routes(flatten.route_cells(cells, {link_field: flatten.LINK}), targets, version)
-    return counters
+
+    def write_info(rows: DataFrame) -> None:
+        info_table.upsert(flatten.flatten_fields(rows.where(is_written), family, without=link_field), version)
+
+    def write_link(rows: DataFrame) -> None:
+        link_table.upsert(flatten.flatten_field(rows.where(is_written), family, link_field), version)
+
+    judged = records.keep_text_of_rejects(judged).drop("version")
+    return deliver("route", judged, rejects, _cells_of(is_written), [write_info, write_link])
 
 
 def write_routes(routed: DataFrame, targets: Mapping[str, CellTable], version: int | None = None) -> None:
@@ -97,11 +103,13 @@ def route_by_rules(
     default_route: str = flatten.INFO,
 ) -> RecordCounters:
     """Flatten into one table per route under the folder ``targets``, by rules of ``qualifier, route``."""
-    with cached(judge_for_flattening(cell_table(spark, table).scan(family, qualifier))) as judged:
-        counters = account_for("route by rules", judged, rejects, _cells_of(_is_valid()))
-        cells = flatten.flatten_fields(records.valid_rows(judged), family)
+
+    def write(rows: DataFrame) -> None:
+        cells = flatten.flatten_fields(records.valid_rows(rows), family)
         RoutedTables(spark, targets).upsert(flatten.route_by_rules(cells, rules, default_route))
-    return counters
+
+    judged = judge_for_flattening(cell_table(spark, table).scan(family, qualifier))
+    return deliver("route by rules", judged, rejects, _cells_of(_is_valid()), [write])
 
 
 def list_rejects(

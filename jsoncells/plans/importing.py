@@ -28,7 +28,9 @@ def import_files(spark: SparkSession, path: str, table: str, family: str, qualif
     return import_lines(read_lines(spark, path), table, family, qualifier)
 
 
-def import_lines(lines: DataFrame, table: str, family: str, qualifier: str, only_new: bool = False) -> ImportCounters:
+def import_lines(
+    lines: DataFrame, table: str, family: str, qualifier: str, only_new: bool = False, version: int | None = None
+) -> ImportCounters:
     """Store each distinct ``line``, unparsed, in one column of a table under the hash of its text.
 
     Repeated and already stored lines collapse, so importing twice equals importing once. A line that
@@ -46,7 +48,7 @@ def import_lines(lines: DataFrame, table: str, family: str, qualifier: str, only
     observed = target.lay_out(distinct).observe(
         seen, F.expr("coalesce(sum(n_lines), 0) AS n_lines"), F.expr("count_if(wanted) AS n_written")
     )
-    target.upsert(into_column(observed.where("wanted"), family, qualifier))
+    target.upsert(into_column(observed.where("wanted"), family, qualifier), version)
     counters = ImportCounters(**seen.get)
     log.info("import: %s", counters)
     return counters

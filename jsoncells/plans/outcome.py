@@ -1,14 +1,17 @@
 """What a job reports besides its output: counters, and the rows it rejected."""
 
 import logging
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jsoncells.operators.counts import counter_columns
 from jsoncells.operators.records import rejected_rows
 from jsoncells.sources.snapshots import Snapshots
+from jsoncells.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -44,3 +47,26 @@ def account_for(job: str, judged: DataFrame, rejects: str | None, written: Colum
         Snapshots(judged.sparkSession, rejects).publish(rejected_rows(judged))
     log.info("%s: %s", job, counters)
     return counters
+
+
+def deliver(
+    job: str, judged: DataFrame, rejects: str | None, written: Column, writers: Sequence[Callable[[DataFrame], None]]
+) -> RecordCounters:
+    """As ``account_for``, and hand the judged rows to each writer in turn, without a pass just for counting.
+
+    The counters are observed on the first write, and the rows are cached only if there is a second. No
+    shuffle should follow ``judged``: only in the stage that writes does Spark count a retried task once.
+    """
+    if rejects:
+        writers = [lambda rows: Snapshots(judged.sparkSession, rejects).publish(rejected_rows(rows)), *writers]
+    elif len(writers) > 1:
+        # Only of a filled cache does Spark know that it is laid out as a bucketed table needs it.
+        writers = [lambda rows: rows.write.format("noop").mode("append").save(), *writers]
+    seen = Observation()
+    with cached(judged) if len(writers) > 1 else nullcontext():
+        writers[0](judged.observe(seen, *counter_columns(), F.coalesce(written, F.lit(0)).alias("n_written")))
+        for write in writers[1:]:
+            write(judged)
+    counters = RecordCounters(**seen.get)
+    log.info("%s: %s", job, counters)
+    return counters
