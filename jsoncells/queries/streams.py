@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jsoncells.operators.joins import heavy_keys
+from jsoncells.operators.versions import column_writes
 from jsoncells.queries.common import FAMILY, RECORD_COLUMN, read_back, read_back_routes, readable
 from jsoncells.sources.datasets import read_table
 from jsoncells.streaming import counters, ingest, pairing, sessions
@@ -87,11 +89,10 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rejoin_info_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each author write with the link writes that follow within a minute, or with nulls."""
     table, progress = _folders(spark, "pairs", "progress")
-    backfill(
-        lambda info, link: pairing.stream_pairs(info, link, FAMILY, table, progress),
-        read_table(spark, data_dir, "info_cells"),
-        read_table(spark, data_dir, "link_cells"),
-    )
+    tables = [read_table(spark, data_dir, name) for name in ("info_cells", "link_cells")]
+    paired = column_writes(tables[0], FAMILY, "author").union(column_writes(tables[1], FAMILY, "link"))
+    busy = heavy_keys(paired, ["row_key"], pairwise=True)
+    backfill(lambda info, link: pairing.stream_pairs(info, link, FAMILY, table, progress, busy_rows=busy), *tables)
     return readable(pairing.paired_writes(spark, table))
 
 

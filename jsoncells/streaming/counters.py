@@ -1,18 +1,24 @@
 """Counts that are brought up to date after every batch. Only the changed counts are written."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from jsoncells.functions import json_text
+from jsoncells.functions.batched import shipped
 from jsoncells.functions.text import hour_start, utc_time
 from jsoncells.operators import records
-from jsoncells.operators.counts import count_by_key, gains_and_losses
+from jsoncells.operators.counts import count_by_key
 from jsoncells.operators.keys import LINE_KEY
 from jsoncells.operators.versions import column_writes
 from jsoncells.sources.tables import KeyedTable
-from jsoncells.streaming.runtime import first_arrivals, start, stored_before
-from jsoncells.workspace import cached
+from jsoncells.streaming.runtime import first_arrivals, start
 
 _CAUSES = ("malformed", "not_object", "empty_object", "null_value")
 
@@ -68,27 +74,20 @@ def stream_count_by_field(
 ) -> StreamingQuery:
     """Keep ``field_counts`` current from cell writes that may come in any order.
 
-    To take a count back, the job must know what each row counted for. It notes that in a narrow
-    ledger beside its progress, which a batch scans but, unless the batch is huge, does not shuffle.
+    To take a count back, the job must know what each row counted for. That is its keyed state, which
+    sends a gain and a loss into a running sum whenever a newer write changes it.
     """
     parsed = records.parse_fields(column_writes(writes, family, qualifier), {"key": field})
-    keys = parsed.selectExpr("row_key", f"{json_text.as_string('key')} AS key", "version AS written_at")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        ledger, counts = _ledger(batch.sparkSession, progress), field_counts(batch.sparkSession, table)
-        with cached(ledger.resolve(batch)) as arrived:
-            known = stored_before(ledger, batch_id, arrived, ["row_key"])
-            moves = (
-                arrived.withColumnRenamed("key", "new_key")
-                .join(known.selectExpr("row_key", "key AS old_key", "written_at AS known_at"), "row_key", "left")
-                .where("known_at IS NULL OR known_at < written_at")
-            )
-            with cached(gains_and_losses(moves)) as changes:
-                updated = changes.join(stored_before(counts, batch_id, changes, ["key"]), "key", "left")
-                counts.upsert(updated.selectExpr("key", "coalesce(n, 0) + n_gained - n_lost AS n"), batch_id)
-            ledger.upsert(arrived, batch_id)
-
-    return start(keys, store, progress, interval)
+    counts = (
+        parsed.selectExpr("hex(row_key) AS row", f"{json_text.as_string('key')} AS key", "version")
+        .mapInArrow(shipped(_newest_per_batch), "row string, key string, version long")
+        .groupBy("row")
+        .applyInPandasWithState(_recount, "key string, change long", "key string, version long", "append", "NoTimeout")
+        .where("key IS NOT NULL")
+        .groupBy("key")
+        .agg(F.expr("sum(change) AS n"))
+    )
+    return start(counts, field_counts(writes.sparkSession, table).upsert, progress, interval, "update")
 
 
 def field_counts(spark: SparkSession, path: str) -> KeyedTable:
@@ -96,6 +95,18 @@ def field_counts(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "key string, n bigint, version bigint", ["key"], present="n > 0")
 
 
-def _ledger(spark: SparkSession, progress: str) -> KeyedTable:
-    schema = "row_key binary, key string, written_at bigint, version bigint"
-    return KeyedTable(spark, f"{progress}/ledger", schema, ["row_key"], order=["written_at"])
+def _newest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with very many writes sends only a few to the task that holds its state."""
+    for batch in batches:
+        newest_first = batch.sort_by([("version", "descending")])
+        yield newest_first.take(pc.index_in(pc.unique(batch["row"]), newest_first["row"]))
+
+
+def _recount(_: tuple, writes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known = [tuple(state.get)] if state.exists else []
+    arrived = [write for some in writes for write in zip(some["key"].tolist(), some["version"].tolist())]
+    newest = max(known + arrived, key=lambda write: write[1])
+    state.update(newest)
+    old_key = known[0][0] if known else None
+    if newest[0] != old_key:
+        yield pd.DataFrame({"key": [old_key, newest[0]], "change": [-1, 1]})

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jsoncells.operators import flatten
-from jsoncells.operators.keys import dedup_by_content, into_column
+from jsoncells.operators.keys import dedup_by_content
 from jsoncells.operators.puts import PUT_ORDER, invalid_puts, winning_puts
 from jsoncells.operators.records import rejected_rows, valid_rows
 from jsoncells.operators.versions import CELL, check_column
-from jsoncells.plans.flattening import judge_for_flattening, write_routes
+from jsoncells.plans.flattening import judge_for_flattening
+from jsoncells.plans.importing import import_lines
 from jsoncells.sources.datasets import SCHEMAS
 from jsoncells.sources.tables import CellTable, KeyedTable, cell_table, next_version
 from jsoncells.streaming.runtime import start
@@ -27,13 +28,12 @@ def stream_import(
 ) -> StreamingQuery:
     """Store arriving lines under the hash of their text, one cell per distinct line."""
     check_column(family, qualifier)
-    target = cell_table(lines.sparkSession, table)
     tally = _line_tally(lines.sparkSession, progress)
-    versions = _rising_versions(target)
+    versions = _rising_versions(cell_table(lines.sparkSession, table))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(into_column(dedup_by_content(batch), family, qualifier), next(versions))
-        tally.upsert(batch.selectExpr(f"{batch_id}L AS batch_id", "count(*) AS n_lines"), batch_id)
+        read = import_lines(batch, table, family, qualifier, version=next(versions))
+        tally.upsert(batch.sparkSession.sql(f"SELECT {batch_id}L AS batch_id, {read.n_lines}L AS n_lines"), batch_id)
 
     return start(lines.selectExpr("line"), store, progress, interval)
 
@@ -56,14 +56,15 @@ def stream_flatten_and_route(
     """Key and flatten arriving lines into the info and link tables; see ``rejected_lines`` for the rest."""
     check_column(family, link_field)
     spark = lines.sparkSession
-    targets = {flatten.INFO: cell_table(spark, info), flatten.LINK: cell_table(spark, link)}
-    versions = _rising_versions(*targets.values())
+    info_table, link_table = cell_table(spark, info), cell_table(spark, link)
+    versions = _rising_versions(info_table, link_table)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(judge_for_flattening(dedup_by_content(batch))) as judged:
             rejected_lines(spark, rejects).upsert(rejected_rows(judged), batch_id)
-            cells = flatten.flatten_fields(valid_rows(judged), family)
-            write_routes(flatten.route_cells(cells, {link_field: flatten.LINK}), targets, next(versions))
+            version = next(versions)
+            info_table.upsert(flatten.flatten_fields(valid_rows(judged), family, without=link_field), version)
+            link_table.upsert(flatten.flatten_field(valid_rows(judged), family, link_field), version)
 
     return start(lines.selectExpr("line"), store, progress, interval)
 

@@ -1,14 +1,18 @@
 """Pairing the writes to the info and link tables as they happen."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jsoncells.operators.versions import column_writes
+from jsoncells.sources import filesystem
+from jsoncells.sources.snapshots import Snapshots
 from jsoncells.sources.tables import KeyedTable
-from jsoncells.streaming.runtime import first_arrivals, start
+from jsoncells.streaming.runtime import start
 
 _AUTHOR_WRITE = ["row_key", "info_version"]
-_LINK_WRITE = ["row_key", "link_version"]
 
 
 def stream_pairs(
@@ -19,24 +23,37 @@ def stream_pairs(
     progress: str,
     interval: str | None = None,
     within: int = 60_000_000,
+    busy_rows: Mapping[int, int] | None = None,
 ) -> StreamingQuery:
     """Match each author write with the link writes of its row that follow ``within`` microseconds.
 
-    An outer join of streams would need a deadline. Instead every author write is stored unmatched at
-    once and its pairs whenever they turn up; ``paired_writes`` reads the two together. The join key
-    includes a time slot, so the writes of a busy row are spread out and only neighbours meet.
+    An outer join of streams would need a deadline. Instead the distinct writes of a row in a slot of time
+    are one entry of state, whose pairs and unmatched author writes are stored whenever a batch adds to it;
+    ``paired_writes`` reads them together. The slots of ``busy_rows``, as ``heavy_keys`` measures them, are
+    spread over a grid of entries. That choice shapes the state, so the one made at the first start stays.
     """
-    authors = column_writes(info, family, "author").toDF("row_key", "author", "info_version")
-    links = column_writes(link, family, "link").toDF("row_key", "link", "link_version")
-    width = 4 * within
-    slots = f"array(info_version div {width:d}, try_add(info_version, {within:d}) div {width:d})"
-    waiting = first_arrivals(authors, _AUTHOR_WRITE).selectExpr("*", f"explode(array_distinct({slots})) AS slot")
-    following = first_arrivals(links, _LINK_WRITE).selectExpr("*", f"link_version div {width:d} AS slot")
-    pairs = waiting.join(following, ["row_key", "slot"]).where(
-        f"try_subtract(link_version, info_version) BETWEEN 0 AND {within:d}"
+    side, width = _grid_side(info.sparkSession, progress, busy_rows), 4 * within
+    own, every = f"array(pmod(xxhash64(version), {side}))", f"sequence(0L, {side} - 1)"
+
+    def placed(writes: DataFrame, name: str, slots: str, across: str, down: str) -> DataFrame:
+        places = {"slot": slots, "across": across, "down": down}
+        rows = column_writes(writes, family, name).withColumn(name, F.struct("version", "value"))
+        for place, choices in places.items():
+            rows = rows.withColumn(place, F.explode(F.expr(choices)))
+        return rows.select("row_key", *places, name)
+
+    reached = f"array_distinct(array(version div {width:d}, try_subtract(version, {within:d}) div {width:d}))"
+    follows = f"link -> try_subtract(link.version, info_version) BETWEEN 0 AND {within:d}"
+    pairs = (
+        placed(info, "author", f"array(version div {width:d})", own, every)
+        .unionByName(placed(link, "link", reached, every, own), allowMissingColumns=True)
+        .groupBy("row_key", "slot", "across", "down")
+        .agg(F.expr("collect_set(author) AS authors"), F.expr("collect_set(link) AS links"))
+        .selectExpr("row_key", "links", "inline(authors) AS (info_version, author)")
+        .selectExpr("*", f"inline_outer(filter(links, {follows})) AS (link_version, link)")
+        .drop("links")
     )
-    target = _pair_table(info.sparkSession, table)
-    return start(pairs.unionByName(authors, allowMissingColumns=True), target.upsert, progress, interval)
+    return start(pairs, _pair_table(info.sparkSession, table).upsert, progress, interval, "update")
 
 
 def paired_writes(spark: SparkSession, table: str) -> DataFrame:
@@ -47,6 +64,16 @@ def paired_writes(spark: SparkSession, table: str) -> DataFrame:
     return pairs.unionByName(stored.where("link_version IS NULL").join(matched, _AUTHOR_WRITE, "left_anti"))
 
 
+def _grid_side(spark: SparkSession, progress: str, busy_rows: Mapping[int, int] | None) -> str:
+    chosen = Snapshots(spark, f"{progress}/busy_rows")
+    if busy_rows and not filesystem.names_in(spark, f"{progress}/offsets"):
+        chosen.publish(spark.createDataFrame(busy_rows.items(), "key_hash long, n_tasks long").coalesce(1))
+    if chosen.number() is None:
+        return "1"
+    tasks = ", ".join(f"{key_hash}L, {n_tasks}" for key_hash, n_tasks in chosen.read().collect())
+    return f"ceil(sqrt(coalesce(map({tasks})[xxhash64(row_key)], 1)))"
+
+
 def _pair_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "row_key binary, info_version bigint, author string, link_version bigint, link string, version bigint"
     return KeyedTable(spark, path, schema, [*_AUTHOR_WRITE, "link_version"])

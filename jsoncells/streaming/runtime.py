@@ -1,20 +1,18 @@
 """What the streaming jobs share: their sources, how they start, and how they drop repeats.
 
-No job uses a watermark, since none may drop a row for being late. State that grows with the data
-is therefore kept to keys and lives in RocksDB or in tables, never on the heap. A job's
-``progress`` folder and its output tables belong together: start both anew, or neither.
+No job uses a watermark, since none may drop a row for being late. State therefore grows with the
+data. It lives in RocksDB, never on the heap, and a batch fetches only the keys that it holds. A
+job's ``progress`` folder and its output tables belong together: start both anew, or neither.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from jsoncells.functions.batched import shipped
-from jsoncells.operators.joins import prefilter
-from jsoncells.sources.tables import KeyedTable
 from jsoncells.sources.text_files import DECODED_LINE, TEXT_OPTIONS
 from jsoncells.workspace import session_defaults
 
@@ -72,18 +70,6 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(shipped(_distinct_per_batch), rows.schema).dropDuplicates(list(key))
 
 
-def stored_before(
-    table: KeyedTable, batch_id: int, wanted: DataFrame, on: Sequence[str], relevant: Column | str = "true"
-) -> DataFrame:
-    """The state that earlier batches left in a table, for the ``wanted`` keys and perhaps others.
-
-    Whatever an interrupted attempt at this batch wrote is left out, so a retry computes the same.
-    ``relevant`` narrows the scan; once it holds for a write, it must for all later ones of that key.
-    """
-    earlier = table.writes(missing_ok=True).where(f"version < {batch_id:d}").where(relevant)
-    return table.resolve(prefilter(earlier, wanted, on) if batch_id else earlier)
-
-
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)

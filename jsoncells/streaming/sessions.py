@@ -1,20 +1,31 @@
 """Bursts of posting per author, kept current as records arrive.
 
 Spark's own session windows would either drop late records or rewrite every session in every batch.
-Here a batch is merged with those stored sessions of its authors that are recent enough to touch it,
-and only the differences are written.
+Here the calendar is cut into periods, and the sessions of one author in one period are one entry of
+keyed state. A batch fetches only the entries that its records fall into, however late they are, and
+writes only the sessions that changed. The rare session that crosses periods is stored in parts.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
+from jsoncells.functions.batched import shipped
 from jsoncells.sources.tables import KeyedTable
 from jsoncells.streaming.counters import new_posts
-from jsoncells.streaming.runtime import start, stored_before
-from jsoncells.workspace import cached
+from jsoncells.streaming.runtime import start
+
+# A period is this many gaps long, and so holds at most this many sessions of an author.
+GAPS_PER_PERIOD = 1024
 
-_SESSION = ("author", "started_at", "ended_at", "n")
+_ORIGIN = "timestamp_ntz'0001-01-01'"
+_STRETCH = "first long, last long, n long"
 
 
 def stream_sessions(
@@ -22,50 +33,75 @@ def stream_sessions(
 ) -> StreamingQuery:
     """Keep ``author_sessions`` current. A pause of more than ``gap_seconds`` ends a session."""
 
-    def store(posts: DataFrame, batch_id: int) -> None:
-        sessions = author_sessions(posts.sparkSession, table)
-        with cached(_bursts(posts, gap_seconds)) as bursts:
-            horizon = bursts.selectExpr(f"min(started_at) - INTERVAL {gap_seconds:d} SECONDS").scalar()
-            stored = stored_before(sessions, batch_id, bursts, ["author"], F.col("ended_at") >= horizon)
-            sessions.upsert(_changed_sessions(stored, bursts, gap_seconds), batch_id)
+    def update(key: tuple, bursts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3)
+        fresh = [np.column_stack([some["first"], some["last"], some["n"]]) for some in bursts]
+        sessions = _merged(np.vstack([known, *fresh]), gap_seconds)
+        state.update((sessions.tobytes(),))
+        yield pd.DataFrame({"author": key[0], **dict(zip(("first", "last", "n"), _changes(known, sessions).T))})
 
-    return start(new_posts(lines), store, progress, interval)
+    changes = (
+        new_posts(lines)
+        .selectExpr("author", f"bigint(posted - {_ORIGIN}) AS second", f"second div {gap_seconds:d} AS slot")
+        .mapInArrow(shipped(_bursts), f"author string, slot long, {_STRETCH}")
+        .withColumn("period", F.expr(f"slot div {GAPS_PER_PERIOD}"))
+        .groupBy("author", "period")
+        .applyInPandasWithState(update, f"author string, {_STRETCH}", "sessions binary", "append", "NoTimeout")
+        .selectExpr(
+            "author",
+            f"timestampadd(SECOND, first, {_ORIGIN}) AS started_at",
+            f"timestampadd(SECOND, last, {_ORIGIN}) AS ended_at",
+            "n",
+            f"{gap_seconds:d} AS gap_seconds",
+        )
+    )
+    return start(changes, author_sessions(lines.sparkSession, table).upsert, progress, interval)
 
 
 def author_sessions(spark: SparkSession, path: str) -> KeyedTable:
     """Sessions by author and start. One that another has absorbed is removed by a count of zero."""
-    schema = "author string, started_at timestamp_ntz, ended_at timestamp_ntz, n bigint, version bigint"
-    return KeyedTable(spark, path, schema, ["author", "started_at"], present="n > 0")
+    schema = "author string, started_at timestamp_ntz, ended_at timestamp_ntz, n long, gap_seconds int, version long"
+    return _SessionTable(spark, path, schema, ["author", "started_at"], present="n > 0")
 
 
-def _bursts(posts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Posts within one gap-long slot of the clock always share a session, so they are summed up first.
+class _SessionTable(KeyedTable):
+    def resolve(self, writes: DataFrame) -> DataFrame:
+        """The stored sessions, with the parts of those that cross periods put together."""
+        in_order = Window.partitionBy("author").orderBy("started_at")
+        return (
+            super()
+            .resolve(writes)
+            .withColumn("pause", (F.col("started_at") - F.lag("ended_at").over(in_order)).cast("long"))
+            .withColumn("session", F.count_if(F.expr("pause > gap_seconds")).over(in_order))
+            .groupBy("author", "session")
+            .agg(
+                F.expr("min(started_at) AS started_at"),
+                F.expr("max(ended_at) AS ended_at"),
+                F.expr("sum(n) AS n"),
+                F.expr("max(version) AS version"),
+            )
+            .drop("session")
+        )
 
-    What is left of an author is bounded by the calendar, not by how much the author posts.
-    """
-    slot = F.expr(f"bigint(posted - timestamp_ntz'0001-01-01') div {gap_seconds:d} AS slot")
-    return posts.groupBy("author", slot).agg(
-        F.expr("min(posted) AS started_at"), F.expr("max(posted) AS ended_at"), F.expr("count(*) AS n")
-    )
 
+def _bursts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Posts within one gap-long slot of the clock always share a session, so they are summed before the shuffle."""
+    for batch in batches:
+        slots = pa.table(batch).group_by(["author", "slot"], use_threads=False)
+        bursts = slots.aggregate([("second", "min"), ("second", "max"), ("second", "count")])
+        names = {"second_min": "first", "second_max": "last", "second_count": "n"}
+        yield from bursts.rename_columns(names).to_batches()
 
-def _changed_sessions(stored: DataFrame, bursts: DataFrame, gap_seconds: int) -> DataFrame:
-    pieces = stored.selectExpr(*_SESSION, "false AS fresh").unionByName(bursts.selectExpr(*_SESSION, "true AS fresh"))
-    in_order = Window.partitionBy("author").orderBy("started_at", "fresh")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = f"reached IS NULL OR started_at > reached + INTERVAL {gap_seconds:d} SECONDS AS opens"
-    session = Window.partitionBy("author", "session")
-    return (
-        pieces.withColumn("reached", reached)
-        .selectExpr("*", opens)
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .withColumns(
-            {
-                "ended_at": F.max("ended_at").over(session),
-                "n": F.sum("n").over(session),
-                "touched": F.bool_or("fresh").over(session),
-            }
-        )
-        .where("touched AND (opens OR NOT fresh)")
-        .selectExpr("author", "started_at", "ended_at", "if(opens, n, 0) AS n")
-    )
+
+def _merged(stretches: np.ndarray, gap_seconds: int) -> np.ndarray:
+    """Rows of first second, last second and count, joined wherever they come within the gap."""
+    first, last, n = stretches[np.argsort(stretches[:, 0])].T
+    opens = np.flatnonzero(np.append(True, first[1:] > np.maximum.accumulate(last)[:-1] + gap_seconds))
+    return np.column_stack([first[opens], np.maximum.reduceat(last, opens), np.add.reduceat(n, opens)])
+
+
+def _changes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The sessions that are new or have grown, and, with a count of zero, those whose start is gone."""
+    counts, starts = dict(before[:, [0, 2]].tolist()), set(after[:, 0].tolist())
+    grown = [session for session in after.tolist() if counts.get(session[0]) != session[2]]
+    return np.array(grown + [[first, last, 0] for first, last, _ in before.tolist() if first not in starts])

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,22 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, whatever they were before."""
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            before = spark.conf.get(name, None)
+            if before == value:
+                continue
+            spark.conf.set(name, value)
+            if before is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of ``rows`` among the actions of a block; lost parts are recomputed."""

@@ -9,14 +9,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jsoncells.operators.joins import heavy_keys
 from jsoncells.queries.common import read_back, read_back_routes, readable
 from jsoncells.sources.datasets import SCHEMAS
 from jsoncells.sources.tables import KeyedTable
 from jsoncells.streaming import counters, ingest, pairing, sessions
 from jsoncells.streaming.runtime import stream_lines, stream_rows
+from jsoncells.workspace import session_settings
 from tests.support import plain_json as pj
 from tests.support.brute_force import EXPECTED
-from tests.support.data import assert_same_rows, write_table
+from tests.support.data import assert_same_rows, write_dataset, write_table
 
 
 def _import(spark, path):
@@ -136,3 +138,58 @@ def test_late_records_join_and_extend_sessions_while_the_job_runs(spark, tmp_pat
         ]
     finally:
         query.stop()
+
+
+def _equal_batch(table, batch):
+    """Twenty new rows, with times all over a year so that every batch is late for most of the earlier ones."""
+    posts = ({"author": f"a{n % 5}", "posted": f"2023-{n % 12 + 1:02}-01T0{batch}:00:00Z"} for n in range(20))
+    records = map(json.dumps, posts)
+    if table == "feed_lines":
+        return [(f"file {batch}", n, line, None, datetime(2024, 3, 1)) for n, line in enumerate(records)]
+    qualifier = {"json_cells": "json", "info_cells": "author", "link_cells": "link"}[table]
+    return [(pj.md5(line), "data", qualifier, line, 10**8) for line in records]
+
+
+@pytest.mark.parametrize("name", ["stream_count_by_field", "stream_author_sessions", "stream_rejoin_info_link"])
+def test_the_tenth_batch_costs_what_the_first_did(spark, tmp_path, monkeypatch, name):
+    build, inputs = JOBS[name]
+    start, read = build(spark, lambda folder: str(tmp_path / folder))
+    for table in inputs:
+        for batch in range(10):
+            write_table(tmp_path / table / f"{batch}.parquet", table, _equal_batch(table, batch))
+            os.utime(tmp_path / table / f"{batch}.parquet", (1e9 + batch, 1e9 + batch))
+    with monkeypatch.context() as patch, session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        patch.delattr(KeyedTable, "writes")
+        query = start(*(stream_rows(spark, str(tmp_path / table), SCHEMAS[table], 1) for table in inputs))
+        query.awaitTermination()
+    costs = [(batch.numInputRows, *(s.numRowsUpdated for s in batch.stateOperators)) for batch in query.recentProgress]
+    assert costs == [costs[0]] * 10 and costs[0][0] == 20 * len(inputs)
+    everything = {table: [row for n in range(10) for row in _equal_batch(table, n)] for table in inputs}
+    seen = write_dataset(tmp_path / "all", **everything)
+    assert_same_rows(read(seen).collect(), EXPECTED[name](seen))
+
+
+def test_the_writes_of_a_busy_row_spread_over_tasks_and_stay_so_after_a_restart(spark, tmp_path):
+    tables = {
+        "info_cells": [(b"hot", "data", "author", "ann", 10**9 + n) for n in range(120)],
+        "link_cells": [(b"hot", "data", "link", "l", 10**9 + n) for n in range(120)],
+    }
+    seen = write_dataset(tmp_path / "all", **tables)
+    (key_hash,) = heavy_keys(spark.createDataFrame(seen.info_cells, SCHEMAS["info_cells"]), ["row_key"], pairwise=True)
+    table, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    for batch, busy in enumerate([{key_hash: 16}, None]):
+        for name, writes in tables.items():
+            write_table(tmp_path / name / f"{batch}.parquet", name, writes[batch::2])
+        streams = (stream_rows(spark, str(tmp_path / name), SCHEMAS[name]) for name in tables)
+        pairing.stream_pairs(*streams, "data", table, progress, busy_rows=busy).awaitTermination()
+    assert_same_rows(readable(pairing.paired_writes(spark, table)).collect(), EXPECTED["stream_rejoin_info_link"](seen))
+    per_task = [n for _, n in spark.read.parquet(table).groupBy("_metadata.file_name").count().collect()]
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
+def test_an_import_reads_each_batch_once(spark, odd, tmp_path):
+    write_table(tmp_path / "inbox/lines.parquet", "feed_lines", odd.feed_lines)
+    lines = stream_rows(spark, str(tmp_path / "inbox"), SCHEMAS["feed_lines"])
+    query = ingest.stream_import(lines, str(tmp_path / "out"), "data", "json", str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == len(odd.feed_lines)
