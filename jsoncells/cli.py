@@ -14,6 +14,7 @@ from jsoncells.plans import counting, exporting, flattening, importing
 from jsoncells.queries import catalog
 from jsoncells.sources.tables import CATALOG_PREFIX, BucketedCellTable, cell_table
 from jsoncells.sources.text_files import read_lines, refuse_existing
+from jsoncells.workspace import session_settings
 
 log = logging.getLogger("jsoncells")
 
@@ -30,10 +31,11 @@ class _Parser(argparse.ArgumentParser):
 def run_job(spark: SparkSession, arguments: Sequence[str]) -> Any:
     """Run the job that the first argument names and return its counters.
 
-    A job that fails raises; bad rows fail none.
+    A job that fails raises; bad rows fail none. Settings given with ``-D`` hold only while it runs.
     """
     options = _parser().parse_args(arguments)
-    return options.run(spark, options)
+    with session_settings(spark, dict(options.settings)):
+        return options.run(spark, options)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 2
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.DEBUG if options.debug else logging.INFO)
-    spark = SparkSession.builder.appName(f"jsoncells {options.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"jsoncells {options.job}").config(map=dict(options.settings)).getOrCreate()
     if options.debug:
         spark.sparkContext.setLogLevel("INFO")
     try:
@@ -109,6 +111,13 @@ def _column(text: str) -> tuple[str, str]:
     return family, qualifier
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, sign, value = text.partition("=")
+    if not key or not sign:
+        raise argparse.ArgumentTypeError(f"expected key=value, got {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="jsoncells", description="Import, count, flatten and route line-delimited JSON.")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -117,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=summary, description=summary)
         job.set_defaults(run=run)
         job.add_argument("-d", "--debug", action="store_true", help="log in detail")
+        job.add_argument(
+            "-D", dest="settings", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting"
+        )
         if column:
             job.add_argument("-c", "--column", required=True, type=_column, metavar="FAMILY:QUALIFIER")
         if rejects:

@@ -1,6 +1,10 @@
 """What the ready-made queries share."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from jsoncells.functions.keys import hex_key
@@ -25,6 +29,12 @@ def readable(rows: DataFrame) -> DataFrame:
     )
 
 
+def labelled(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several tables, each led by its ``table_name``."""
+    parts = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, parts)
+
+
 def record_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every write to the record column of the import table."""
     return versions.column_writes(read_table(spark, data_dir, "json_cells"), *RECORD_COLUMN)

@@ -1,13 +1,15 @@
 """The four core jobs run one after the other through the command-line entry point."""
 
+import uuid
 from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.cli import run_job
-from jsoncells.queries.common import RECORD_COLUMN
-from jsoncells.sources.datasets import table_path
+from jsoncells.queries.common import RECORD_COLUMN, labelled, readable
+from jsoncells.sources.datasets import read_table, table_path
+from jsoncells.sources.tables import CATALOG_PREFIX, BucketedCellTable, cell_table
 from jsoncells.workspace import Workspace
 
 _COUNTERS = ("n_lines", "n_rows", "n_cols", "n_valid", "n_error", "n_written")
@@ -32,3 +34,28 @@ def run_jobs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         numbers = (f"bigint({counters.get(name, 'NULL')}) AS {name}" for name in _COUNTERS)
         rows.append(spark.sql(f"SELECT '{job}' AS job, {', '.join(numbers)}"))
     return reduce(DataFrame.unionByName, rows)
+
+
+def run_jobs_on_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import, count, flatten and route on bucketed copies of the stored tables, and read all four back.
+
+    Only the import shuffles records. The copies stay in the session's catalog, under names of this run.
+    """
+    path, run = Workspace(spark).path, uuid.uuid4().hex
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    named = {}
+    for name in ("json", "flat", "info", "link"):
+        table = BucketedCellTable.create(spark, f"{name}_{run}", buckets, path(name))
+        table.append(read_table(spark, data_dir, f"{name}_cells"))
+        named[name] = CATALOG_PREFIX + table.name
+    options = {
+        "import": ["-i", table_path(data_dir, "feed_lines"), "--format", "parquet", "-t", named["json"]],
+        "count": ["-t", named["json"], "-o", path("report"), "-r", path("rejects/count")],
+        "flatten": ["-i", named["json"], "-o", named["flat"], "-r", path("rejects/flatten")],
+        "route": ["-i", named["json"], "-o", named["info"], "-l", named["link"], "-r", path("rejects/route")],
+    }
+    common = ["-D", f"spark.sql.shuffle.partitions={buckets}", "-c", ":".join(RECORD_COLUMN)]
+    for job, arguments in options.items():
+        run_job(spark, [job, *common, *arguments])
+    cells = labelled({name: cell_table(spark, table).current() for name, table in named.items()})
+    return readable(cells.drop("version"))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jsoncells.plans import corrections, flattening, recovery
+from jsoncells.plans import corrections, flattening, recovery, rewrites
 from jsoncells.queries.common import (
     FAMILY,
     RECORD_COLUMN,
     START_OF_FEBRUARY,
+    labelled,
     read_back,
     read_back_routes,
     readable,
@@ -15,6 +16,8 @@ from jsoncells.queries.common import (
 from jsoncells.sources.datasets import table_path
 from jsoncells.workspace import Workspace
 
+_CELL_TABLES = ("json_cells", "flat_cells", "info_cells", "link_cells")
+
 
 def replay_null_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the stored records, then add the other fields of those rejected for a null."""
@@ -53,6 +56,28 @@ def move_misrouted_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back_routes(spark, info, link)
 
 
+def erase_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored tables anew without any row that ever named one of two authors; returns what is left."""
+    tables, target = _cell_tables(data_dir), Workspace(spark).path("erased")
+    rewrites.erase_authors(spark, tables, "json_cells", *RECORD_COLUMN, ["nabol_relay", "fenuth_desk"], target)
+    return _rewritten(spark, target, "row_key", "family", "qualifier", "version", "value")
+
+
+def rekey_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored tables anew with every row under the key of its present record, and read them back."""
+    target = Workspace(spark).path("rekeyed")
+    rewrites.rekey_tables(spark, _cell_tables(data_dir), "json_cells", *RECORD_COLUMN, target)
+    return _rewritten(spark, target, "row_key", "old_key", "family", "qualifier", "version", "value")
+
+
+def _cell_tables(data_dir: str) -> dict[str, str]:
+    return {name: table_path(data_dir, name) for name in _CELL_TABLES}
+
+
+def _rewritten(spark: SparkSession, target: str, *columns: str) -> DataFrame:
+    return readable(labelled({name: spark.read.parquet(f"{target}/{name}").select(*columns) for name in _CELL_TABLES}))
+
+
 def _flatten_run(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     workspace = Workspace(spark)
     rejects, target = workspace.path("rejects"), workspace.path("flat")

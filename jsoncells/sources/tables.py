@@ -143,9 +143,15 @@ class BucketedCellTable(CellTable):
         self.buckets = details["num_buckets"]
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str, buckets: int) -> "BucketedCellTable":
-        """Add an empty table to the catalog. One task reads a bucket, so allow a gigabyte or so for each."""
-        no_rows(spark, CELL_SCHEMA).write.bucketBy(buckets, "row_key").saveAsTable(name, format="parquet")
+    def create(cls, spark: SparkSession, name: str, buckets: int, path: str | None = None) -> "BucketedCellTable":
+        """Add an empty table to the catalog, in the warehouse or at a new ``path``.
+
+        One task reads a bucket, so allow a gigabyte or so for each.
+        """
+        if path and filesystem.exists(spark, path):
+            raise FileExistsError(path)
+        writer = no_rows(spark, CELL_SCHEMA).write.bucketBy(buckets, "row_key")
+        (writer.option("path", path) if path else writer).saveAsTable(name, format="parquet")
         return cls(spark, name)
 
     def writes(self, missing_ok: bool = False) -> DataFrame:

@@ -689,3 +689,34 @@ EXPECTED.update(
     flatten_fields=flatten_table,
     write_routes=route_cells,
 )
+
+
+CELL_TABLES = ("json_cells", "flat_cells", "info_cells", "link_cells")
+
+
+@expected
+def erase_authors(d):
+    named = [(w.row_key, pj.string_field(w.value, "author")) for w in d.json_cells if w[1:3] == ("data", "json")]
+    named += [(w.row_key, w.value) for t in CELL_TABLES[1:] for w in getattr(d, t) if w[1:3] == ("data", "author")]
+    erased = {key for key, author in named if author in ("nabol_relay", "fenuth_desk")}
+    kept = ((table, w) for table in CELL_TABLES for w in set(getattr(d, table)) if w.row_key not in erased)
+    return [(table, w.row_key.hex(), w.family, w.qualifier, w.version, w.value) for table, w in kept]
+
+
+@expected
+def rekey_tables(d):
+    new_keys = {key: pj.md5(text) for key, text in texts(d).items()}
+    for table in CELL_TABLES:
+        moved = (((new_keys.get(w.row_key, w.row_key), *w[1:3]), w) for w in newest(getattr(d, table)).values())
+        for (key, *address), rivals in grouped(moved).items():
+            winner = min(rivals, key=lambda w: (-w.version, w.row_key))
+            yield table, key.hex(), winner.row_key.hex(), *address, winner.version, winner.value
+
+
+@expected
+def run_jobs_on_named_tables(d):
+    imported = {(key, "data", "json"): line for key, line in keyed_lines(d).items()}
+    flat = flattened(texts(d) | keyed_lines(d))
+    info, link = ({cell: v for cell, v in flat.items() if (cell[2] == "link") == is_link} for is_link in (False, True))
+    for table, written in zip(CELL_TABLES, (imported, flat, info, link)):
+        yield from ((table.removesuffix("_cells"), *row) for row in cell_rows(state(getattr(d, table)) | written))

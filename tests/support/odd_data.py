@@ -52,6 +52,7 @@ ODD_RECORDS = [
     '{"author":null}',
     '{"author":"null","link":"l","title":null,"tags":[null,"x"]}',
     '{"author":"cy"}',
+    r'{"author":"nabol\u005frelay","link":"l"}',
     '{"link":"l"}',
     '{"link":"x","link":"l"}',
     '{"author":"x","author":"cy","link":"l"}',

@@ -3,11 +3,12 @@
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from jsoncells import cli
 from jsoncells.plans import flattening, importing
 from jsoncells.sources import tables
-from jsoncells.sources.datasets import SCHEMAS, read_table
+from jsoncells.sources.datasets import SCHEMAS, read_table, table_path
 from jsoncells.streaming.ingest import stream_import
 from jsoncells.streaming.runtime import stream_rows
 from tests.support import brute_force as bf
@@ -73,3 +74,10 @@ def test_a_catalog_table_without_buckets_is_refused(spark):
     tables.no_rows(spark, tables.CELL_SCHEMA).write.saveAsTable("plain_cells")
     with pytest.raises(ValueError, match="not bucketed"):
         tables.cell_table(spark, "table:plain_cells")
+
+
+def test_a_missing_table_is_refused_before_anything_is_written(spark, odd, new_table):
+    info = new_table()
+    with pytest.raises(AnalysisException, match="NOT_FOUND"):
+        flattening.flatten_and_route(spark, table_path(odd.folder, "json_cells"), *COLUMN, info, "table:missing")
+    assert not stored(spark, info)

@@ -2,13 +2,16 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from jsoncells.operators import components, history, joins, ranking, similarity
-from jsoncells.sources.datasets import read_table
-from jsoncells.sources.tables import KeyedTable
+from jsoncells.operators import components, history, joins, ranking, similarity, sketches
+from jsoncells.plans import incremental
+from jsoncells.sources.datasets import read_table, table_path
+from jsoncells.sources.tables import CellTable, KeyedTable
+from jsoncells.workspace import checkpoint
 from tests.support import brute_force as bf
 from tests.support.data import QUERIES, assert_same_rows, result
 
@@ -29,10 +32,12 @@ def largest_partition(rows):
         "audit_content_keys",
         "author_name_variants",
         "equivalent_records",
+        "erase_authors",
         "file_import_audit",
         "incremental_flatten",
         "rank_authors_and_links",
         "refresh_author_counts",
+        "rekey_tables",
         "route_by_rules",
         "schema_drift",
         "select_rows_by_cells",
@@ -107,6 +112,35 @@ def test_a_link_that_everyone_posted_pairs_nobody(spark):
     assert similarity.similar_authors(edges).count() == 75_000
 
 
+def test_authors_who_share_only_single_links_are_no_candidates(spark, monkeypatch):
+    found, candidates = [], similarity._candidates
+    monkeypatch.setattr(similarity, "_candidates", lambda *arguments: found.append(candidates(*arguments)) or found[0])
+    edges = [(f"{pair}", f"l{link}") for pair in combinations(range(120), 2) for link in pair]
+    assert similarity.similar_authors(spark.createDataFrame(edges, EDGES)).count() == found[0].count() == 0
+
+
+def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000)
+    kept = joins.prefilter(rows, rows.where("id % 20 = 0"), ["id"])
+    assert kept.where("id % 20 = 0").count() == 10_000 and kept.count() < 12_000
+
+
+def test_an_incremental_job_picks_the_changed_rows_before_it_resolves_versions(spark, odd, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2048)
+    table = CellTable(spark, table_path(odd.folder, "json_cells"))
+    state = incremental._state_of(checkpoint(table.writes().select("row_key").distinct()), table, table.writes())
+    assert re.search(r"partial_max_by.*SortMergeJoin [^\n]*LeftSemi.*BroadcastHashJoin", plan(state), re.DOTALL)
+    assert_same_rows(state.collect(), table.current().collect())
+
+
+def test_a_large_key_filter_is_probed_with_one_shuffle_of_the_keys(spark, as_if_large):
+    keys = spark.range(3000).selectExpr("binary(string(id % 1000)) AS row_key")
+    key_filter = checkpoint(sketches.build_key_filter(keys.where("length(row_key) < 3")))
+    probed = sketches.probe_key_filter(keys, key_filter)
+    assert plan(probed).count("Exchange") == 2
+    assert probed.count() == 1000 and 100 <= probed.where("maybe_stored").count() < 110
+
+
 def test_components_across_partitions_with_a_long_chain_and_a_hub(spark, as_if_large):
     names = random.Random(0).sample(range(1000), 120)
     edges = [(f"a{name}", f"l{place + step}") for place, name in enumerate(names) for step in (0, 1)]
