@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,6 @@ BLOCK_BYTES = 8 * 2**20
 LANES = 4
 
 _NUMBERS = ("row_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier")
-_IDS_PER_TASK = 2**36
 
 
 class Piece(NamedTuple):
@@ -59,14 +57,18 @@ def pack(documents: DataFrame, tokenizer_path: str, tiers: Sequence[int] = TIERS
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder.start(), np.array([end_id], "<u4")
-        first_row = first_sequence = TaskContext.get().partitionId() * _IDS_PER_TASK
+        next_sequence = None
         for block in blocks(batches, n_bytes):
+            # Row ids count up from a start of the partition's own, and so do its sequence ids.
+            first_row = block["row_id"][0].as_py()
+            next_sequence = next_sequence or first_row
             ids = [np.concatenate([encode(text), end]) for text in block["text"].to_pylist()]
             sequences = [packed for lane in _lanes(block["doc_id"].to_pylist(), ids) for packed in arrange(lane, tiers)]
-            yield _piece_rows(block["doc_id"], ids, sequences, first_row, first_sequence)
-            first_row, first_sequence = first_row + len(block), first_sequence + len(sequences)
+            yield _piece_rows(block["doc_id"], ids, sequences, first_row, next_sequence)
+            next_sequence += len(sequences)
 
-    rows = documents.select(F.col("doc_id").cast("long"), whole_text()).sortWithinPartitions("doc_id", "text")
+    ordered = documents.select(F.col("doc_id").cast("long"), whole_text()).sortWithinPartitions("doc_id", "text")
+    rows = ordered.withColumn("row_id", F.monotonically_increasing_id())
     schema = f"doc_id long, {', '.join(f'{name} long' for name in _NUMBERS)}, ids binary"
     return rows.mapInArrow(shipped(pack_partition), schema)
 

@@ -61,7 +61,7 @@ def test_odd_rows_come_back_out_of_the_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK_BYTES", 20_000)
     rows = [*enumerate(ODD_TEXTS), *((100 + n, prose(n, 9 * n)) for n in range(60)), *[(7, "again")] * 3, (None, "x")]
     table = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS).coalesce(2), "ids", "start", "tier")
-    packed = packing.pack(table, TOKENIZER)
+    packed = packing.pack(table, TOKENIZER).coalesce(1)
     pieces = packed.collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in packing.assemble(packed).collect()}
     recovered = Counter(
