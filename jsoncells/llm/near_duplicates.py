@@ -122,10 +122,12 @@ def _hubs(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         "doc_id", f"xxhash64(band, substring(registers, band * {n_bytes} + 1, {n_bytes})) AS bucket"
     )
     leaders = checkpoint(_smallest_of_several(buckets, "bucket", "leader"))
-    led = checkpoint(join_small_or_salted(buckets, leaders, ["bucket"]).select("leader", "doc_id").distinct())
+    shared = salted_join(prefilter(buckets, leaders, ["bucket"]), leaders, ["bucket"])
+    led = checkpoint(shared.select("leader", "doc_id").distinct())
     # One step only: following leaders any further would chain unrelated buckets into a giant hub.
-    merged = led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "hub")
-    return checkpoint(salted_join(led, merged, ["leader"]).select("hub", "doc_id").distinct())
+    merged = checkpoint(led.where("leader < doc_id").groupBy("doc_id").agg(F.min("leader")).toDF("leader", "hub"))
+    hubs = join_small_or_salted(led, merged, ["leader"], "left")
+    return checkpoint(hubs.selectExpr("coalesce(hub, leader) AS hub", "doc_id").distinct())
 
 
 def _confirmed_links(hubs: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,7 +156,7 @@ def _confirmed_links(hubs: DataFrame, sketches: DataFrame, texts: DataFrame, sim
         loaded = tiles.join(candidates.drop("n_bytes"), "doc_id").withColumn("other", F.explode("others"))
         keyed = loaded.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         grouped = keyed.drop("others", "other").groupBy("hub", "low", "high")
-        return grouped.applyInArrow(shipped(link), _LINKS)
+        return checkpoint(grouped.applyInArrow(shipped(link), _LINKS))
 
     links = links_within(_dealt_twice(members))
     if not crowded.count():
