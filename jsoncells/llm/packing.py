@@ -6,7 +6,8 @@ from the shorter tiers. The sequences of a tier are then grouped into steps of l
 (after Yao et al., "Hierarchical Balance Packing", 2025).
 
 Every task tokenizes and packs its own rows, in blocks of some thousand documents. So a text is
-tokenized once and never shuffled; only one narrow row per sequence is, to balance the steps.
+tokenized once and never shuffled. Steps are balanced over the whole corpus, from one narrow row per
+sequence.
 """
 
 from bisect import bisect_left, insort
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from jsoncells.llm.batches import blocks, offsets_of, runs_of, shipped
 from jsoncells.llm.encoding import Encoder
 from jsoncells.llm.expressions import whole_text
-from jsoncells.operators.joins import fits_broadcast
 from jsoncells.operators.ranking import with_position
 from jsoncells.workspace import stored
 
@@ -90,11 +90,13 @@ def arrange(documents: Sequence[Piece], tiers: Sequence[int]) -> Iterator[tuple[
 
 
 def with_steps(pieces: DataFrame, ranks: int = 8, tokens_per_rank: int = 8192) -> DataFrame:
-    """Store the pieces, and add their sequence's ``step`` within its tier and the ``rank`` that trains on it."""
+    """Store the pieces, and add their sequence's ``step`` within its tier and the ``rank`` that trains on it.
+
+    This shuffles the pieces. A loader that can fetch sequences by id needs only ``balance_steps``.
+    """
     pieces = stored(pieces)
-    schedule = stored(balance_steps(pieces, ranks, tokens_per_rank).select("sequence_id", "step", "rank"))
-    joined = pieces.join(F.broadcast(schedule) if fits_broadcast(schedule) else schedule, "sequence_id")
-    return joined.select(*pieces.columns, "step", "rank")
+    schedule = balance_steps(pieces, ranks, tokens_per_rank).select("sequence_id", "step", "rank")
+    return pieces.join(schedule.hint("shuffle_hash"), "sequence_id").select(*pieces.columns, "step", "rank")
 
 
 def balance_steps(pieces: DataFrame, ranks: int = 8, tokens_per_rank: int = 8192) -> DataFrame:
