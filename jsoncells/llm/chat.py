@@ -119,7 +119,8 @@ def format_conversations(conversations: DataFrame, template: Template | None = N
     ``start_byte, end_byte``, ends exclusive. ``identical`` confirms that the whole text parses back into
     its source turns. Turns go by ``turn``, nulls last, ties by their rendered role and text; a repeated
     row is a repeated turn, and rows without ``conv_id`` form one conversation. A task gathers only what
-    becomes one output row; use ``render_turns`` for conversations too large to be one.
+    becomes one output row. To split a conversation too large for that, give it a ``conv_id`` such as
+    ``struct(conv_id, turn div 1000)``, or use ``render_turns``.
     """
     template = template or Template()
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "head", "body")

@@ -67,13 +67,19 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own, lead(word, 4) OVER own
+    ) AS shingle
+    FROM words
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))), lambda i: array_to_string(words[i + 1:i + 5], ' ')
-    )) AS shingles
-    FROM split
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT * FROM sets JOIN shingles USING (doc_id)
 ), links AS (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM members a JOIN members b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
@@ -84,7 +90,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
+SELECT doc_id, any_value(size) AS n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
 FROM sets JOIN reach USING (doc_id)
 GROUP BY doc_id
 """
