@@ -44,6 +44,8 @@ def blocks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Recor
                 held, room = [], n_bytes
     if held:
         yield pa.concat_batches(held)
+    # A worker outlives its task, and would keep its peak of memory while the JVM needs it for other stages.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
