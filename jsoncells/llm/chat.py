@@ -15,9 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jsoncells.llm.expressions import let, once, whole_text
+from jsoncells.operators.joins import join_small_or_salted
+from jsoncells.operators.ranking import with_running_total
+from jsoncells.workspace import stored
 
 # Levels of escaping: none; whole control strings; every "&" and every character that can start a control string.
 VERBATIM, CONTROLS, EVERYTHING = range(3)
+# A conversation is cut, between turns, into parts of about this size.
+PART_BYTES = 8 * 2**20
+
+_TURN_OVERHEAD_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -83,8 +90,8 @@ def render_turns(conversations: DataFrame, template: Template | None = None) ->
     """Render each row of ``conv_id, turn, role, text`` on its own, without a shuffle.
 
     Gives ``conv_id, turn``, the turn as ``head`` and ``body`` (the template's ``turn_end`` follows),
-    the ``level`` of escaping that it needed, whether it is ``trained`` on, and a hash of its ``source``.
-    A null role or text counts as empty.
+    the ``level`` of escaping that it needed, whether it is ``trained`` on, and the hash and size
+    of what it was made from, ``source`` and ``n_bytes``. A null role or text counts as empty.
     """
     template = template or Template()
     role, text = F.col("role"), F.col("text")
@@ -100,7 +107,7 @@ def render_turns(conversations: DataFrame, template: Template | None = None) ->
     attempts = (let(rendered(level), if_identical) for level in (VERBATIM, CONTROLS, EVERYTHING))
     chosen = F.coalesce(*attempts, F.raise_error("a turn does not survive the round trip"))
     return (
-        conversations.select("conv_id", "turn", whole_text("role").alias("role"), whole_text())
+        conversations.select("conv_id", "turn", whole_text("role").alias("role"), whole_text(), _turn_bytes())
         .select("*", once(chosen).alias("chosen"))
         .select(
             "conv_id",
@@ -108,22 +115,105 @@ def render_turns(conversations: DataFrame, template: Template | None = None) ->
             "chosen.*",
             role.isin(*template.trained_roles).alias("trained"),
             F.xxhash64(role, text).alias("source"),
+            "n_bytes",
         )
     )
 
 
-def format_conversations(conversations: DataFrame, template: Template | None = None) -> DataFrame:
-    """One training text per conversation: ``conv_id, formatted, loss_mask, n_escaped, identical``.
+def format_conversations(
+    conversations: DataFrame, template: Template | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The training texts: ``conv_id, part, formatted, loss_mask, n_escaped, identical, is_split``.
+
+    A conversation is one row, part 0, unless it exceeds ``part_bytes``. Then it ``is_split`` between
+    turns: a turn's part is the size of all before it, divided by ``part_bytes``. Each part is a valid
+    text of its own, and in order they make up the whole. No task gathers more than one part at a time.
 
-    The mask has one span per trained turn, over its text: ``start, end`` in code points and
-    ``start_byte, end_byte``, ends exclusive. ``identical`` confirms that the whole text parses back into
-    its source turns. Turns go by ``turn``, nulls last, ties by their rendered role and text; a repeated
-    row is a repeated turn, and rows without ``conv_id`` form one conversation. A task gathers only what
-    becomes one output row. To split a conversation too large for that, give it a ``conv_id`` such as
-    ``struct(conv_id, turn div 1000)``, or use ``render_turns``.
+    The mask has one span per trained turn, over its text: ``start, end`` in code points of the part and
+    ``start_byte, end_byte``, ends exclusive. ``identical`` confirms that the text parses back into its
+    source turns. Turns go by ``turn``, nulls last, ties by their rendered role and text; a repeated row
+    is a repeated turn, and rows without ``conv_id`` form one conversation. No rows give no rows.
     """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
     template = template or Template()
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "head", "body")
+    # Inside a struct, a null id equals itself.
+    conversation = F.struct("conv_id").alias("conversation")
+    sizes = conversations.groupBy(conversation).agg(F.sum(_turn_bytes()).alias("n_bytes"))
+    oversized = stored(sizes.where(F.col("n_bytes") > part_bytes).select("conversation"))
+    turns = render_turns(conversations, template).select("*", conversation, F.lit(0).cast("long").alias("part"))
+    if oversized.isEmpty():
+        return _joined_turns(turns, template, is_split=False)
+    short, long = (join_small_or_salted(turns, oversized, ["conversation"], how) for how in ("left_anti", "left_semi"))
+    split = _joined_turns(_in_parts(long, part_bytes), template, is_split=True)
+    return _joined_turns(short, template, is_split=False).union(split)
+
+
+def read_back(formatted: DataFrame, template: Template | None = None) -> DataFrame:
+    """Audit formatted conversations from their text and mask alone, one row per conversation.
+
+    ``turns_sha256`` digests role, line feed, text, line feed of every parsed turn. ``loss_chars`` and
+    ``loss_sha256`` cover all the text under the mask, unescaped. Parts are parsed where they lie, but
+    digests cannot be merged, so the recovered text of a split conversation has to meet in one task.
+    Where that is too much, rely on each part's ``identical``.
+    """
+    template = template or Template()
+
+    def under_mask(data: Column) -> Column:
+        # By bytes, since finding a code point takes a walk from the start of the text for every span.
+        return F.transform(
+            "loss_mask",
+            lambda span: template.unescape(
+                F.substring(data, span["start_byte"] + 1, span["end_byte"] - span["start_byte"]).cast("string")
+            ),
+        )
+
+    listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    parts = formatted.withColumn("turns", template.parse(F.col("formatted"))).withColumns(
+        {
+            "n_turns": F.size("turns").cast("long"),
+            "listing": F.concat_ws("", listing),
+            "loss": F.concat_ws("", let(F.col("formatted").cast("binary"), under_mask)),
+            "formatted_chars": F.length("formatted").cast("long"),
+        }
+    )
+    in_order = "concat_ws('', sort_array(collect_list(struct(part, {0}))).{0}) AS {0}"
+    totals = [
+        *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars", "n_escaped")),
+        *(F.expr(in_order.format(text)) for text in ("listing", "loss")),
+        F.bool_and("identical").alias("identical"),
+    ]
+    rejoined = parts.where("is_split").groupBy("conv_id").agg(*totals)
+    return rejoined.union(parts.where("NOT is_split").select(*rejoined.columns)).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("listing", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_escaped",
+        "identical",
+    )
+
+
+def _turn_bytes() -> Column:
+    sizes = (F.coalesce(F.octet_length(column), F.lit(0)).cast("long") for column in ("role", "text"))
+    return sum(sizes, F.lit(_TURN_OVERHEAD_BYTES)).alias("n_bytes")
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "head", "body"]
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Number the parts by a running total over sorted ranges, which spreads even copies of one turn."""
+    distinct = stored(turns).withColumn("copy", F.monotonically_increasing_id())
+    summed = with_running_total(distinct, "reached", "n_bytes", [*_turn_order(), "copy"], ["conversation"])
+    return summed.withColumn("part", F.expr(f"(reached - n_bytes) div {part_bytes:d}"))
+
+
+def _joined_turns(turns: DataFrame, template: Template, is_split: bool) -> DataFrame:
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
 
     def span(size, suffix: str) -> list[Column]:
@@ -131,8 +221,9 @@ def format_conversations(conversations: DataFrame, template: Template | None = N
         end = F.sum(size("head") + size("body") + closing).over(so_far) - closing
         return [(end - size("body")).alias(f"start{suffix}"), end.alias(f"end{suffix}")]
 
-    placed = render_turns(conversations, template).select(
+    placed = turns.select(
         "conv_id",
+        "part",
         "level",
         F.struct(
             F.row_number().over(in_order).alias("position"),
@@ -141,50 +232,18 @@ def format_conversations(conversations: DataFrame, template: Template | None = N
             "source",
         ).alias("placed"),
     )
-    gathered = placed.groupBy("conv_id").agg(
+    gathered = placed.groupBy("conv_id", "part").agg(
         F.expr("sort_array(collect_list(placed)) AS turns"), F.expr(f"count_if(level > {VERBATIM}) AS n_escaped")
     )
     recovered = F.transform(template.parse(F.col("formatted")), lambda turn: F.xxhash64(turn["role"], turn["text"]))
     return gathered.withColumn("formatted", F.concat_ws("", "turns.rendered")).select(
         "conv_id",
+        "part",
         "formatted",
         F.array_compact("turns.loss").alias("loss_mask"),
         "n_escaped",
         recovered.eqNullSafe(F.col("turns.source")).alias("identical"),
-    )
-
-
-def read_back(formatted: DataFrame, template: Template | None = None) -> DataFrame:
-    """Audit formatted conversations from their text and mask alone.
-
-    ``turns_sha256`` digests role, line feed, text, line feed of every parsed turn. ``loss_chars`` and
-    ``loss_sha256`` cover all the text under the mask, unescaped.
-    """
-    template = template or Template()
-
-    def under_mask(data: Column) -> Column:
-        # By bytes, since finding a code point takes a walk from the start of the text for every span.
-        return F.transform(
-            "loss_mask",
-            lambda span: template.unescape(
-                F.substring(data, span["start_byte"] + 1, span["end_byte"] - span["start_byte"]).cast("string")
-            ),
-        )
-
-    listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return formatted.select(
-        "*",
-        template.parse(F.col("formatted")).alias("turns"),
-        F.concat_ws("", let(F.col("formatted").cast("binary"), under_mask)).alias("loss"),
-    ).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", listing), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "n_escaped",
-        "identical",
+        F.lit(is_split).alias("is_split"),
     )
 
 

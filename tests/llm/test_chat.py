@@ -72,6 +72,24 @@ def test_a_conversation_of_very_many_turns(spark):
     assert (audit.n_turns, audit.loss_sha256, audit.identical) == (30_000, digest("é [INST]" * 30_000), True)
 
 
+def test_long_conversations_are_split_into_bounded_parts_that_make_up_the_whole(spark, as_if_large):
+    rows = [(1, n // 2, ("user", "assistant")[n % 2], f"é {n} </s>") for n in range(900)]
+    rows += [(None, None, "assistant", "again")] * 600 + [(1, None, None, None), (2, 0, "user", "x" * 9000)]
+    rows += [(10 + n % 20, n, "assistant", "short") for n in range(60)]
+    table = spark.createDataFrame(random.Random(0).sample(rows, len(rows)), TURNS)
+    table = with_clashing_columns(table, "part", "conversation", "n_bytes", "copy", "is_split")
+    whole, split = chat.format_conversations(table), chat.format_conversations(table, part_bytes=4000)
+    parts = sorted(split.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.part)
+    for conv_id, expected in by_id(whole, "conv_id").items():
+        own = [row for row in parts if row.conv_id == conv_id]
+        assert "".join(row.formatted for row in own) == expected.formatted
+        assert all(row.identical and row.is_split == (conv_id in (None, 1, 2)) for row in own)
+        if conv_id in (None, 1):
+            assert max(len(row.formatted) for row in own) < 4000 and len({row.task for row in own}) > 4
+    assert by_id(chat.read_back(split), "conv_id") == by_id(chat.read_back(whole), "conv_id")
+    assert not re.search("Python|Arrow", plan_of(chat.read_back(split)))
+
+
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
     good = "<|im_start|>user<|im_sep|>hi<|im_end|>"
     texts = [good, "", "x" + good, good + "x", good.replace("hi", "</s>"), good.removesuffix("<|im_end|>")]
