@@ -51,16 +51,30 @@ def build(ids: np.ndarray, points: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Ba
 
 
 def to_bytes(tree: BallTree) -> bytes:
-    """The tree as a NumPy archive, with its points in the narrowest type that holds them."""
-    narrowest = np.min_scalar_type(min(int(tree.points.min(initial=0)), -int(tree.points.max(initial=0)) - 1))
-    archive = io.BytesIO()
-    np.savez(archive, **tree._replace(points=tree.points.astype(narrowest))._asdict())
-    return archive.getvalue()
+    """The tree as a compact NumPy archive."""
+    return archived(**tree._replace(points=narrowed(tree.points))._asdict())
 
 
 def from_bytes(archive: bytes) -> BallTree:
     """The tree that ``to_bytes`` wrote."""
-    return BallTree(**np.load(io.BytesIO(archive)))
+    return BallTree(**unarchived(archive))
+
+
+def narrowed(integers: np.ndarray) -> np.ndarray:
+    """The same numbers in the narrowest signed type that holds them."""
+    return integers.astype(np.min_scalar_type(min(int(integers.min(initial=0)), -int(integers.max(initial=0)) - 1)))
+
+
+def archived(**arrays: np.ndarray) -> bytes:
+    """Named arrays as one value that a table can hold."""
+    archive = io.BytesIO()
+    np.savez(archive, **arrays)
+    return archive.getvalue()
+
+
+def unarchived(archive: bytes) -> dict[str, np.ndarray]:
+    """The arrays that ``archived`` was given."""
+    return dict(np.load(io.BytesIO(archive)))
 
 
 class Search:

@@ -4,6 +4,9 @@ Vectors are dealt into shards and queries into blocks by a hash of their ids, so
 and one block however the data is skewed. The shards are searched in waves of growing size. After each
 wave every query learns its current kth result, which all trees of the next wave share as their floor:
 they prune against it from the root, and report only what beats it.
+
+Every shard meets every block. To keep that traffic low, both travel as single rows of narrow integers,
+and they grow with the data as far as the memory of a task allows.
 """
 
 import math
@@ -11,17 +14,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jsoncells.llm.ball_tree import NO_ID, NO_SCORE, Search, build, from_bytes, to_bytes
+from jsoncells.llm.ball_tree import NO_ID, NO_SCORE, Search, archived, build, from_bytes, narrowed, to_bytes, unarchived
 from jsoncells.llm.batches import shipped
 from jsoncells.operators.ranking import top_per_group
 from jsoncells.workspace import stored
 
-# The vector components in one shard and in one block of queries, which bound the memory of a task.
+# The vector components in one shard and in one block of queries, while there are few of them.
 SHARD_VALUES = 2**20
 BLOCK_VALUES = 2**18
+# Beyond ENOUGH_PARTS they grow instead, up to MAX_PART_GROWTH times, which bounds the memory of a task.
+ENOUGH_PARTS, MAX_PART_GROWTH = 16, 8
 # Each wave multiplies the shards searched so far by this.
 WAVE_GROWTH = 8
 
@@ -45,12 +50,13 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, or all if there are fewer.
 
-    Both tables are as ``quantize`` returns them, and are read several times. Ties go to the smaller id,
+    Both tables are as ``quantize`` returns them, and are read once. Ties go to the smaller id,
     and a query never finds the vector with its own id. Missing components count as 0, and a score
     beyond 64 bits as the nearest that fits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    vectors, queries = (stored(table.select("vec_id", "vector")) for table in (vectors, queries))
     n_shards, n_blocks = _n_parts(vectors, SHARD_VALUES), _n_parts(queries, BLOCK_VALUES)
     trees = stored(
         vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).alias("shard"))
@@ -63,7 +69,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     while searched < n_shards:
         wave = range(searched, min(n_shards, max(1, searched * WAVE_GROWTH)))
         floors = best.where(f"position = {k:d}").selectExpr("query_id", "score AS floor", "vec_id AS floor_id")
-        asking = queries.join(floors, "query_id", "left").withColumn("shard", _each_of(wave))
+        asking = (
+            queries.join(floors, "query_id", "left")
+            .groupBy("block")
+            .applyInArrow(shipped(_bundle), "block long, queries binary")
+            .withColumn("shard", _each_of(wave))
+        )
         asked = trees.where(F.col("shard").between(wave[0], wave[-1])).withColumn("block", _each_of(range(n_blocks)))
         found = (
             asking.groupBy("shard", "block")
@@ -78,10 +89,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
 def _n_parts(vectors: DataFrame, values_per_part: int) -> int:
     values = vectors.agg(F.sum(F.size("vector") + _ROW_OVERHEAD_VALUES)).first()[0]
-    return math.ceil((values or 1) / values_per_part)
+    small_parts = math.ceil((values or 1) / values_per_part)
+    return max(min(small_parts, ENOUGH_PARTS), math.ceil(small_parts / MAX_PART_GROWTH))
 
 
-def _each_of(numbers: range):
+def _each_of(numbers: range) -> Column:
     return F.expr(f"explode(sequence({numbers[0]}L, {numbers[-1]}L))")
 
 
@@ -98,9 +110,18 @@ def _plant(shard: pa.Table) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], "tree": [to_bytes(tree)]})
 
 
+def _bundle(block: pa.Table) -> pa.Table:
+    queries = archived(
+        own_ids=block["query_id"].to_numpy(),
+        queries=narrowed(_matrix(block["vector"])),
+        floors=block["floor"].fill_null(NO_SCORE).to_numpy(),
+        floor_ids=block["floor_id"].fill_null(NO_ID).to_numpy(),
+    )
+    return pa.table({"block": block["block"][:1], "queries": [queries]})
+
+
 def _search(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
     if not len(block) or not len(shard):
         return pa.schema(_RESULT).empty_table()
-    floors, floor_ids = block["floor"].fill_null(NO_SCORE).to_numpy(), block["floor_id"].fill_null(NO_ID).to_numpy()
-    search = Search(block["query_id"].to_numpy(), _matrix(block["vector"]), k, floors, floor_ids)
+    search = Search(k=k, **unarchived(block["queries"][0].as_py()))
     return pa.table(list(search.run(from_bytes(shard["tree"][0].as_py()))), schema=pa.schema(_RESULT))

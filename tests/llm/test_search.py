@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from jsoncells.llm import ball_tree, search
+from jsoncells.workspace import stored
 from tests.llm.support import with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -55,6 +56,16 @@ def test_many_shards_and_blocks_with_a_third_of_the_vectors_alike(spark, monkeyp
     assert searched(spark, list(zip(vectors, embeddings.tolist()))) == expected
 
 
+def test_shards_grow_with_the_data_but_only_up_to_their_bound(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(search, "SHARD_VALUES", 100)
+    monkeypatch.setattr(search, "stored", lambda rows: tables.append(stored(rows)) or tables[-1])
+    embeddings = np.random.default_rng(2).normal(0, 300, (800, 4))
+    vectors = {n: [math.floor(256 * x) for x in row] for n, row in enumerate(embeddings)}
+    assert searched(spark, list(enumerate(embeddings.tolist()))) == brute_force(vectors, range(0, 800, 10), 5)
+    assert [table.count() for table in tables if "tree" in table.columns] == [20]
+
+
 def test_odd_vectors(spark):
     unusable = [(10, None), (20, [None, 1.0]), (30, [math.nan]), (40, [-math.inf]), (None, [1.0])]
     usable = [(0, [1.0, -0.001]), (1, [1.0]), (1, [2.0]), (2, []), (3, [0.0, 1.0, 9.0]), (3, [0.0, 1.0, 9.0])]
