@@ -66,7 +66,8 @@ def plan_mix(
         .withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
     )
     draws = sizes.select("source_key", "draw", "size", F.explode(F.array(*levels)["budget"]).alias("budget"))
-    thresholds = _thresholds(draws, targets.selectExpr(*_SEARCH, "target - epochs * source_size AS need"))
+    searches = targets.selectExpr(*_SEARCH, "target - epochs * source_size AS need").where("need > 0")
+    thresholds = _thresholds(draws, searches)
     return checkpoint(targets.join(thresholds, _SEARCH, "left").fillna({"threshold": 0}))
 
 

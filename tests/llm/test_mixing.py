@@ -80,3 +80,10 @@ def test_the_query_comes_near_every_target_and_reruns_agree(spark):
     for source, target in targets.items():
         assert 2 * abs(taken[source] - target) <= max(size for name, size in given.values() if name == source)
     assert rows == sorted(queries.source_mix(spark, SAMPLE).collect())
+
+
+def test_empty_texts_are_not_repeated_beyond_the_most_epochs(spark):
+    rows = [(n, "two words" if n == 0 else "", "a") for n in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(table, mixing.cyclic_weights(table), budget=5.0, max_epochs=3)
+    assert sorted(row.doc_id for row in mixed.collect()) == sorted([*range(200)] * 3)
