@@ -6,12 +6,14 @@ from the shorter tiers. The sequences of a tier are then grouped into steps of l
 (after Yao et al., "Hierarchical Balance Packing", 2025).
 
 Every task tokenizes and packs its own rows, in blocks of some thousand documents. So a text is
-tokenized once and never shuffled. Steps are balanced over the whole corpus, from one narrow row per
-sequence.
+tokenized once and never shuffled. ``with_steps`` balances any pieces over the whole corpus, from one
+narrow row per sequence. ``pack_into_steps`` lets each block form what full steps it can, and leaves only
+the rest to that, so that few token ids are shuffled.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,9 @@ BLOCK_BYTES = 8 * 2**20
 LANES = 4
 
 _NUMBERS = ("row_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier")
+_PIECES = f"doc_id long, {', '.join(f'{name} long' for name in _NUMBERS)}, ids binary"
+# A block names a step after one of its sequences. Steps across blocks are numbered from beyond all of those.
+_FIRST_SHARED_STEP = 2**62
 
 
 class Piece(NamedTuple):
@@ -51,26 +56,27 @@ def pack(documents: DataFrame, tokenizer_path: str, tiers: Sequence[int] = TIERS
     sequence has exactly the length of its tier, except the last of each block and lane. The same
     partitions always give the same packing, whatever the order of their rows.
     """
-    if not tiers or min(tiers) < 1:
-        raise ValueError("tiers must be positive lengths")
-    encoder, n_bytes = Encoder(tokenizer_path), BLOCK_BYTES
+    return _numbered(documents).mapInArrow(shipped(_packer(tokenizer_path, tiers, end_id)), _PIECES)
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder.start(), np.array([end_id], "<u4")
-        next_sequence = None
-        for block in blocks(batches, n_bytes):
-            # Row ids count up from a start of the partition's own, and so do its sequence ids.
-            first_row = block["row_id"][0].as_py()
-            next_sequence = next_sequence or first_row
-            ids = [np.concatenate([encode(text), end]) for text in block["text"].to_pylist()]
-            sequences = [packed for lane in _lanes(block["doc_id"].to_pylist(), ids) for packed in arrange(lane, tiers)]
-            yield _piece_rows(block["doc_id"], ids, sequences, first_row, next_sequence)
-            next_sequence += len(sequences)
 
-    ordered = documents.select(F.col("doc_id").cast("long"), whole_text()).sortWithinPartitions("doc_id", "text")
-    rows = ordered.withColumn("row_id", F.monotonically_increasing_id())
-    schema = f"doc_id long, {', '.join(f'{name} long' for name in _NUMBERS)}, ids binary"
-    return rows.mapInArrow(shipped(pack_partition), schema)
+def pack_into_steps(
+    documents: DataFrame,
+    tokenizer_path: str,
+    tiers: Sequence[int] = TIERS,
+    end_id: int = 0,
+    ranks: int = 8,
+    tokens_per_rank: int = 8192,
+) -> DataFrame:
+    """The pieces of ``pack``, each with its sequence's ``step`` within its tier and the ``rank`` that trains on it.
+
+    Steps are filled and dealt as by ``balance_steps``, and only a tier's last one is short, but their
+    numbers have gaps. Of each block, lane and tier, less than one step is shuffled.
+    """
+    packer, deal = _packer(tokenizer_path, tiers, end_id), partial(_with_full_steps, ranks, tokens_per_rank)
+    schema = f"{_PIECES}, step long, rank int"
+    pieces = stored(_numbered(documents).mapInArrow(shipped(lambda batches: map(deal, packer(batches))), schema))
+    left_over = with_steps(pieces.where("step IS NULL").drop("step", "rank"), ranks, tokens_per_rank)
+    return pieces.where("step IS NOT NULL").union(left_over.withColumn("step", F.col("step") + _FIRST_SHARED_STEP))
 
 
 def arrange(documents: Sequence[Piece], tiers: Sequence[int]) -> Iterator[tuple[int, list[Piece]]]:
@@ -130,6 +136,50 @@ def assemble(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    ordered = documents.select(F.col("doc_id").cast("long"), whole_text()).sortWithinPartitions("doc_id", "text")
+    return ordered.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _packer(tokenizer_path: str, tiers: Sequence[int], end_id: int) -> Callable:
+    """The function that packs a partition, into one batch of pieces per block and lane."""
+    if not tiers or min(tiers) < 1:
+        raise ValueError("tiers must be positive lengths")
+    encoder, n_bytes = Encoder(tokenizer_path), BLOCK_BYTES
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = encoder.start(), np.array([end_id], "<u4")
+        next_sequence = None
+        for block in blocks(batches, n_bytes):
+            # Row ids count up from a start of the partition's own, and so do its sequence ids.
+            first_row = block["row_id"][0].as_py()
+            next_sequence = next_sequence or first_row
+            ids = [np.concatenate([encode(text), end]) for text in block["text"].to_pylist()]
+            for lane in filter(None, _lanes(block["doc_id"].to_pylist(), ids)):
+                sequences = list(arrange(lane, tiers))
+                yield _piece_rows(block["doc_id"], ids, sequences, first_row, next_sequence)
+                next_sequence += len(sequences)
+
+    return pack_partition
+
+
+def _with_full_steps(ranks: int, tokens_per_rank: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Add ``step, rank``, null for the cheapest sequences of each tier where they do not fill a step."""
+    ids, first_piece, sequence = np.unique(pieces["sequence_id"].to_numpy(), return_index=True, return_inverse=True)
+    tiers, costs = pieces["tier"].to_numpy()[first_piece], np.bincount(sequence, pieces["length"].to_numpy() ** 2)
+    # Ties are scattered, or the whole windows of a long document would all share a step.
+    by_cost = np.lexsort((np.random.default_rng(0).permutation(len(ids)), -costs))
+    step, rank = np.full(len(ids), -1), np.full(len(ids), -1, np.int32)
+    for tier in np.unique(tiers):
+        own, per_step = by_cost[tiers[by_cost] == tier], ranks * max(tokens_per_rank // tier, 1)
+        full = own[: len(own) - len(own) % per_step].reshape(-1, per_step)
+        dealt = np.arange(per_step) % (2 * ranks)
+        step[full], rank[full] = ids[full[:, :1]], np.minimum(dealt, 2 * ranks - 1 - dealt)
+    for name, values in (("step", step[sequence]), ("rank", rank[sequence])):
+        pieces = pieces.append_column(name, pa.array(values, mask=values < 0))
+    return pieces
+
+
 def _lanes(doc_ids: list[int | None], ids: list[np.ndarray]) -> list[list[Piece]]:
     lanes, repeat = [[] for _ in range(LANES)], 0
     for row, doc_id in enumerate(doc_ids):

@@ -80,6 +80,26 @@ def test_the_order_of_rows_does_not_matter(spark):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert packing.with_steps(packing.pack(documents(spark, []), TOKENIZER)).count() == 0
+    assert packing.pack_into_steps(documents(spark, []), TOKENIZER).count() == 0
+
+
+def test_blocks_form_most_steps_themselves_and_only_one_step_per_tier_is_short(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 60_000)
+    table = documents(spark, [*ODD_TEXTS, *(prose(n, 1 + n % 70 * (n % 3 == 0)) for n in range(1500))])
+    stepped = packing.pack_into_steps(table, TOKENIZER, tiers=(16, 64), ranks=4, tokens_per_rank=128).collect()
+    plain = packing.pack(table, TOKENIZER, tiers=(16, 64)).collect()
+    assert Counter(row[:-2] for row in stepped) == Counter(map(tuple, plain))
+    assert all(len({(p.step, p.rank) for p in own}) == 1 for own in grouped(stepped, "sequence_id", "offset").values())
+
+    sequences, loads = defaultdict(set), defaultdict(Counter)
+    for piece in stepped:
+        sequences[piece.tier, piece.step].add(piece.sequence_id)
+        loads[piece.tier, piece.step][piece.rank] += piece.length**2
+    last = {tier: max(step for own, step in sequences if own == tier) for tier in (16, 64)}
+    full = [(tier, step) for tier, step in sequences if step != last[tier]]
+    assert all(len(sequences[tier, step]) * tier == 4 * 128 and len(loads[tier, step]) == 4 for tier, step in full)
+    assert sum(4 * max(loads[step].values()) for step in full) < 1.05 * sum(loads[step].total() for step in full)
+    assert sum(p.length for p in stepped if p.step >= 2**62) < 0.1 * sum(p.length for p in stepped)
 
 
 def test_the_query_covers_every_token_with_little_padding_in_balanced_steps(spark):
