@@ -46,11 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included and null texts as empty; returns the pieces with their ids.
-
-    Steps depend on the trainer's ranks. ``packing.balance_steps`` makes them from this table without its ids.
-    """
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Pack every row, repeats included and null texts as empty; returns the pieces with their ids and steps."""
+    return packing.pack_into_steps(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
