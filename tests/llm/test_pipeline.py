@@ -36,6 +36,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
         ids.setdefault((piece.doc_id, piece.row_id), []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     assert Counter(doc_id for doc_id, _ in ids) == copies
+    assert all(piece.step is not None and piece.rank in range(8) for piece in results["packing"])
     assert all(tokenizer.decode(own[:-1]) == redacted[doc_id] for (doc_id, _), own in ids.items())
 
 
