@@ -77,7 +77,8 @@ def repeated_lines(deliveries: DataFrame) -> DataFrame:
         )
         .where("n_deliveries > 1")
     )
-    return dedup_by_content(deliveries).selectExpr("row_key", "value AS line").join(repeats, "row_key")
+    lines = dedup_by_content(deliveries, partition_by_key=True).selectExpr("row_key", "value AS line")
+    return lines.join(repeats, "row_key")
 
 
 def source_overlap(deliveries: DataFrame) -> DataFrame:

@@ -14,10 +14,16 @@ def key_by_content(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(LINE_KEY, "line AS value")
 
 
-def dedup_by_content(lines: DataFrame) -> DataFrame:
-    """As ``key_by_content``, each distinct line once, with ``n_lines``, how often it came."""
-    keyed = key_by_content(lines).groupBy("row_key")
-    return keyed.agg(F.expr("max(value) AS value"), F.expr("count(*) AS n_lines"))
+def dedup_by_content(lines: DataFrame, partition_by_key: bool = False) -> DataFrame:
+    """As ``key_by_content``, each distinct line once, with ``n_lines``, how often it came.
+
+    Grouping by the line needs no sort. ``partition_by_key`` does sort, but leaves the rows partitioned
+    by ``row_key``, which spares a following join or bucketed write a second shuffle of the lines.
+    """
+    n_lines = F.expr("count(*) AS n_lines")
+    if partition_by_key:
+        return key_by_content(lines).groupBy("row_key").agg(F.expr("max(value) AS value"), n_lines)
+    return lines.groupBy("line").agg(n_lines).selectExpr(LINE_KEY, "line AS value", "n_lines")
 
 
 def into_column(values: DataFrame, family: str, qualifier: str) -> DataFrame:

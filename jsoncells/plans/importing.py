@@ -13,7 +13,7 @@ from jsoncells.operators.typed import POST_SCHEMA, Field, read_typed
 from jsoncells.operators.versions import check_column, latest
 from jsoncells.plans.outcome import ImportCounters, RecordCounters, account_for
 from jsoncells.sources.snapshots import Snapshots
-from jsoncells.sources.tables import KeyedTable, cell_table
+from jsoncells.sources.tables import BucketedCellTable, KeyedTable, cell_table
 from jsoncells.sources.text_files import read_lines
 from jsoncells.workspace import cached
 
@@ -38,7 +38,7 @@ def import_lines(
     """
     check_column(family, qualifier)
     target, seen = cell_table(lines.sparkSession, table), Observation()
-    distinct = dedup_by_content(lines)
+    distinct = dedup_by_content(lines, partition_by_key=only_new or isinstance(target, BucketedCellTable))
     if only_new and target.exists():
         known = target.column(family, qualifier).selectExpr("row_key", "false AS wanted").distinct()
         distinct = distinct.join(known, "row_key", "left").fillna({"wanted": True})
