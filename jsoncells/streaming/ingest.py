@@ -1,7 +1,7 @@
 """Continuous import, routing and upserts.
 
-These jobs keep no state and read no stored rows: every batch is an upsert, and the tables resolve
-repeats and replays. The cost of a batch does not grow with the tables.
+These jobs keep no state and, unless asked to, read no stored rows: every batch is an upsert, and the
+tables resolve repeats and replays. The cost of a batch does not grow with the tables.
 """
 
 import time
@@ -24,15 +24,25 @@ from jsoncells.workspace import cached
 
 
 def stream_import(
-    lines: DataFrame, table: str, family: str, qualifier: str, progress: str, interval: str | None = None
+    lines: DataFrame,
+    table: str,
+    family: str,
+    qualifier: str,
+    progress: str,
+    interval: str | None = None,
+    only_new: bool = False,
 ) -> StreamingQuery:
-    """Store arriving lines under the hash of their text, one cell per distinct line."""
+    """Store arriving lines under the hash of their text, one cell per distinct line.
+
+    A line that comes again in a later batch is one more version of its cell until the table is compacted.
+    With ``only_new`` it is not written at all, for the price of reading the stored keys in every batch.
+    """
     check_column(family, qualifier)
     tally = _line_tally(lines.sparkSession, progress)
     versions = _rising_versions(cell_table(lines.sparkSession, table))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        read = import_lines(batch, table, family, qualifier, version=next(versions))
+        read = import_lines(batch, table, family, qualifier, only_new, next(versions))
         tally.upsert(batch.sparkSession.sql(f"SELECT {batch_id}L AS batch_id, {read.n_lines}L AS n_lines"), batch_id)
 
     return start(lines.selectExpr("line"), store, progress, interval)

@@ -193,3 +193,14 @@ def test_an_import_reads_each_batch_once(spark, odd, tmp_path):
     query = ingest.stream_import(lines, str(tmp_path / "out"), "data", "json", str(tmp_path / "progress"))
     query.awaitTermination()
     assert query.lastProgress.numInputRows == len(odd.feed_lines)
+
+
+def test_an_import_of_only_new_lines_stores_no_repeat_of_an_earlier_batch(spark, odd, tmp_path):
+    table, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    batches = [odd.feed_lines[::2], odd.feed_lines, odd.feed_lines]
+    for number, batch in enumerate(batches):
+        write_table(tmp_path / f"inbox/{number}.parquet", "feed_lines", batch)
+        lines = stream_rows(spark, str(tmp_path / "inbox"), SCHEMAS["feed_lines"])
+        ingest.stream_import(lines, table, "data", "json", progress, only_new=True).awaitTermination()
+    assert_same_rows(spark.read.parquet(table).select("value").collect(), {(row.line,) for row in odd.feed_lines})
+    assert ingest.lines_read(spark, progress) == sum(map(len, batches))
