@@ -90,9 +90,13 @@ def ablations(entries: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD,
 
     ``n_kept`` documents pass the policy and ``n_failed`` fail the rule. Dropping the rule would regain
     ``n_regained`` documents with ``words_regained``. ``always_with`` has the bits of the policy that
-    every document failing the rule fails too, which gives redundant rules away.
+    every document failing the rule fails too, which gives redundant rules away. ``n_undecided`` documents
+    fail no rule of the policy but were not put to all of them. A rule that was not evaluated is never
+    taken as passed, neither for keeping a document nor for regaining it.
     """
-    outcomes = entries.groupBy("failed").agg(F.expr("count(*) AS n"), F.expr("sum(n_words) AS words"))
+    outcomes = entries.groupBy("failed", F.expr("failed | ~evaluated AS unpassed")).agg(
+        F.expr("count(*) AS n"), F.expr("sum(n_words) AS words")
+    )
     trials = [
         F.struct(
             F.lit(policy.version).alias("policy"),
@@ -107,11 +111,12 @@ def ablations(entries: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD,
         outcomes.select("*", F.inline(F.array(*trials)))
         .groupBy("policy", "rule")
         .agg(
-            F.expr("sum(if(failed & mask = 0, n, 0)) AS n_kept"),
+            F.expr("sum(if(unpassed & mask = 0, n, 0)) AS n_kept"),
             F.expr("sum(if(failed & bit != 0, n, 0)) AS n_failed"),
-            F.expr("sum(if(failed & mask = bit, n, 0)) AS n_regained"),
-            F.expr("sum(if(failed & mask = bit, words, 0)) AS words_regained"),
+            F.expr("sum(if(unpassed & mask = bit, n, 0)) AS n_regained"),
+            F.expr("sum(if(unpassed & mask = bit, words, 0)) AS words_regained"),
             F.expr("bit_and(failed & mask) FILTER (WHERE failed & bit != 0) AS always_with"),
+            F.expr("sum(if(failed & mask = 0 AND unpassed & mask != 0, n, 0)) AS n_undecided"),
         )
     )
 

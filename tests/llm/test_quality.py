@@ -66,6 +66,16 @@ def test_ablations_equal_judging_again_without_the_rule(spark):
         assert report[rule.name][2:6] == (2, n_failed, len(regained), sum(row.n_words for row in regained))
 
 
+def test_ablations_take_no_rule_as_passed_that_was_not_evaluated(spark):
+    older = quality.ledger(documents(spark, [CLEAN, JUNK["few_words"]]), quality.BASE.rules)
+    report = quality.ablations(older, [quality.Policy(9, quality.RULES[:3])])
+    assert {row.rule: (row.n_kept, row.n_undecided, row.n_failed, row.n_regained) for row in report.collect()} == {
+        "few_words": (0, 1, 1, 0),
+        "repeated_words": (0, 1, 0, 0),
+        "symbols": (0, 1, 0, 1),
+    }
+
+
 def test_filtering_keeps_rows_as_they_are_and_measures_once_without_python(spark):
     rows = spark.createDataFrame([(1, CLEAN), (1, CLEAN), (None, CLEAN), (2, None), (3, JUNK["symbols"])], DOCUMENTS)
     rows = with_clashing_columns(rows, "failed", "n_words", "measured")
