@@ -48,7 +48,8 @@ def author_link_components(edges: DataFrame) -> DataFrame:
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """From edges ``node > parent``, one edge from each node to the smallest that it is connected with."""
-    edges = _settle(edges)
+    # Settling deals the edges anew. A second pass takes one shuffle, and often saves the joins of two star steps.
+    edges = _settle(_settle(edges))
     while not _is_star_forest(edges):
         edges = _settle(_small_star(_settle(_large_star(edges))))
     return edges

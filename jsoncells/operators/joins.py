@@ -20,16 +20,17 @@ _FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
 _WORDS_PER_PAGE = 256
 
 
-def heavy_keys(rows: DataFrame, on: Sequence[str], pairwise: bool = False) -> dict[int, int]:
+def heavy_keys(rows: DataFrame, on: Sequence[str], pairwise: bool = False, counts: str = "1") -> dict[int, int]:
     """The ``xxhash64`` of each key that is too heavy for one task, with how many tasks it deserves.
 
     With P shuffle partitions only the P heaviest keys are fetched: any other holds less than one
     partition's fair share. With ``pairwise`` a key weighs the square of its rows, as in a self-join.
+    Where the keys were counted before, pass that aggregate as ``rows`` and name its column of ``counts``.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heaviest = (
         rows.groupBy(F.expr(_key_hash(on)))
-        .agg(F.expr(f"pow(count(*), {2 if pairwise else 1}) AS weight"))
+        .agg(F.expr(f"pow(sum({counts}), {2 if pairwise else 1}) AS weight"))
         .where(f"weight > {HOT_KEY_ROWS}")
         .orderBy(F.desc("weight"))
         .take(partitions)
@@ -44,8 +45,8 @@ class Salting:
     each shard, and the two are joined on ``keys``. Without heavy keys both change nothing.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], pairwise: bool = False):
-        shards = heavy_keys(rows, on, pairwise)
+    def __init__(self, rows: DataFrame, on: Sequence[str], pairwise: bool = False, counts: str = "1"):
+        shards = heavy_keys(rows, on, pairwise, counts)
         self.keys = [*on, "_shard"] if shards else list(on)
         self._hash = _key_hash(on)
         self._shards = None

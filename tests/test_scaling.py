@@ -172,3 +172,9 @@ def test_records_are_parsed_once_and_without_python(spark, odd, name):
 @pytest.mark.parametrize("name", ["top_links_per_day", "top_values_per_field"])
 def test_top_lists_are_cut_before_the_shuffle(spark, odd, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(QUERIES[name](spark, odd.folder)))
+
+
+def test_heavy_keys_are_the_same_from_rows_and_from_their_counts(spark, as_if_large):
+    rows = spark.range(30, numPartitions=2).selectExpr("if(id < 10, 0, id) AS key")
+    from_counts = joins.heavy_keys(rows.groupBy("key").count(), ["key"], counts="count")
+    assert from_counts == joins.heavy_keys(rows, ["key"]) and list(from_counts.values()) == [4]
