@@ -25,7 +25,7 @@ from jsoncells.llm.batches import bytes_of, map_blocks, offsets_of, runs_of, shi
 from jsoncells.llm.expressions import whole_text, wrapped
 from jsoncells.llm.hyperminhash import N_BUCKETS, REGISTER, band_width, estimate_jaccard, shingle_sets, sketch
 from jsoncells.operators.components import smallest_connected
-from jsoncells.operators.joins import join_small_or_salted, prefilter, salted_join
+from jsoncells.operators.joins import Salting, join_small_or_salted, prefilter
 from jsoncells.workspace import checkpoint, stored
 
 # A hub is cut into at least BLOCKS_PER_HUB blocks where their size allows, and into more where it demands.
@@ -101,7 +101,7 @@ def _components(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame
     schema = "doc_id long, text_hash long, n_shingles long, set_hash binary, registers binary"
     sketches = stored(map_blocks(texts, partial(_sketch_block, similarity), schema))
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = checkpoint(_smallest_of_several(usable, "set_hash", "first"))
+    firsts = checkpoint(_smallest_of_several(usable, "set_hash", "first").drop("n_rows"))
     marked = join_small_or_salted(usable, firsts, ["set_hash"], "left")
     representatives = marked.where("first IS NULL OR first = doc_id").select(*_ROW, "registers")
     links = _confirmed_links(_hubs(representatives, similarity), representatives, texts, similarity)
@@ -110,7 +110,10 @@ def _components(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame
 
 
 def _smallest_of_several(rows: DataFrame, key: str, name: str) -> DataFrame:
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.expr("max(doc_id) AS largest"))
+    """For each ``key`` that several documents have: the smallest of their ids as ``name``, and its ``n_rows``."""
+    ends = rows.groupBy(key).agg(
+        F.min("doc_id").alias(name), F.expr("max(doc_id) AS largest"), F.expr("count(*) AS n_rows")
+    )
     return ends.where(F.col(name) < F.col("largest")).drop("largest")
 
 
@@ -122,7 +125,8 @@ def _hubs(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         "doc_id", f"xxhash64(band, substring(registers, band * {n_bytes} + 1, {n_bytes})) AS bucket"
     )
     leaders = checkpoint(_smallest_of_several(buckets, "bucket", "leader"))
-    shared = salted_join(prefilter(buckets, leaders, ["bucket"]), leaders, ["bucket"])
+    salting = Salting(leaders, ["bucket"], counts="n_rows")
+    shared = salting.join(prefilter(buckets, leaders, ["bucket"]), leaders.drop("n_rows"))
     led = checkpoint(shared.select("leader", "doc_id").distinct())
     # One step only: following leaders any further would chain unrelated buckets into a giant hub.
     merged = checkpoint(led.where("leader < doc_id").groupBy("doc_id").agg(F.min("leader")).toDF("leader", "hub"))
