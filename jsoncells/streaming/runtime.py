@@ -1,8 +1,8 @@
 """What the streaming jobs share: their sources, how they start, and how they drop repeats.
 
 No job uses a watermark, since none may drop a row for being late. State therefore grows with the
-data. It lives in RocksDB, never on the heap, and a batch fetches only the keys that it holds. A
-job's ``progress`` folder and its output tables belong together: start both anew, or neither.
+data. It lives in RocksDB, never on the heap, and a batch fetches only the keys, or the shards of keys,
+that it holds. A job's ``progress`` folder and its output tables belong together: start both anew, or neither.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -1,25 +1,25 @@
 """Bursts of posting per author, kept current as records arrive.
 
 Spark's own session windows would either drop late records or rewrite every session in every batch.
-Here the calendar is cut into periods, and the sessions of one author in one period are one entry of
-keyed state. A batch fetches only the entries that its records fall into, however late they are, and
-writes only the sessions that changed. The rare session that crosses periods is stored in parts.
+Here the calendar is cut into periods, and the sessions of one shard of authors in one period are one
+entry of keyed state. A batch fetches only the entries that its records fall into, however late they are,
+and writes only the sessions that changed. The rare session that crosses periods is stored in parts.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from jsoncells.functions.batched import shipped
 from jsoncells.sources.tables import KeyedTable
 from jsoncells.streaming.counters import new_posts
 from jsoncells.streaming.runtime import start
+from jsoncells.streaming.shards import update_state, with_shard
 
 # A period is this many gaps long, and so holds at most this many sessions of an author.
 GAPS_PER_PERIOD = 1024
@@ -29,31 +29,30 @@ _STRETCH = "first long, last long, n long"
 
 
 def stream_sessions(
-    lines: DataFrame, table: str, progress: str, interval: str | None = None, gap_seconds: int = 1800
+    lines: DataFrame,
+    table: str,
+    progress: str,
+    interval: str | None = None,
+    gap_seconds: int = 1800,
+    shards: int = 2048,
 ) -> StreamingQuery:
-    """Keep ``author_sessions`` current. A pause of more than ``gap_seconds`` ends a session."""
+    """Keep ``author_sessions`` current. A pause of more than ``gap_seconds`` ends a session.
 
-    def update(key: tuple, bursts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3)
-        fresh = [np.column_stack([some["first"], some["last"], some["n"]]) for some in bursts]
-        sessions = _merged(np.vstack([known, *fresh]), gap_seconds)
-        state.update((sessions.tobytes(),))
-        yield pd.DataFrame({"author": key[0], **dict(zip(("first", "last", "n"), _changes(known, sessions).T))})
-
-    changes = (
+    Allow one of the ``shards`` for some thousand sessions of a period.
+    """
+    bursts = (
         new_posts(lines)
         .selectExpr("author", f"bigint(posted - {_ORIGIN}) AS second", f"second div {gap_seconds:d} AS slot")
         .mapInArrow(shipped(_bursts), f"author string, slot long, {_STRETCH}")
-        .withColumn("period", F.expr(f"slot div {GAPS_PER_PERIOD}"))
-        .groupBy("author", "period")
-        .applyInPandasWithState(update, f"author string, {_STRETCH}", "sessions binary", "append", "NoTimeout")
-        .selectExpr(
-            "author",
-            f"timestampadd(SECOND, first, {_ORIGIN}) AS started_at",
-            f"timestampadd(SECOND, last, {_ORIGIN}) AS ended_at",
-            "n",
-            f"{gap_seconds:d} AS gap_seconds",
-        )
+        .selectExpr("author", "first", "last", "n", f"slot div {GAPS_PER_PERIOD} AS period")
+    )
+    sharded, merge = with_shard(bursts, "author", shards, progress), partial(shipped(_merge), gap_seconds=gap_seconds)
+    changes = update_state(sharded, ["shard", "period"], merge, f"author string, {_STRETCH}").selectExpr(
+        "author",
+        f"timestampadd(SECOND, first, {_ORIGIN}) AS started_at",
+        f"timestampadd(SECOND, last, {_ORIGIN}) AS ended_at",
+        "n",
+        f"{gap_seconds:d} AS gap_seconds",
     )
     return start(changes, author_sessions(lines.sparkSession, table).upsert, progress, interval)
 
@@ -93,15 +92,26 @@ def _bursts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from bursts.rename_columns(names).to_batches()
 
 
-def _merged(stretches: np.ndarray, gap_seconds: int) -> np.ndarray:
-    """Rows of first second, last second and count, joined wherever they come within the gap."""
-    first, last, n = stretches[np.argsort(stretches[:, 0])].T
-    opens = np.flatnonzero(np.append(True, first[1:] > np.maximum.accumulate(last)[:-1] + gap_seconds))
-    return np.column_stack([first[opens], np.maximum.reduceat(last, opens), np.add.reduceat(n, opens)])
-
-
-def _changes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """The sessions that are new or have grown, and, with a count of zero, those whose start is gone."""
-    counts, starts = dict(before[:, [0, 2]].tolist()), set(after[:, 0].tolist())
-    grown = [session for session in after.tolist() if counts.get(session[0]) != session[2]]
-    return np.array(grown + [[first, last, 0] for first, last, _ in before.tolist() if first not in starts])
+def _merge(known: pa.Table, bursts: pa.Table, gap_seconds: int) -> tuple[pa.Table, pa.Table]:
+    """Join each author's sessions and bursts wherever they come within the gap.
+
+    Returns all sessions, and the changes: the sessions that are new or have grown and, with a count of
+    zero, those whose start is gone.
+    """
+    stretches = pa.concat_tables([known, bursts])
+    first, last, n = (stretches[name].to_numpy() for name in ("first", "last", "n"))
+    author = stretches["author"].combine_chunks().dictionary_encode().indices.to_numpy()
+    # The authors' times are laid end to end, more than a gap apart, so that one pass serves them all.
+    shift = author.astype(np.int64) * (last.max() - first.min() + gap_seconds + 1)
+    # A known session stays ahead of a burst with the same start, and so is not taken for absorbed.
+    order = np.argsort(first + shift, kind="stable")
+    reach = np.maximum.accumulate((last + shift)[order]) + gap_seconds
+    opens = np.flatnonzero(np.append(True, (first + shift)[order][1:] > reach[:-1]))
+    openers = order[opens]
+    ends, counts = np.maximum.reduceat(last[order], opens), np.add.reduceat(n[order], opens)
+    sessions = pa.table([stretches["author"].take(openers), first[openers], ends, counts], schema=known.schema)
+
+    grown = sessions.filter((openers >= len(known)) | (counts > n[openers]))
+    absorbed = known.filter(~np.isin(np.arange(len(known)), openers)).drop_columns("n")
+    removals = absorbed.append_column("n", pa.array(np.zeros(len(absorbed), np.int64)))
+    return sessions, pa.concat_tables([grown, removals])

@@ -169,6 +169,28 @@ def test_the_tenth_batch_costs_what_the_first_did(spark, tmp_path, monkeypatch,
     assert_same_rows(read(seen).collect(), EXPECTED[name](seen))
 
 
+def test_sessions_of_many_authors_share_few_state_entries_also_after_a_restart(spark, tmp_path):
+    rng, lines = random.Random(1), []
+    table, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    for batch, shards in enumerate([4, 64]):
+        times = (f"2024-03-01T0{rng.randrange(4)}:{rng.choice(['00', '30'])}:0{rng.randrange(2)}Z" for _ in range(900))
+        posts = (json.dumps({"author": f"a\0{n % 300}", "posted": time}) for n, time in enumerate(times))
+        arrived = [(f"file {batch}", n, line, None, datetime(2024, 3, 1)) for n, line in enumerate(posts)]
+        write_table(tmp_path / f"inbox/{batch}.parquet", "feed_lines", arrived)
+        lines += arrived
+        stream = stream_rows(spark, str(tmp_path / "inbox"), SCHEMAS["feed_lines"])
+        query = sessions.stream_sessions(stream, table, progress, shards=shards)
+        query.awaitTermination()
+        assert _entries_updated_in_python(query) == 4
+    expected = EXPECTED["stream_author_sessions"](write_dataset(tmp_path / "all", feed_lines=lines))
+    assert_same_rows(sessions.author_sessions(spark, table).current().drop("version").collect(), expected)
+
+
+def _entries_updated_in_python(query):
+    (state,) = (state for state in query.lastProgress.stateOperators if "Pandas" in state.operatorName)
+    return state.numRowsUpdated
+
+
 def test_the_writes_of_a_busy_row_spread_over_tasks_and_stay_so_after_a_restart(spark, tmp_path):
     tables = {
         "info_cells": [(b"hot", "data", "author", "ann", 10**9 + n) for n in range(120)],
