@@ -2,13 +2,12 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from jsoncells.functions import json_text
 from jsoncells.functions.batched import shipped
@@ -19,8 +18,10 @@ from jsoncells.operators.keys import LINE_KEY
 from jsoncells.operators.versions import column_writes
 from jsoncells.sources.tables import KeyedTable
 from jsoncells.streaming.runtime import first_arrivals, start
+from jsoncells.streaming.shards import update_state, with_shard
 
 _CAUSES = ("malformed", "not_object", "empty_object", "null_value")
+_LOWEST_VERSION = -(2**63)
 
 
 def stream_hourly_counters(
@@ -71,18 +72,21 @@ def stream_count_by_field(
     progress: str,
     interval: str | None = None,
     field: str = "author",
+    shards: int = 8192,
 ) -> StreamingQuery:
     """Keep ``field_counts`` current from cell writes that may come in any order.
 
     To take a count back, the job must know what each row counted for. That is its keyed state, which
-    sends a gain and a loss into a running sum whenever a newer write changes it.
+    sends a gain and a loss into a running sum whenever a newer write changes it. Allow one of the
+    ``shards`` for some thousand rows.
     """
     parsed = records.parse_fields(column_writes(writes, family, qualifier), {"key": field})
+    # One null would turn the versions of a whole shard into inexact floats in pandas.
+    version = f"coalesce(version, {_LOWEST_VERSION}L) AS version"
+    keys = parsed.selectExpr("row_key", f"{json_text.as_string('key')} AS key", version)
+    sharded = with_shard(keys.mapInArrow(shipped(_newest_per_batch), keys.schema), "row_key", shards, progress)
     counts = (
-        parsed.selectExpr("hex(row_key) AS row", f"{json_text.as_string('key')} AS key", "version")
-        .mapInArrow(shipped(_newest_per_batch), "row string, key string, version long")
-        .groupBy("row")
-        .applyInPandasWithState(_recount, "key string, change long", "key string, version long", "append", "NoTimeout")
+        update_state(sharded, ["shard"], shipped(_recount), "key string, change long")
         .where("key IS NOT NULL")
         .groupBy("key")
         .agg(F.expr("sum(change) AS n"))
@@ -98,15 +102,21 @@ def field_counts(spark: SparkSession, path: str) -> KeyedTable:
 def _newest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row with very many writes sends only a few to the task that holds its state."""
     for batch in batches:
-        newest_first = batch.sort_by([("version", "descending")])
-        yield newest_first.take(pc.index_in(pc.unique(batch["row"]), newest_first["row"]))
-
-
-def _recount(_: tuple, writes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = [tuple(state.get)] if state.exists else []
-    arrived = [write for some in writes for write in zip(some["key"].tolist(), some["version"].tolist())]
-    newest = max(known + arrived, key=lambda write: write[1])
-    state.update(newest)
-    old_key = known[0][0] if known else None
-    if newest[0] != old_key:
-        yield pd.DataFrame({"key": [old_key, newest[0]], "change": [-1, 1]})
+        yield batch.take(_newest(batch))
+
+
+def _newest(writes: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The position of each row's highest version; of equal ones, the first."""
+    newest_first = pc.sort_indices(writes, [("version", "descending")])
+    rows = writes["row_key"].take(newest_first)
+    return newest_first.take(pc.index_in(pc.unique(rows), rows)).to_numpy().astype(np.int64)
+
+
+def _recount(known: pa.Table, arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The newest write of each row, and the ``change`` of each ``key`` whose count it alters."""
+    writes = pa.concat_tables([known, arrived])
+    newest = _newest(writes)
+    keys = writes["key"].combine_chunks().dictionary_encode(null_encoding="encode")
+    codes, n_keys = keys.indices.to_numpy(), len(keys.dictionary)
+    change = np.bincount(codes[newest], minlength=n_keys) - np.bincount(codes[: len(known)], minlength=n_keys)
+    return writes.take(newest), pa.table({"key": keys.dictionary, "change": change}).filter(change != 0)

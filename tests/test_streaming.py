@@ -186,6 +186,25 @@ def test_sessions_of_many_authors_share_few_state_entries_also_after_a_restart(s
     assert_same_rows(sessions.author_sessions(spark, table).current().drop("version").collect(), expected)
 
 
+def test_counted_rows_share_few_state_entries_also_after_a_restart(spark, tmp_path):
+    rng, cells = random.Random(1), []
+    table, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    # The cut-off record is made up for the test.
+    texts = ['{"author":', *(json.dumps({"author": author}) for author in ("", "a\0b", "a\0c", 7))]
+    for batch, shards in enumerate([4, 64]):
+        # Half of the second batch is older than the first, by less than a double can tell.
+        versions = (2**62 + batch * (-1) ** n for n in range(300))
+        arrived = [(n.to_bytes(2), "data", "json", rng.choice(texts), version) for n, version in enumerate(versions)]
+        write_table(tmp_path / f"inbox/{batch}.parquet", "json_cells", arrived)
+        cells += arrived
+        stream = stream_rows(spark, str(tmp_path / "inbox"), SCHEMAS["json_cells"])
+        query = counters.stream_count_by_field(stream, "data", "json", table, progress, shards=shards)
+        query.awaitTermination()
+        assert _entries_updated_in_python(query) == 4
+    expected = EXPECTED["stream_count_by_field"](write_dataset(tmp_path / "all", json_cells=cells))
+    assert_same_rows(counters.field_counts(spark, table).current().drop("version").collect(), expected)
+
+
 def _entries_updated_in_python(query):
     (state,) = (state for state in query.lastProgress.stateOperators if "Pandas" in state.operatorName)
     return state.numRowsUpdated
