@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jsoncells.cli import run_job
 from jsoncells.queries.common import RECORD_COLUMN, labelled, readable
 from jsoncells.sources.datasets import read_table, table_path
-from jsoncells.sources.tables import CATALOG_PREFIX, BucketedCellTable, cell_table
+from jsoncells.sources.tables import BUCKET_BYTES, CATALOG_PREFIX, BucketedCellTable, bucket_count, cell_table
 from jsoncells.workspace import Workspace
 
 _COUNTERS = ("n_lines", "n_rows", "n_cols", "n_valid", "n_error", "n_written")
@@ -42,11 +42,13 @@ def run_jobs_on_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the import shuffles records. The copies stay in the session's catalog, under names of this run.
     """
     path, run = Workspace(spark).path, uuid.uuid4().hex
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    stored = {name: read_table(spark, data_dir, f"{name}_cells") for name in ("json", "flat", "info", "link")}
+    lines = read_table(spark, data_dir, "feed_lines").selectExpr("line AS value")
+    buckets = bucket_count(reduce(DataFrame.union, (writes.select("value") for writes in stored.values()), lines))
     named = {}
-    for name in ("json", "flat", "info", "link"):
+    for name, writes in stored.items():
         table = BucketedCellTable.create(spark, f"{name}_{run}", buckets, path(name))
-        table.append(read_table(spark, data_dir, f"{name}_cells"))
+        table.append(writes)
         named[name] = CATALOG_PREFIX + table.name
     options = {
         "import": ["-i", table_path(data_dir, "feed_lines"), "--format", "parquet", "-t", named["json"]],
@@ -54,6 +56,8 @@ def run_jobs_on_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "flatten": ["-i", named["json"], "-o", named["flat"], "-r", path("rejects/flatten")],
         "route": ["-i", named["json"], "-o", named["info"], "-l", named["link"], "-r", path("rejects/route")],
     }
+    # The import sorts each split of its input, so a split must stay as small as a bucket.
+    options["import"] += ["-D", f"spark.sql.files.maxPartitionBytes={BUCKET_BYTES}"]
     common = ["-D", f"spark.sql.shuffle.partitions={buckets}", "-c", ":".join(RECORD_COLUMN)]
     for job, arguments in options.items():
         run_job(spark, [job, *common, *arguments])

@@ -6,6 +6,7 @@ A table has one writer at a time.
 """
 
 import json
+import math
 import time
 import uuid
 from collections.abc import Sequence
@@ -20,6 +21,9 @@ from jsoncells.sources import filesystem
 
 CELL_SCHEMA = "row_key binary, family string, qualifier string, value string, version bigint"
 CATALOG_PREFIX = "table:"
+# Flattened, the records of a bucket take several times this, and a task must still sort them in memory.
+BUCKET_BYTES = 32 * 2**20
+_BYTES_BESIDE_VALUE = 64
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -35,6 +39,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def bucket_count(values: DataFrame) -> int:
+    """How many buckets a table needs for one cell per ``value``; at least one per shuffle partition or core."""
+    spark = values.sparkSession
+    size = values.selectExpr(f"sum(coalesce(octet_length(value), 0) + {_BYTES_BESIDE_VALUE}L)").first()[0] or 0
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    return max(fewest, math.ceil(size / BUCKET_BYTES))
+
+
 class KeyedTable:
     """A table in which, for each ``key``, the row with the highest ``order`` counts.
 
@@ -146,11 +158,11 @@ class BucketedCellTable(CellTable):
     def create(cls, spark: SparkSession, name: str, buckets: int, path: str | None = None) -> "BucketedCellTable":
         """Add an empty table to the catalog, in the warehouse or at a new ``path``.
 
-        One task reads a bucket, so allow a gigabyte or so for each.
+        One task sorts a whole bucket on every read; ``bucket_count`` keeps that from spilling to disk.
         """
         if path and filesystem.exists(spark, path):
             raise FileExistsError(path)
-        writer = no_rows(spark, CELL_SCHEMA).write.bucketBy(buckets, "row_key")
+        writer = no_rows(spark, CELL_SCHEMA).write.bucketBy(buckets, "row_key").option("compression", "zstd")
         (writer.option("path", path) if path else writer).saveAsTable(name, format="parquet")
         return cls(spark, name)
 

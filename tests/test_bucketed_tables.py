@@ -1,9 +1,12 @@
 """The jobs give the same results on bucketed tables, and move no record between partitions."""
 
+import json
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from jsoncells import cli
 from jsoncells.plans import flattening, importing
@@ -12,7 +15,7 @@ from jsoncells.sources.datasets import SCHEMAS, read_table, table_path
 from jsoncells.streaming.ingest import stream_import
 from jsoncells.streaming.runtime import stream_rows
 from tests.support import brute_force as bf
-from tests.support.data import write_table
+from tests.support.data import QUERIES, assert_same_rows, write_dataset, write_table
 
 COLUMN = ("data", "json")
 
@@ -70,6 +73,26 @@ def test_a_stream_fills_a_bucketed_table_that_can_then_be_compacted(spark, odd,
     assert stored(spark, table) == {(key, *COLUMN): line for key, line in bf.keyed_lines(odd).items()}
 
 
+def test_more_input_gives_more_buckets_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    def most_cells_in_a_task(n_lines):
+        records = (json.dumps({"author": f"a{n:05}", "link": f"l{n:05}"}) for n in range(n_lines))
+        lines = [("file", n, line, None, datetime(2024, 3, 1)) for n, line in enumerate(records)]
+        data = write_dataset(tmp_path / str(n_lines), feed_lines=lines)
+        cells = QUERIES["run_jobs_on_named_tables"](spark, data.folder)
+        assert_same_rows(cells.collect(), bf.run_jobs_on_named_tables(data))
+        tasks = cells.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        return max(n for _, n in tasks.collect())
+
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 20_000, raising=False)
+    assert most_cells_in_a_task(4800) < 1.5 * most_cells_in_a_task(1600)
+
+
+def test_the_files_of_a_bucketed_table_are_compressed_with_zstd(spark, odd, new_table):
+    table = tables.cell_table(spark, new_table())
+    table.append(read_table(spark, odd.folder, "json_cells"))
+    assert {name.split(".")[-2] for name in table.writes().inputFiles()} == {"zstd"}
+
+
 def test_a_catalog_table_without_buckets_is_refused(spark):
     tables.no_rows(spark, tables.CELL_SCHEMA).write.saveAsTable("plain_cells")
     with pytest.raises(ValueError, match="not bucketed"):
