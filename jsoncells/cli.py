@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from jsoncells.plans import counting, exporting, flattening, importing
+from jsoncells.plans.sharing import SharedRecords
 from jsoncells.queries import catalog
 from jsoncells.sources.tables import CATALOG_PREFIX, BucketedCellTable, cell_table
 from jsoncells.sources.text_files import read_lines, refuse_existing
@@ -28,12 +29,14 @@ class _Parser(argparse.ArgumentParser):
         raise UsageError(f"{message}\n{self.format_usage()}")
 
 
-def run_job(spark: SparkSession, arguments: Sequence[str]) -> Any:
+def run_job(spark: SparkSession, arguments: Sequence[str], shared: SharedRecords | None = None) -> Any:
     """Run the job that the first argument names and return its counters.
 
     A job that fails raises; bad rows fail none. Settings given with ``-D`` hold only while it runs.
+    Flatten and route jobs with the same ``shared`` read and parse a column once between them.
     """
     options = _parser().parse_args(arguments)
+    options.shared = shared
     with session_settings(spark, dict(options.settings)):
         return options.run(spark, options)
 
@@ -79,13 +82,15 @@ def _count(spark: SparkSession, options: argparse.Namespace):
 
 
 def _flatten(spark: SparkSession, options: argparse.Namespace):
-    return flattening.flatten_table(spark, options.input, *options.column, options.output, options.rejects)
+    return flattening.flatten_table(
+        spark, options.input, *options.column, options.output, options.rejects, options.shared
+    )
 
 
 def _route(spark: SparkSession, options: argparse.Namespace):
     targets = (options.info, options.link)
     return flattening.flatten_and_route(
-        spark, options.input, *options.column, *targets, options.rejects, options.field, options.strict
+        spark, options.input, *options.column, *targets, options.rejects, options.field, options.strict, options.shared
     )
 
 
@@ -120,6 +125,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="jsoncells", description="Import, count, flatten and route line-delimited JSON.")
+    parser.set_defaults(shared=None)
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def add_job(name: str, run, summary: str, column: bool = True, rejects: bool = True):

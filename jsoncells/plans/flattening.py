@@ -2,6 +2,7 @@
 
 Each reads and parses its source once, whatever the number of outputs. Written cells replace those
 at the same address and leave all others alone, so a job that stopped is simply run again.
+Jobs that are given the same ``SharedRecords`` read and parse a column once between them.
 """
 
 import logging
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from jsoncells.operators import flatten, records, versions
 from jsoncells.operators.counts import job_counters
 from jsoncells.plans.outcome import RecordCounters, deliver
+from jsoncells.plans.sharing import SharedRecords
 from jsoncells.sources import filesystem
 from jsoncells.sources.snapshots import Snapshots
 from jsoncells.sources.tables import CellTable, RoutedTables, cell_table, next_version
@@ -28,19 +30,26 @@ def judge_for_flattening(values: DataFrame) -> DataFrame:
 
 
 def flatten_table(
-    spark: SparkSession, table: str, family: str, qualifier: str, target: str, rejects: str | None = None
+    spark: SparkSession,
+    table: str,
+    family: str,
+    qualifier: str,
+    target: str,
+    rejects: str | None = None,
+    shared: SharedRecords | None = None,
 ) -> RecordCounters:
     """Write each field of a column's current records as a cell of ``target``, in the same family.
 
     ``target`` may be the source table: the cells are written last and are not flattened in turn.
     """
-    source, cells = cell_table(spark, table), cell_table(spark, target)
+    source = shared.source(table) if shared else cell_table(spark, table)
+    cells = cell_table(spark, target)
 
     def write(rows: DataFrame) -> None:
         cells.upsert(flatten.flatten_fields(records.valid_rows(rows), family))
 
     judged = judge_for_flattening(cells.lay_out(source.scan(family, qualifier)))
-    return deliver("flatten", judged, rejects, _cells_of(_is_valid()), [write])
+    return deliver("flatten", judged, rejects, _cells_of(_is_valid()), [write], shared)
 
 
 def flatten_and_route(
@@ -53,24 +62,27 @@ def flatten_and_route(
     rejects: str | None = None,
     link_field: str = flatten.LINK,
     require_all_routes: bool = False,
+    shared: SharedRecords | None = None,
 ) -> RecordCounters:
     """As ``flatten_table``, with ``link_field`` going to table ``link`` and the rest to ``info``.
 
     With ``require_all_routes`` a record is valid only if it fills both tables. One without the link
     then still writes its info cells, and one with nothing but the link writes nothing.
     """
-    source = cell_table(spark, table)
+    source = shared.source(table) if shared else cell_table(spark, table)
     column = source.column(family, qualifier)
     info_table, link_table = cell_table(spark, info), cell_table(spark, link)
     version = next_version(info_table, link_table)
     if filesystem.qualified(spark, source.path) == filesystem.qualified(spark, info_table.path):
         # The second write must not see what the first one added to the source.
         column = versions.up_to(column, version - 1)
-    judged = records.mark_unflattenable(records.parse_records(info_table.lay_out(versions.current_values(column))))
-    is_written = _is_valid()
+    values = info_table.lay_out(versions.current_values(column))
     if require_all_routes:
-        judged = flatten.mark_missing_route(judged, link_field)
-        is_written |= flatten.only_lacks_link(link_field)
+        parsed = records.mark_unflattenable(records.parse_records(values.drop("version")))
+        judged = records.keep_text_of_rejects(flatten.mark_missing_route(parsed, link_field))
+        is_written = _is_valid() | flatten.only_lacks_link(link_field)
+    else:
+        judged, is_written = judge_for_flattening(values), _is_valid()
 
     def write_info(rows: DataFrame) -> None:
         info_table.upsert(flatten.flatten_fields(rows.where(is_written), family, without=link_field), version)
@@ -78,8 +90,7 @@ def flatten_and_route(
     def write_link(rows: DataFrame) -> None:
         link_table.upsert(flatten.flatten_field(rows.where(is_written), family, link_field), version)
 
-    judged = records.keep_text_of_rejects(judged).drop("version")
-    return deliver("route", judged, rejects, _cells_of(is_written), [write_info, write_link])
+    return deliver("route", judged, rejects, _cells_of(is_written), [write_info, write_link], shared)
 
 
 def write_routes(routed: DataFrame, targets: Mapping[str, CellTable], version: int | None = None) -> None:

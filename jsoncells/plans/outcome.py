@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jsoncells.operators.counts import counter_columns
 from jsoncells.operators.records import rejected_rows
+from jsoncells.plans.sharing import SharedRecords
 from jsoncells.sources.snapshots import Snapshots
 from jsoncells.workspace import cached
 
@@ -50,20 +51,28 @@ def account_for(job: str, judged: DataFrame, rejects: str | None, written: Colum
 
 
 def deliver(
-    job: str, judged: DataFrame, rejects: str | None, written: Column, writers: Sequence[Callable[[DataFrame], None]]
+    job: str,
+    judged: DataFrame,
+    rejects: str | None,
+    written: Column,
+    writers: Sequence[Callable[[DataFrame], None]],
+    shared: SharedRecords | None = None,
 ) -> RecordCounters:
     """As ``account_for``, and hand the judged rows to each writer in turn, without a pass just for counting.
 
-    The counters are observed on the first write, and the rows are cached only if there is a second. No
-    shuffle should follow ``judged``: only in the stage that writes does Spark count a retried task once.
+    The counters are observed on the first write, and the rows are cached only if there is a second or
+    they are ``shared`` with other jobs. No shuffle should follow ``judged``: only in the stage that
+    writes does Spark count a retried task once.
     """
+    if shared:
+        shared.keep(judged)
     if rejects:
         writers = [lambda rows: Snapshots(judged.sparkSession, rejects).publish(rejected_rows(rows)), *writers]
-    elif len(writers) > 1:
+    elif len(writers) > 1 and not shared:
         # Only of a filled cache does Spark know that it is laid out as a bucketed table needs it.
         writers = [lambda rows: rows.write.format("noop").mode("append").save(), *writers]
     seen = Observation()
-    with cached(judged) if len(writers) > 1 else nullcontext():
+    with cached(judged) if len(writers) > 1 and not shared else nullcontext():
         writers[0](judged.observe(seen, *counter_columns(), F.coalesce(written, F.lit(0)).alias("n_written")))
         for write in writers[1:]:
             write(judged)

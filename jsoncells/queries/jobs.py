@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from jsoncells.cli import run_job
+from jsoncells.plans.sharing import SharedRecords
 from jsoncells.queries.common import RECORD_COLUMN, labelled, readable
 from jsoncells.sources.datasets import read_table, table_path
 from jsoncells.sources.tables import BUCKET_BYTES, CATALOG_PREFIX, BucketedCellTable, bucket_count, cell_table
@@ -59,7 +60,8 @@ def run_jobs_on_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     # The import sorts each split of its input, so a split must stay as small as a bucket.
     options["import"] += ["-D", f"spark.sql.files.maxPartitionBytes={BUCKET_BYTES}"]
     common = ["-D", f"spark.sql.shuffle.partitions={buckets}", "-c", ":".join(RECORD_COLUMN)]
-    for job, arguments in options.items():
-        run_job(spark, [job, *common, *arguments])
+    with SharedRecords(spark) as shared:
+        for job, arguments in options.items():
+            run_job(spark, [job, *common, *arguments], shared)
     cells = labelled({name: cell_table(spark, table).current() for name, table in named.items()})
     return readable(cells.drop("version"))
