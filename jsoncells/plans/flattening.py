resume_stopped_jobs: restart routing at the missing table

Symptom: Routing that stopped between its two tables wrote the rejects and every info cell again on restart, so each later read scanned them twice.
Evidence: For 705,224 lines, two equal stages each wrote 3,642,767 info cells, and reading that table back scanned 7,285,534.
Fix: Routing marks the finished info table with an empty hidden folder. A restart with the same arguments and unchanged files writes only the links, at the same version and without a cache; after any change it writes everything, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1309 -> 894 s, shuffle 6.42 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 6.89 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 5326 -> 4231 s, shuffle 37.72 -> 35.58 GB, spill 0.00 -> 0.00 GB, read 70.39 -> 41.67 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1166 -> 1119 s, shuffle 6.42 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 6.89 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -16,6 +16,7 @@ from jsoncells.operators.counts import job_counters
 from jsoncells.plans.outcome import RecordCounters, deliver
 from jsoncells.plans.sharing import SharedRecords
 from jsoncells.sources import filesystem
+from jsoncells.sources.progress import ProgressMark
 from jsoncells.sources.snapshots import Snapshots
 from jsoncells.sources.tables import CellTable, RoutedTables, cell_table, next_version
 from jsoncells.workspace import cached
@@ -68,15 +69,23 @@ def flatten_and_route(
 
     With ``require_all_routes`` a record is valid only if it fills both tables. One without the link
     then still writes its info cells, and one with nothing but the link writes nothing.
+
+    After a stop between the two tables, the same job writes only ``link``, at the version that ``info``
+    got, unless its source or one of its outputs has changed since. The counters cover the whole job.
     """
     source = shared.source(table) if shared else cell_table(spark, table)
     column = source.column(family, qualifier)
     info_table, link_table = cell_table(spark, info), cell_table(spark, link)
-    version = next_version(info_table, link_table)
+    arguments = (sorted(column.inputFiles()), family, qualifier, link_field, require_all_routes)
+    paths = [path for path in (source.path, info_table.path, link_table.path, rejects) if path]
+    info_mark = ProgressMark(info_table, arguments, paths)
+    stopped_version = info_mark.version()
+    resuming = stopped_version is not None
+    version = stopped_version if resuming else next_version(info_table, link_table)
     if filesystem.qualified(spark, source.path) == filesystem.qualified(spark, info_table.path):
         # The second write must not see what the first one added to the source.
         column = versions.up_to(column, version - 1)
-    values = info_table.lay_out(versions.current_values(column))
+    values = (link_table if resuming else info_table).lay_out(versions.current_values(column))
     if require_all_routes:
         parsed = records.mark_unflattenable(records.parse_records(values.drop("version")))
         judged = records.keep_text_of_rejects(flatten.mark_missing_route(parsed, link_field))
@@ -86,10 +95,14 @@ def flatten_and_route(
 
     def write_info(rows: DataFrame) -> None:
         info_table.upsert(flatten.flatten_fields(rows.where(is_written), family, without=link_field), version)
+        info_mark.set(version)
 
     def write_link(rows: DataFrame) -> None:
         link_table.upsert(flatten.flatten_field(rows.where(is_written), family, link_field), version)
 
+    if resuming:
+        # The rejects were published before the info table was written.
+        return deliver("route", judged, None, _cells_of(is_written), [write_link], shared)
     return deliver("route", judged, rejects, _cells_of(is_written), [write_info, write_link], shared)
 
 

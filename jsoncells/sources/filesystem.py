@@ -30,6 +30,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of each file at or under a path, sorted, without hidden ones."""
+    filesystem, location = locate(spark, path)
+    pending, stamps = list(filesystem.globStatus(location) or ()), []
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            inside = filesystem.listStatus(status.getPath())
+            pending += [entry for entry in inside if not entry.getPath().getName().startswith(("_", "."))]
+        else:
+            stamps.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(stamps)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     filesystem, location = locate(spark, folder)
