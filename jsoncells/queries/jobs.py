@@ -30,10 +30,11 @@ def run_jobs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         "route": ["--input", table, "--info", path("info"), "--link", path("link")],
     }
     rows = []
-    for job, arguments in options.items():
-        counters = asdict(run_job(spark, [job, "--column", ":".join(RECORD_COLUMN), *arguments]))
-        numbers = (f"bigint({counters.get(name, 'NULL')}) AS {name}" for name in _COUNTERS)
-        rows.append(spark.sql(f"SELECT '{job}' AS job, {', '.join(numbers)}"))
+    with SharedRecords(spark) as shared:
+        for job, arguments in options.items():
+            counters = asdict(run_job(spark, [job, "--column", ":".join(RECORD_COLUMN), *arguments], shared))
+            numbers = (f"bigint({counters.get(name, 'NULL')}) AS {name}" for name in _COUNTERS)
+            rows.append(spark.sql(f"SELECT '{job}' AS job, {', '.join(numbers)}"))
     return reduce(DataFrame.unionByName, rows)
 
 

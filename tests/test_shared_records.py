@@ -126,3 +126,23 @@ def test_jobs_on_named_tables_read_the_records_once_to_flatten_and_route(spark,
     assert work.rows_read // N_LINES == 4
     assert work.rows_shuffled // N_LINES == 1
     assert_same_rows(cells.collect(), bf.run_jobs_on_named_tables(feed))
+
+
+def test_jobs_by_name_read_and_shuffle_the_records_once_to_flatten_and_route(spark, feed):
+    with work_of(spark) as work:
+        counters = QUERIES["run_jobs_by_name"](spark, feed.folder)
+    # To import, to count, and to flatten and route. The count may first deal a small table over the cores.
+    assert work.rows_read // N_LINES == 3
+    assert work.rows_shuffled // N_LINES <= 4
+    assert_same_rows(counters.collect(), bf.run_jobs_by_name(feed))
+
+
+def test_jobs_by_name_skip_null_lines_collapse_repeats_and_count_bad_ones(spark, tmp_path):
+    lines = [("file", n, write[3], None, datetime(2024, 3, 1)) for n, write in enumerate(ODD_WRITES)]
+    counters = QUERIES["run_jobs_by_name"](spark, write_dataset(tmp_path, feed_lines=lines).folder)
+    assert sorted(counters.collect()) == [
+        ("count", None, 11, 11, 2, 9, 2),
+        ("flatten", None, 11, 11, 7, 4, 8),
+        ("import", 12, None, None, None, None, 11),
+        ("route", None, 11, 11, 7, 4, 8),
+    ]
